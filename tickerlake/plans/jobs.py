@@ -20,7 +20,7 @@ from tickerlake.operators import aggregates as A
 from tickerlake.operators import gold, joins, layers, quality
 from tickerlake.operators import windows as W
 from tickerlake.plans import models, refine
-from tickerlake.plans.store import write_table
+from tickerlake.plans.store import read_or_empty, write_table
 from tickerlake.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from tickerlake.session import checkpoint_root, input_key, table_path, use_utc, warehouse_root
 from tickerlake.sources import landing, responses, topic
@@ -29,6 +29,19 @@ from tickerlake.streaming import gold as SG
 from tickerlake.streaming import ingest as SI
 
 
+SILVER_DDL = (
+    "symbol string, current_price double, day_high double, day_low double, day_open double, prev_close double, "
+    "change_amount double, change_percent double, market_timestamp timestamp, fetched_at timestamp"
+)
+RAW_DDL = "source_file string, line int, v string, archive_key string"
+LANDED_DDL = "partition int, offset bigint, symbol string, payload string"
+LAST_QUOTES_DDL = "symbol string, current_price double, change_amount double, change_percent double"
+CANDLES_DDL = (
+    "symbol string, candle_time timestamp, candle_low double, candle_high double, candle_open double, "
+    "candle_close double, trend_line double"
+)
+
+
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{warehouse_root(spark)}/{job}/{input_key(data_dir)}"
 
@@ -359,7 +372,7 @@ def consume_to_landing(spark, data_dir):
     root = job_root(spark, "consume_to_landing", data_dir)
     records = stream_table(spark, data_dir, "topic_records")
     SI.await_all(SI.consume_topic(records, root, job_checkpoint(spark, "consume_to_landing", data_dir)))
-    return spark.read.parquet(table_path(root, "landing_log")).select("partition", "offset", "symbol", "payload")
+    return read_or_empty(spark, root, "landing_log", LANDED_DDL).select("partition", "offset", "symbol", "payload")
 
 
 def stream_topic_to_silver(spark, data_dir):
@@ -367,7 +380,9 @@ def stream_topic_to_silver(spark, data_dir):
     root = job_root(spark, "stream_topic_to_silver", data_dir)
     records = stream_table(spark, data_dir, "topic_records")
     SI.await_all(SI.consume_topic(records, root, job_checkpoint(spark, "stream_topic_to_silver", data_dir), through_silver=True))
-    return spark.read.parquet(table_path(root, "silver")).select("partition", "offset", *BRONZE_COLUMNS)
+    return read_or_empty(spark, root, "silver", "partition int, offset bigint, " + SILVER_DDL).select(
+        "partition", "offset", *BRONZE_COLUMNS
+    )
 
 
 def load_landing_to_raw(spark, data_dir):
@@ -377,7 +392,7 @@ def load_landing_to_raw(spark, data_dir):
     objects = stream_table(spark, data_dir, "landing_objects")
     query = SI.ingest_landing(objects, root, job_checkpoint(spark, "load_landing_to_raw", data_dir), SI.ALL_AVAILABLE, through_silver=False)
     SI.await_all(query)
-    return spark.read.parquet(table_path(root, "raw")).select("source_file", "line", "v", "archive_key")
+    return read_or_empty(spark, root, "raw", RAW_DDL).select("source_file", "line", "v", "archive_key")
 
 
 def stream_ingest(spark, data_dir):
@@ -386,7 +401,9 @@ def stream_ingest(spark, data_dir):
     root = job_root(spark, "stream_ingest", data_dir)
     objects = stream_table(spark, data_dir, "landing_objects")
     SI.await_all(SI.ingest_landing(objects, root, job_checkpoint(spark, "stream_ingest", data_dir), SI.ALL_AVAILABLE, True))
-    return spark.read.parquet(table_path(root, "silver")).select("source_file", "line", *SILVER_COLUMNS)
+    return read_or_empty(spark, root, "silver", "source_file string, line int, " + SILVER_DDL).select(
+        "source_file", "line", *SILVER_COLUMNS
+    )
 
 
 # --- streaming dashboard tables ------------------------------------------
@@ -397,7 +414,7 @@ def stream_last_quotes(spark, data_dir):
     root = job_root(spark, "stream_last_quotes", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
     SI.await_all(SG.last_quotes_stream(quotes, root, job_checkpoint(spark, "stream_last_quotes", data_dir)))
-    return spark.read.parquet(table_path(root, "last_quotes"))
+    return read_or_empty(spark, root, "last_quotes", LAST_QUOTES_DDL)
 
 
 def stream_candles(spark, data_dir):
@@ -405,7 +422,7 @@ def stream_candles(spark, data_dir):
     root = job_root(spark, "stream_candles", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
     SI.await_all(SG.candles_stream(quotes, root, job_checkpoint(spark, "stream_candles", data_dir)))
-    return spark.read.parquet(table_path(root, "candles_stream"))
+    return read_or_empty(spark, root, "candles_stream", CANDLES_DDL)
 
 
 def stream_rsi(spark, data_dir):
@@ -413,7 +430,7 @@ def stream_rsi(spark, data_dir):
     root = job_root(spark, "stream_rsi", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
     SI.await_all(SG.rsi_stream(quotes, root, job_checkpoint(spark, "stream_rsi", data_dir)))
-    return spark.read.parquet(table_path(root, "rsi_stream"))
+    return read_or_empty(spark, root, "rsi_stream", SG.RSI_OUT)
 
 
 def stream_gold_refresh(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
