@@ -155,7 +155,7 @@ def silver_quotes(spark, data_dir):
 
 def json_field_cast(spark, data_dir):
     use_utc(spark)
-    raw = read_table(spark, data_dir, "raw_quotes")
+    raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
     v = J.strict_object("v")
     price, _ = J.number_field(F.col("_v"), "c")
     market, _ = J.epoch_field(F.col("_v"), "t")
@@ -173,13 +173,13 @@ def json_field_cast(spark, data_dir):
 def bronze_quotes(spark, data_dir):
     """Type the raw table into bronze, setting unreadable rows aside."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "raw_quotes")
+    raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
     return refine.bronze_quotes(raw, job_root(spark, "bronze_quotes", data_dir))
 
 
 def refine_raw_to_silver(spark, data_dir):
     use_utc(spark)
-    raw = read_table(spark, data_dir, "raw_quotes")
+    raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
     return refine.refine_raw_to_silver(raw, job_root(spark, "refine_raw_to_silver", data_dir))
 
 
@@ -340,26 +340,26 @@ def publish_layers(spark, data_dir, as_of=gold.DEFAULT_AS_OF, database: str = "t
 
 def drop_failed_fetches(spark, data_dir):
     use_utc(spark)
-    return responses.drop_failed_fetches(read_table(spark, data_dir, "api_responses"))
+    return responses.drop_failed_fetches(read_table(spark, data_dir, "api_responses", spread_small=True))
 
 
 def quote_envelope(spark, data_dir):
     use_utc(spark)
-    return responses.quote_envelope(read_table(spark, data_dir, "api_responses"))
+    return responses.quote_envelope(read_table(spark, data_dir, "api_responses", spread_small=True))
 
 
 def poll_and_publish(spark, data_dir):
     """Stamp the successful responses and publish them to the quote topic."""
     use_utc(spark)
     root = job_root(spark, "poll_and_publish", data_dir)
-    messages = write_table(responses.quote_messages(read_table(spark, data_dir, "api_responses")), root, "messages")
+    messages = write_table(responses.quote_messages(read_table(spark, data_dir, "api_responses", spread_small=True)), root, "messages")
     sink = topic.Topic(fmt="parquet", path=table_path(root, "topic"))
     topic.publish(topic.as_records(messages), sink, mode="overwrite")
     return messages
 
 
 def json_decode(spark, data_dir):
-    return topic.json_decode(read_table(spark, data_dir, "topic_records"))
+    return topic.json_decode(read_table(spark, data_dir, "topic_records", spread_small=True))
 
 
 def symbol_from_path(spark, data_dir):

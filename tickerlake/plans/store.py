@@ -12,10 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.session import table_path
 
 
+def balanced(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Rebalance rows before a write so files come out few and evenly sized.
+
+    With a partitioned layout, rows of one folder are gathered by a hash of
+    the partition columns; adaptive execution then splits a folder that holds
+    too much (a hot symbol) into several tasks and merges small ones, so the
+    write neither scatters one folder over every task nor puts a hot one on
+    a single task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as table ``name`` under ``root`` and return the stored table."""
     path = table_path(root, name)
-    writer = df.write.mode(mode)
+    writer = balanced(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -30,7 +42,8 @@ def write_batch(df: DataFrame, root: str, name: str, partition_by: list[str]) ->
     earlier output instead of adding to it.
     """
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_path(root, name))
