@@ -52,3 +52,12 @@ def test_batch_gold_runs_without_python(spark):
 def test_rsi_shares_one_window_exchange(spark):
     plan = _plan(gold.rsi_index(_silver(spark), split=False))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_silver_prunes_days(spark, scratch_dir):
+    from tickerlake.plans import models
+
+    quotes = read_table(spark, os.path.join(data_root(), "sf0.01"), "quotes")
+    tables = models.build_models(quotes, os.path.join(scratch_dir, "prune"))
+    plan = _plan(gold.heatmap_change_10min(tables["silver"]))
+    assert "PartitionFilters: [isnotnull(trade_date" in plan and "trade_date" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.numeric import range_percent, round_half_up
 from tickerlake.functions.time import shift_minutes
 from tickerlake.operators import aggregates as A
+from tickerlake.operators import layers
 from tickerlake.operators import windows as W
 
 # Evaluation time used when none is given: the close of the last trading day
@@ -62,11 +63,12 @@ def heatmap_change_10min(silver: DataFrame, as_of=DEFAULT_AS_OF, minutes: int =
     """Price range over the rows at or after ``as_of - minutes``, as a percent of the low.
 
     The window has no upper bound, so rows after ``as_of`` count. The filter
-    is a plain comparison with a literal, pushed into the Parquet scan.
+    is a plain comparison with a literal, pushed into the Parquet scan; on
+    silver stored by day it also prunes the earlier days.
     """
     lower = shift_minutes(instant(as_of), -minutes)
     return (
-        silver.where(F.col("market_timestamp") >= lower)
+        layers.since(silver, lower)
         .groupBy("symbol")
         .agg(F.min("current_price").alias("_lo"), F.max("current_price").alias("_hi"))
         .select("symbol", round_half_up(range_percent("_hi", "_lo"), 2).alias("change_percent_10min"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import json as J
 from tickerlake.functions.numeric import round_half_up
+from tickerlake.functions.time import utc_date
 from tickerlake.schema import BRONZE_COLUMNS, QUOTE_FIELDS, SILVER_COLUMNS, TIME_FIELDS
 
 READABLE = "readable"
@@ -103,6 +104,27 @@ def silver_quotes(bronze: DataFrame, extra: list[str] | None = None) -> DataFram
     return round_quote_fields(filter_not_null(bronze)).select(*extra, *SILVER_COLUMNS)
 
 
+def with_trade_date(silver: DataFrame) -> DataFrame:
+    """Adds ``trade_date``, the UTC date of the market time, to lay silver out by day.
+
+    Stored silver partitioned by this column lets time filters skip whole
+    days at the scan instead of reading every file.
+    """
+    return silver.withColumn("trade_date", utc_date("market_timestamp"))
+
+
+def since(df: DataFrame, lower: Column) -> DataFrame:
+    """Rows with ``market_timestamp >= lower``.
+
+    On silver stored by ``trade_date`` the matching date predicate is added
+    as well, so partition pruning drops the days before ``lower``.
+    """
+    out = df.where(F.col("market_timestamp") >= lower)
+    if "trade_date" in df.columns:
+        out = out.where(F.col("trade_date") >= utc_date(lower))
+    return out
+
+
 def silver_from_quotes(quotes: DataFrame) -> DataFrame:
     """Silver built from the typed ``quotes`` table, carrying ``seq``."""
     return silver_quotes(quotes, ["seq"])

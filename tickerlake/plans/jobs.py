@@ -144,7 +144,7 @@ def filter_numeric(spark, data_dir):
 def filter_trailing(spark, data_dir, as_of=gold.DEFAULT_AS_OF, minutes: int = 10):
     s = _silver(spark, data_dir)
     lower = TM.shift_minutes(gold.instant(as_of), -minutes)
-    return s.where(F.col("market_timestamp") >= lower).select("seq", "symbol", "current_price", "market_timestamp")
+    return layers.since(s, lower).select("seq", "symbol", "current_price", "market_timestamp")
 
 
 def silver_quotes(spark, data_dir):

@@ -32,8 +32,8 @@ def write_gold(silver: DataFrame, root: str, as_of=gold.DEFAULT_AS_OF, names=GOL
 
 
 def build_models(quotes: DataFrame, root: str, as_of=gold.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Write silver and the five gold tables; returns the stored tables."""
-    silver = write_table(layers.silver_from_quotes(quotes), root, "silver")
+    """Write silver (by trading day) and the five gold tables; returns the stored tables."""
+    silver = write_table(layers.with_trade_date(layers.silver_from_quotes(quotes)), root, "silver", ["trade_date"])
     tables = {"silver": silver}
     tables.update(write_gold(silver, root, as_of))
     return tables

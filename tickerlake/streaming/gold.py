@@ -155,8 +155,8 @@ def gold_refresh_stream(quotes: DataFrame, root: str, checkpoint: str, as_of=gol
     """After each batch: append it to silver by batch id, then overwrite the gold tables."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        silver_batch = layers.silver_from_quotes(batch).withColumn("batch", F.lit(batch_id))
-        write_batch(silver_batch, root, "silver", ["batch"])
+        silver_batch = layers.with_trade_date(layers.silver_from_quotes(batch)).withColumn("batch", F.lit(batch_id))
+        write_batch(silver_batch, root, "silver", ["trade_date", "batch"])
         silver = batch.sparkSession.read.parquet(table_path(root, "silver")).drop("batch")
         models.write_gold(silver, root, as_of)
 
