@@ -30,7 +30,10 @@ DEFAULT_AS_OF = "2026-03-06T20:55:00Z"
 
 
 def instant(as_of) -> Column:
-    """A TIMESTAMP literal for ``as_of`` (ISO text with offset, or an aware datetime)."""
+    """The evaluation time: ``as_of`` as a TIMESTAMP (ISO text with offset, or
+    a datetime, naive meaning UTC), or the current time when ``as_of`` is None."""
+    if as_of is None:
+        return F.current_timestamp()
     if isinstance(as_of, _dt.datetime):
         if as_of.tzinfo is None:
             as_of = as_of.replace(tzinfo=_dt.timezone.utc)
@@ -114,16 +117,51 @@ def latest_rsi(silver: DataFrame, preceding: int = 10) -> DataFrame:
     return W.rsi_columns(tail, w, preceding).where(F.col("_back") == 1).select("symbol", "rsi")
 
 
+def symbol_summary(silver: DataFrame, as_of=DEFAULT_AS_OF, minutes: int = 10) -> DataFrame:
+    """Last quote, ten-minute range and recent average with volatility, per symbol.
+
+    The same figures as ``last_quotes``, ``heatmap_change_10min`` and
+    ``avg_volatility_10min``, computed by one aggregate over one scan with
+    conditional aggregates, instead of three scans and three shuffles.
+    Figures a symbol has no rows for are NULL.
+    """
+    price = F.col("current_price")
+    recent = F.col("market_timestamp") >= shift_minutes(instant(as_of), -minutes)
+    anchor = A.latest_minute_anchor(silver).scalar()
+    inside = F.col("market_timestamp").between(shift_minutes(anchor, -minutes), anchor)
+    summary = silver.groupBy("symbol").agg(
+        F.max_by(F.struct("current_price", "change_percent"), A.order_key(A.INGEST_ORDER)).alias("_last"),
+        F.min(F.when(recent, price)).alias("_lo"),
+        F.max(F.when(recent, price)).alias("_hi"),
+        F.count_if(recent).alias("_recent"),
+        F.avg(F.when(inside, price)).alias("_avg"),
+        F.count_if(inside).alias("_inside"),
+        F.stddev_pop(price).alias("_vol"),
+    )
+    has_window = F.col("symbol").isNotNull() & (F.col("_inside") > 0)
+    return summary.select(
+        "symbol",
+        F.col("_last.current_price").alias("current_price"),
+        F.col("_last.change_percent").alias("change_percent"),
+        F.when(F.col("_recent") > 0, round_half_up(range_percent("_hi", "_lo"), 2)).alias("change_percent_10min"),
+        F.when(has_window, F.col("_avg")).alias("avg_price_10min"),
+        F.when(has_window, F.col("_vol")).alias("volatility"),
+    )
+
+
 def dashboard_snapshot(silver: DataFrame, as_of=DEFAULT_AS_OF, minutes: int = 10, keep: int = 12) -> DataFrame:
-    """One row per symbol of ``last_quotes`` with the other tables' figures beside it."""
-    base = last_quotes(silver).select("symbol", "current_price", "change_percent")
+    """One row per symbol: last quote, ten-minute range, recent average,
+    volatility, the RSI of its last quote and its number of candles.
+
+    The per-symbol figures come from one aggregate (``symbol_summary``); the
+    RSI needs only each symbol's last rows and the candle count only the
+    top candles, and both are joined on the symbol (NULL matching NULL).
+    """
     parts = [
-        heatmap_change_10min(silver, as_of, minutes),
-        avg_volatility_10min(silver, minutes).select("symbol", "avg_price_10min", "volatility"),
         latest_rsi(silver),
         candlestick_10min(silver, minutes, keep).groupBy("symbol").agg(F.count(F.lit(1)).alias("candles")),
     ]
-    out = base
+    out = symbol_summary(silver, as_of, minutes)
     for i, part in enumerate(parts):
         k = f"_k{i}"
         p = part.withColumnRenamed("symbol", k)
