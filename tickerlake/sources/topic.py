@@ -55,6 +55,20 @@ def publish(records: DataFrame, topic: Topic, mode: str = "append") -> None:
         records.write.mode(mode).format(topic.fmt).options(**topic.options).save(topic.path)
 
 
+def publish_stream(records: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None):
+    """Streaming write of records to the topic, with a checkpoint.
+
+    The Kafka sink is at-least-once; a file-backed topic is written through
+    the file sink, whose commit log makes it exactly-once.
+    """
+    writer = records.writeStream.option("checkpointLocation", checkpoint)
+    if topic.fmt == "kafka":
+        writer = writer.format("kafka").options(**topic.options).option("topic", topic.name)
+    else:
+        writer = writer.format(topic.fmt).options(**topic.options).option("path", topic.path)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest") -> DataFrame:
     """Streaming read of the topic's records from ``starting`` offsets."""
     if topic.fmt == "kafka":
