@@ -17,7 +17,7 @@ from tickerlake.functions import json as J
 from tickerlake.functions import numeric as N
 from tickerlake.functions import time as TM
 from tickerlake.operators import aggregates as A
-from tickerlake.operators import gold, joins, layers, quality
+from tickerlake.operators import activity, gold, joins, layers, quality
 from tickerlake.operators import windows as W
 from tickerlake.plans import models, refine
 from tickerlake.plans.store import read_or_empty, write_table
@@ -297,6 +297,18 @@ def dashboard_snapshot(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
     return gold.dashboard_snapshot(_silver(spark, data_dir), as_of)
 
 
+def intraday_returns(spark, data_dir):
+    return activity.intraday_returns(_silver(spark, data_dir))
+
+
+def poll_latency(spark, data_dir):
+    return activity.poll_latency(_silver(spark, data_dir))
+
+
+def candle_gaps(spark, data_dir):
+    return activity.candle_gaps(_silver(spark, data_dir))
+
+
 # --- data quality ---------------------------------------------------------
 
 
