@@ -11,6 +11,7 @@ from tests import brute
 from tests.compare import _norm, diff_rows, spark_rows
 from tests.conftest import data_root
 from tickerlake.plans import jobs
+from tickerlake.streaming.ingest import read_landing
 
 FOLDERS = ["sf0.01", "odd"]
 SILVER_ORDER = ["symbol", "current_price", "day_high", "day_low", "day_open", "prev_close", "change_amount",
@@ -78,6 +79,10 @@ def test_consume_to_landing(spark, folder):
         want.append((r.partition, r.offset, symbol, json.dumps(obj, sort_keys=True)))
     got = [(r.partition, r.offset, r.symbol, _canon(r.payload)) for r in jobs.consume_to_landing(spark, _dir(folder)).collect()]
     assert not diff_rows(got, want)
+    # The landing area holds the same payloads as JSON lines, one folder per symbol.
+    landed = read_landing(spark, jobs.job_root(spark, "consume_to_landing", _dir(folder)))
+    got_files = [(r.symbol, _canon(r.payload)) for r in landed.collect()]
+    assert not diff_rows(got_files, [(w[2], w[3]) for w in want])
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -73,11 +73,6 @@ def bronze_from_raw(raw: DataFrame, text_col: str = "v", keep: list[str] | None
     return typed.where(F.col(READABLE)).select(*BRONZE_COLUMNS, *keep)
 
 
-def unreadable(typed: DataFrame, text_col: str = "v") -> DataFrame:
-    """Rows of ``type_messages`` output that must be set aside."""
-    return typed.where(~F.col(READABLE)).drop(*BRONZE_COLUMNS)
-
-
 def filter_not_null(df: DataFrame, column: str = "current_price") -> DataFrame:
     """Rows whose ``column`` is not NULL; NaN, zero and negative values stay."""
     return df.where(F.col(column).isNotNull())

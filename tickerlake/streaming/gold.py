@@ -115,7 +115,9 @@ def rsi_values(prices: np.ndarray, starts_history: bool, preceding: int) -> np.n
 
 
 def _rsi_update(preceding: int):
-    keep = preceding + 2
+    # A new row's frame holds ``preceding + 1`` changes, which need the
+    # ``preceding + 1`` prices before it.
+    keep = preceding + 1
 
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(chunks), ignore_index=True)
@@ -137,7 +139,7 @@ def _rsi_update(preceding: int):
 
 
 def rsi_stream(quotes: DataFrame, root: str, checkpoint: str, preceding: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Emit each new quote's RSI, holding the last ``preceding + 2`` prices per symbol."""
+    """Emit each new quote's RSI, holding the last ``preceding + 1`` prices per symbol."""
     silver = layers.silver_from_quotes(quotes).select("symbol", "market_timestamp", "fetched_at", "seq", "current_price")
     out = silver.groupBy("symbol").applyInPandasWithState(
         _rsi_update(preceding), RSI_OUT, RSI_STATE, "append", GroupStateTimeout.NoTimeout
