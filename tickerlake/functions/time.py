@@ -37,10 +37,12 @@ def floor_time(ts, micros: int) -> Column:
 
 
 def truncate_minute(ts) -> Column:
+    """``ts`` with seconds and fractions set to zero (UTC)."""
     return floor_time(ts, MICROS_PER_MINUTE)
 
 
 def truncate_hour(ts) -> Column:
+    """``ts`` with minutes, seconds and fractions set to zero (UTC)."""
     return floor_time(ts, MICROS_PER_HOUR)
 
 

@@ -49,6 +49,7 @@ def last_quotes(silver: DataFrame) -> DataFrame:
 
 
 def candle_history(silver: DataFrame, minutes: int = 10) -> DataFrame:
+    """Every non-empty ten-minute candle of every symbol, without a limit."""
     return A.candle_history(silver, minutes)
 
 

@@ -33,6 +33,7 @@ def _fires(c: Column) -> Column:
 
 
 def not_null(column: str) -> Column:
+    """Fires on NULL (NaN is not NULL)."""
     return F.col(column).isNull()
 
 
@@ -71,6 +72,7 @@ class Check:
 
 
 def failing_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """The rows on which ``predicate`` fires."""
     return df.where(predicate)
 
 
@@ -84,6 +86,7 @@ def check_not_null(silver: DataFrame, columns=tuple(SILVER_REQUIRED)) -> DataFra
 
 
 def check_positive(silver: DataFrame, column: str = "current_price") -> DataFrame:
+    """Silver rows whose price is zero or negative (NULL and NaN are not flagged)."""
     return failing_rows(silver, positive_value(column)).select("seq", "symbol", column, "market_timestamp")
 
 
@@ -101,14 +104,17 @@ def check_not_future(silver: DataFrame, as_of: Column, columns=("market_timestam
 
 
 def check_day_range(silver: DataFrame) -> DataFrame:
+    """Silver rows whose day fields are inconsistent, with those fields."""
     return failing_rows(silver, day_range_order()).select("seq", "symbol", "day_low", "day_high", "day_open", "prev_close")
 
 
 def check_candle_order(candles: DataFrame) -> DataFrame:
+    """Candles whose open or close lies outside their low-high range."""
     return failing_rows(candles, candle_order())
 
 
 def silver_checks(as_of: Column) -> list[Check]:
+    """The twelve checks bound to silver: eight NULL checks, a positive price, two future times, the day range."""
     checks = [Check("silver", "not_null", c, not_null(c)) for c in SILVER_REQUIRED]
     checks.append(Check("silver", "positive_values", "current_price", positive_value("current_price")))
     checks += [Check("silver", "non_future_timestamps", c, not_future(c, as_of)) for c in ("market_timestamp", "fetched_at")]
@@ -117,6 +123,7 @@ def silver_checks(as_of: Column) -> list[Check]:
 
 
 def gold_checks() -> list[Check]:
+    """The fifteen checks bound to the five dashboard tables."""
     return [
         Check("last_quotes", "not_null", "symbol", not_null("symbol")),
         Check("last_quotes", "not_null", "current_price", not_null("current_price")),

@@ -43,19 +43,23 @@ CANDLES_DDL = (
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder for the tables ``job`` writes when run on ``data_dir``."""
     return f"{warehouse_root(spark)}/{job}/{input_key(data_dir)}"
 
 
 def job_checkpoint(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Checkpoint folder of streaming ``job`` run on ``data_dir``."""
     return f"{checkpoint_root(spark)}/{job}/{input_key(data_dir)}"
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed quotes table, with the session on UTC."""
     use_utc(spark)
     return read_table(spark, data_dir, "quotes")
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built from the typed quotes."""
     return layers.silver_from_quotes(_quotes(spark, data_dir))
 
 
@@ -63,11 +67,13 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safe_ratio(spark, data_dir):
+    """Percent change of each silver quote against its previous close; NULL where the close is 0 or NULL."""
     s = _silver(spark, data_dir)
     return s.select("seq", N.percent_change("current_price", "prev_close").alias("change_pct"))
 
 
 def case_arithmetic(spark, data_dir):
+    """Per silver quote: the day's spread as a percent of the low (NULL for a zero or NULL low), the absolute change and its direction."""
     s = _silver(spark, data_dir)
     return s.select(
         "seq",
@@ -78,15 +84,18 @@ def case_arithmetic(spark, data_dir):
 
 
 def try_cast_double(spark, data_dir):
+    """Each silver price read as a DOUBLE (NULL when unreadable; the identity on stored doubles)."""
     return _silver(spark, data_dir).select("seq", N.try_cast_double("current_price").alias("current_price_dbl"))
 
 
 def round_values(spark, data_dir):
+    """The day fields of every quote rounded to cents and the percent change to four decimals, halves away from zero."""
     q = _quotes(spark, data_dir)
     return layers.round_quote_fields(q).select("seq", "day_high", "day_low", "day_open", "prev_close", "change_percent")
 
 
 def epoch_timestamp(spark, data_dir):
+    """Market and fetch times of every quote as whole epoch seconds, rounded down."""
     q = _quotes(spark, data_dir)
     return q.select(
         "seq",
@@ -96,11 +105,13 @@ def epoch_timestamp(spark, data_dir):
 
 
 def to_local_timestamp(spark, data_dir, zone: str = "UTC"):
+    """Market time of every quote as the wall-clock time in ``zone`` (daylight saving applied)."""
     q = _quotes(spark, data_dir)
     return q.select("seq", TM.wall_clock("market_timestamp", zone).alias("local_time"))
 
 
 def truncate_time(spark, data_dir):
+    """Market time of every quote truncated to the minute and to the hour (UTC)."""
     q = _quotes(spark, data_dir)
     return q.select(
         "seq",
@@ -110,6 +121,7 @@ def truncate_time(spark, data_dir):
 
 
 def time_bucket(spark, data_dir, minutes: int = 10):
+    """The ten-minute bucket of every quote within its UTC hour: index and start."""
     q = _quotes(spark, data_dir)
     return q.select(
         "seq",
@@ -119,11 +131,13 @@ def time_bucket(spark, data_dir, minutes: int = 10):
 
 
 def shift_time(spark, data_dir, n: int = -10):
+    """Market time of every quote shifted by ``n`` minutes."""
     q = _quotes(spark, data_dir)
     return q.select("seq", TM.shift_minutes("market_timestamp", n).alias("shifted"))
 
 
 def json_encode(spark, data_dir):
+    """Every quote serialized as a JSON message in the API's short keys, NULL and NaN written as null."""
     q = _quotes(spark, data_dir)
     return q.select("seq", J.quote_message({c: F.col(c) for c in BRONZE_COLUMNS}).alias("message"))
 
@@ -132,16 +146,19 @@ def json_encode(spark, data_dir):
 
 
 def filter_not_null(spark, data_dir):
+    """Quotes that have a price, all columns unchanged."""
     return layers.filter_not_null(_quotes(spark, data_dir))
 
 
 def filter_numeric(spark, data_dir):
+    """Silver rows whose price reads as a double: symbol, price and market time."""
     s = _silver(spark, data_dir)
     dbl = N.try_cast_double("current_price")
     return s.where(dbl.isNotNull()).select("seq", "symbol", dbl.alias("current_price_dbl"), F.col("market_timestamp").alias("ts"))
 
 
 def filter_trailing(spark, data_dir, as_of=gold.DEFAULT_AS_OF, minutes: int = 10):
+    """Silver rows at or after ``as_of - minutes``, with no upper bound."""
     s = _silver(spark, data_dir)
     lower = TM.shift_minutes(gold.instant(as_of), -minutes)
     return layers.since(s, lower).select("seq", "symbol", "current_price", "market_timestamp")
@@ -154,6 +171,7 @@ def silver_quotes(spark, data_dir):
 
 
 def json_field_cast(spark, data_dir):
+    """Price, times and symbol read from every raw JSON value; a member that does not convert is NULL."""
     use_utc(spark)
     raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
     v = J.strict_object("v")
@@ -178,6 +196,7 @@ def bronze_quotes(spark, data_dir):
 
 
 def refine_raw_to_silver(spark, data_dir):
+    """Type the raw JSON quotes into bronze and clean them into silver, setting unreadable rows aside."""
     use_utc(spark)
     raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
     return refine.refine_raw_to_silver(raw, job_root(spark, "refine_raw_to_silver", data_dir))
@@ -187,64 +206,79 @@ def refine_raw_to_silver(spark, data_dir):
 
 
 def latest_minute_anchor(spark, data_dir):
+    """The newest market time over all silver rows, truncated to the minute."""
     return A.latest_minute_anchor(_silver(spark, data_dir))
 
 
 def avg_price(spark, data_dir):
+    """Mean price and number of quotes per symbol and UTC trading date."""
     return A.avg_price(_silver(spark, data_dir))
 
 
 def price_stddev(spark, data_dir):
+    """Population standard deviation of each symbol's prices over all history."""
     return A.price_stddev(_silver(spark, data_dir))
 
 
 def relative_volatility(spark, data_dir):
+    """Each symbol's population standard deviation of price over its mean (NULL for a zero mean)."""
     return A.relative_volatility(_silver(spark, data_dir))
 
 
 def price_extremes(spark, data_dir):
+    """Lowest and highest price per symbol."""
     return A.price_extremes(_silver(spark, data_dir))
 
 
 def bucket_aggregate(spark, data_dir, minutes: int = 10):
+    """Per symbol and ten-minute bucket: lowest day low, highest day high, mean price and rows."""
     return A.bucket_aggregate(_silver(spark, data_dir), minutes)
 
 
 def group_any_value(spark, data_dir):
+    """One day-open value per symbol and UTC trading date."""
     return A.group_any_value(_silver(spark, data_dir))
 
 
 def anchor_range_join(spark, data_dir, minutes: int = 10):
+    """Silver rows in the ten minutes up to the data's newest minute, both ends included."""
     s = _silver(spark, data_dir)
     return joins.anchor_range_join(s, minutes).select("seq", "symbol", "current_price", "market_timestamp")
 
 
 def symbol_stats_join(spark, data_dir, minutes: int = 10):
+    """Each symbol's recent mean price beside its all-time mean and volatility."""
     return joins.symbol_stats_join(_silver(spark, data_dir), minutes)
 
 
 def latest_row_per_key(spark, data_dir):
+    """The whole most recently fetched silver row of each symbol."""
     s = _silver(spark, data_dir)
     return A.latest_row_per_key(s, "symbol", A.INGEST_ORDER).select("seq", *SILVER_COLUMNS)
 
 
 def bucket_first_value(spark, data_dir, minutes: int = 10):
+    """Every timed silver row with the first price of its symbol's ten-minute bucket."""
     return W.bucket_first_value(_silver(spark, data_dir), minutes).select("seq", "bucket_start", "candle_open")
 
 
 def bucket_last_value(spark, data_dir, minutes: int = 10):
+    """Every timed silver row with the last price of its symbol's whole ten-minute bucket."""
     return W.bucket_last_value(_silver(spark, data_dir), minutes).select("seq", "bucket_start", "candle_close")
 
 
 def price_diff(spark, data_dir):
+    """Each silver price minus the symbol's previous price in event order."""
     return W.price_diff(_silver(spark, data_dir)).select("seq", "symbol", "market_timestamp", "diff")
 
 
 def gain_loss_split(spark, data_dir):
+    """Each silver quote's price change split into non-negative gain and loss."""
     return W.gain_loss_split(_silver(spark, data_dir)).select("seq", "symbol", "gain", "loss")
 
 
 def rolling_mean(spark, data_dir, preceding: int = 10):
+    """Mean price over each silver quote and the ``preceding`` quotes before it."""
     return W.rolling_mean(_silver(spark, data_dir), "current_price", preceding).select("seq", "symbol", "mean_price")
 
 
@@ -255,10 +289,12 @@ def candle_history(spark, data_dir):
 
 
 def recency_rank(spark, data_dir):
+    """Each symbol's candles numbered from newest to oldest."""
     return W.recency_rank(gold.candle_history(_silver(spark, data_dir))).select("symbol", "candle_time", "rn")
 
 
 def top_k_per_symbol(spark, data_dir, k: int = 12):
+    """Each symbol's ``k`` newest ten-minute candles."""
     return W.top_k_per_symbol(gold.candle_history(_silver(spark, data_dir)), k)
 
 
@@ -266,46 +302,57 @@ def top_k_per_symbol(spark, data_dir, k: int = 12):
 
 
 def _gold_job(spark, data_dir, name: str, df: DataFrame) -> DataFrame:
+    """Write a dashboard table and return it as stored."""
     return write_table(df, job_root(spark, name, data_dir), name)
 
 
 def last_quotes(spark, data_dir):
+    """Write the last-quotes table: each symbol's most recently fetched quote."""
     return _gold_job(spark, data_dir, "last_quotes", gold.last_quotes(_silver(spark, data_dir)))
 
 
 def candlestick_10min(spark, data_dir):
+    """Write the candlestick table: each symbol's twelve newest ten-minute candles."""
     return _gold_job(spark, data_dir, "candlestick_10min", gold.candlestick_10min(_silver(spark, data_dir)))
 
 
 def heatmap_change_10min(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
+    """Write the heatmap table: each symbol's price range since ``as_of - 10 minutes`` as a percent of the low."""
     return _gold_job(spark, data_dir, "heatmap_change_10min", gold.heatmap_change_10min(_silver(spark, data_dir), as_of))
 
 
 def avg_volatility_10min(spark, data_dir):
+    """Write the average-and-volatility table: recent mean price beside all-time volatility."""
     return _gold_job(spark, data_dir, "avg_volatility_10min", gold.avg_volatility_10min(_silver(spark, data_dir)))
 
 
 def rsi_index(spark, data_dir):
+    """Write the RSI table: the relative strength index of every silver quote."""
     return _gold_job(spark, data_dir, "rsi_index", gold.rsi_index(_silver(spark, data_dir)))
 
 
 def sort_output(spark, data_dir):
+    """The candlestick table in order of symbol, then candle time."""
     return gold.sort_output(gold.candlestick_10min(_silver(spark, data_dir)))
 
 
 def dashboard_snapshot(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
+    """One dashboard row per symbol: last quote, ten-minute range, recent average, volatility, latest RSI and candle count."""
     return gold.dashboard_snapshot(_silver(spark, data_dir), as_of)
 
 
 def intraday_returns(spark, data_dir):
+    """Per symbol and UTC trading day: open, close, low and high price, quotes and return percent."""
     return activity.intraday_returns(_silver(spark, data_dir))
 
 
 def poll_latency(spark, data_dir):
+    """Per symbol: how far behind the market time its polls arrive."""
     return activity.poll_latency(_silver(spark, data_dir))
 
 
 def candle_gaps(spark, data_dir):
+    """Ten-minute buckets without a quote inside each symbol's trading day."""
     return activity.candle_gaps(_silver(spark, data_dir))
 
 
@@ -313,36 +360,44 @@ def candle_gaps(spark, data_dir):
 
 
 def check_not_null(spark, data_dir):
+    """Silver rows with a NULL in a required column, one row per row and column."""
     return quality.check_not_null(_silver(spark, data_dir))
 
 
 def check_positive(spark, data_dir):
+    """Silver rows whose price is zero or negative."""
     return quality.check_positive(_silver(spark, data_dir))
 
 
 def check_not_future(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
+    """Silver rows whose market or fetch time lies after ``as_of``, one row per row and column."""
     return quality.check_not_future(_silver(spark, data_dir), gold.instant(as_of))
 
 
 def check_day_range(spark, data_dir):
+    """Silver rows whose day low, high, open and previous close are inconsistent."""
     return quality.check_day_range(_silver(spark, data_dir))
 
 
 def check_candle_order(spark, data_dir):
+    """Candles whose open or close lies outside their low-high range."""
     return quality.check_candle_order(gold.candlestick_10min(_silver(spark, data_dir)))
 
 
 def build_and_test_models(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
+    """Write silver and the five dashboard tables, then report the failures of all 27 data checks."""
     root = job_root(spark, "build_and_test_models", data_dir)
     return models.build_and_test_models(_quotes(spark, data_dir), root, as_of)
 
 
 def quality_quarantine(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
+    """Write the silver rows that break a silver check, with the checks they break, to a quarantine table."""
     root = job_root(spark, "quality_quarantine", data_dir)
     return models.quality_quarantine(_quotes(spark, data_dir), root, as_of)
 
 
 def publish_layers(spark, data_dir, as_of=gold.DEFAULT_AS_OF, database: str = "tickerlake"):
+    """Write bronze, silver and the five dashboard tables, register them for SQL clients and count their rows."""
     root = job_root(spark, "publish_layers", data_dir)
     return models.publish_layers(spark, _quotes(spark, data_dir), root, database, as_of)
 
@@ -351,11 +406,13 @@ def publish_layers(spark, data_dir, as_of=gold.DEFAULT_AS_OF, database: str = "t
 
 
 def drop_failed_fetches(spark, data_dir):
+    """API responses that succeeded with a JSON-object body."""
     use_utc(spark)
     return responses.drop_failed_fetches(read_table(spark, data_dir, "api_responses", spread_small=True))
 
 
 def quote_envelope(spark, data_dir):
+    """Every JSON-object response body stamped with its symbol and whole-second fetch time."""
     use_utc(spark)
     return responses.quote_envelope(read_table(spark, data_dir, "api_responses", spread_small=True))
 
@@ -371,10 +428,12 @@ def poll_and_publish(spark, data_dir):
 
 
 def json_decode(spark, data_dir):
+    """Whether each topic record holds one strict JSON object, and its sorted top-level keys."""
     return topic.json_decode(read_table(spark, data_dir, "topic_records", spread_small=True))
 
 
 def symbol_from_path(spark, data_dir):
+    """Symbol, file name and archive key of every landing object key."""
     return landing.symbol_from_path(read_table(spark, data_dir, "landing_objects"))
 
 
@@ -388,6 +447,7 @@ def consume_to_landing(spark, data_dir):
 
 
 def stream_topic_to_silver(spark, data_dir):
+    """Carry topic records through landing, raw and bronze into silver as one streaming job."""
     use_utc(spark)
     root = job_root(spark, "stream_topic_to_silver", data_dir)
     records = stream_table(spark, data_dir, "topic_records")
@@ -422,6 +482,7 @@ def stream_ingest(spark, data_dir):
 
 
 def stream_last_quotes(spark, data_dir):
+    """Keep the last-quotes table current from a stream of quotes; returns the table."""
     use_utc(spark)
     root = job_root(spark, "stream_last_quotes", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
@@ -430,6 +491,7 @@ def stream_last_quotes(spark, data_dir):
 
 
 def stream_candles(spark, data_dir):
+    """Append finalized ten-minute candles behind a watermark from a stream of quotes."""
     use_utc(spark)
     root = job_root(spark, "stream_candles", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
@@ -438,6 +500,7 @@ def stream_candles(spark, data_dir):
 
 
 def stream_rsi(spark, data_dir):
+    """Emit each streamed quote's RSI from per-symbol state of its last prices."""
     use_utc(spark)
     root = job_root(spark, "stream_rsi", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
@@ -446,6 +509,7 @@ def stream_rsi(spark, data_dir):
 
 
 def stream_gold_refresh(spark, data_dir, as_of=gold.DEFAULT_AS_OF):
+    """After each streamed batch, append silver and rewrite the five dashboard tables; returns their row counts."""
     use_utc(spark)
     root = job_root(spark, "stream_gold_refresh", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")

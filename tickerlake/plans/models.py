@@ -17,6 +17,7 @@ GOLD_TABLES = ("last_quotes", "candlestick_10min", "heatmap_change_10min", "avg_
 
 
 def gold_frames(silver: DataFrame, as_of=gold.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The five dashboard tables computed from ``silver``, by name."""
     return {
         "last_quotes": gold.last_quotes(silver),
         "candlestick_10min": gold.candlestick_10min(silver),
@@ -27,6 +28,7 @@ def gold_frames(silver: DataFrame, as_of=gold.DEFAULT_AS_OF) -> dict[str, DataFr
 
 
 def write_gold(silver: DataFrame, root: str, as_of=gold.DEFAULT_AS_OF, names=GOLD_TABLES) -> dict[str, DataFrame]:
+    """Write the dashboard tables from ``silver``; returns them as stored."""
     frames = gold_frames(silver, as_of)
     return {name: write_table(frames[name], root, name) for name in names}
 

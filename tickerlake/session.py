@@ -55,4 +55,5 @@ def input_key(path: str) -> str:
 
 
 def table_path(root: str, name: str) -> str:
+    """Folder of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}"

@@ -15,6 +15,7 @@ from tickerlake.functions.time import epoch_seconds
 
 
 def is_successful(status) -> F.Column:
+    """HTTP statuses below 400 count as a successful fetch."""
     return F.col(status) < 400
 
 

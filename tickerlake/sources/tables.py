@@ -22,6 +22,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_file(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -66,4 +67,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed quotes table."""
     return read_table(spark, data_dir, "quotes")
