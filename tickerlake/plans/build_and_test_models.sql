@@ -47,33 +47,32 @@ avg_volatility AS (
     GROUP BY s.symbol
     HAVING count(CASE WHEN s.market_timestamp BETWEEN a.max_time - INTERVAL 10 MINUTE AND a.max_time THEN 1 END) > 0
 ),
-diffs AS (
+changes AS (
+    -- price change since the symbol's previous quote, split into rise and fall
     SELECT
-        *,
-        current_price - lag(current_price) OVER (PARTITION BY symbol ORDER BY market_timestamp ASC NULLS FIRST, fetched_at ASC NULLS FIRST, seq ASC NULLS FIRST) AS diff
-    FROM silver
-),
-gains AS (
-    SELECT
-        *,
-        CASE WHEN diff > 0 THEN diff ELSE 0 END AS gain,
-        CASE WHEN diff < 0 THEN -diff ELSE 0 END AS loss
-    FROM diffs
+        symbol, market_timestamp, fetched_at, seq,
+        coalesce(CASE WHEN step > 0 THEN step END, 0) AS rise,
+        coalesce(CASE WHEN step < 0 THEN -step END, 0) AS fall
+    FROM (
+        SELECT *, current_price - lag(current_price) OVER (PARTITION BY symbol ORDER BY market_timestamp ASC NULLS FIRST, fetched_at ASC NULLS FIRST, seq ASC NULLS FIRST) AS step
+        FROM silver
+    ) AS stepped
 ),
 rsi AS (
     SELECT
-        symbol,
-        market_timestamp,
-        fetched_at,
-        seq,
-        CASE WHEN avg_loss = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + avg_gain / avg_loss) END AS rsi
+        symbol, market_timestamp, fetched_at, seq,
+        CASE
+            WHEN mean_fall = 0 THEN 100.0
+            ELSE 100.0 - 100.0 / (1.0 + mean_rise / mean_fall)
+        END AS rsi
     FROM (
         SELECT
             *,
-            avg(gain) OVER (PARTITION BY symbol ORDER BY market_timestamp ASC NULLS FIRST, fetched_at ASC NULLS FIRST, seq ASC NULLS FIRST ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS avg_gain,
-            avg(loss) OVER (PARTITION BY symbol ORDER BY market_timestamp ASC NULLS FIRST, fetched_at ASC NULLS FIRST, seq ASC NULLS FIRST ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS avg_loss
-        FROM gains
-    ) AS means
+            avg(rise) OVER eleven AS mean_rise,
+            avg(fall) OVER eleven AS mean_fall
+        FROM changes
+        WINDOW eleven AS (PARTITION BY symbol ORDER BY market_timestamp ASC NULLS FIRST, fetched_at ASC NULLS FIRST, seq ASC NULLS FIRST ROWS BETWEEN 10 PRECEDING AND CURRENT ROW)
+    ) AS framed
 ),
 candles AS (
     SELECT
