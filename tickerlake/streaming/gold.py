@@ -15,10 +15,12 @@
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,6 +83,10 @@ def candles_stream(
     return writer.trigger(**(trigger or ALL_AVAILABLE)).start()
 
 
+# The per-symbol RSI state function runs in Python workers; shipping this
+# module's functions by value means executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RSI_OUT = "symbol string, market_timestamp timestamp, seq long, rsi double"
 RSI_STATE = "prices array<double>, seen long"
 
