@@ -9,13 +9,14 @@ from tests.compare import diff_rows, spark_rows
 from tests.conftest import data_root
 from tickerlake.operators import layers
 from tickerlake.operators import windows as W
+from tickerlake.operators.frames import hot_keys, row_frames
 from tickerlake.sources.tables import read_table
 
 OPS = {
-    "rsi": lambda s, split: W.rsi(s, 10, split),
-    "price_diff": lambda s, split: W.price_diff(s, split),
-    "rolling_mean": lambda s, split: W.rolling_mean(s, "current_price", 10, split),
-    "gain_loss": lambda s, split: W.gain_loss_split(s, split),
+    "rsi": lambda s, split, rows=4_000_000: W.rsi(s, 10, split, rows),
+    "price_diff": lambda s, split, rows=4_000_000: W.price_diff(s, split, rows),
+    "rolling_mean": lambda s, split, rows=4_000_000: W.rolling_mean(s, "current_price", 10, split, rows),
+    "gain_loss": lambda s, split, rows=4_000_000: W.gain_loss_split(s, split, rows),
 }
 
 
@@ -41,10 +42,17 @@ def test_group_of_copies_is_split(spark):
     plain = spark_rows(W.rsi(df, 10, False))
     split = spark_rows(W.rsi(df, 10, True))
     assert not diff_rows(split, plain)
-    from tickerlake.operators.frames import row_frames
-
     chunked = row_frames(
         df, lambda d, w: d.withColumn("n", F.count(F.lit(1)).over(w.rowsBetween(-10, 0))),
         "symbol", ("market_timestamp", "fetched_at", "seq"), 10, split=True, chunks=16,
     )
     assert chunked.count() == df.count()
+
+
+@pytest.mark.parametrize("op", sorted(OPS))
+def test_only_hot_symbols_split(spark, op):
+    silver = layers.silver_from_quotes(read_table(spark, os.path.join(data_root(), "odd"), "quotes"))
+    assert len(hot_keys(silver, "symbol", 500)) >= 1
+    plain = spark_rows(OPS[op](silver, False))
+    mixed = spark_rows(OPS[op](silver, None, 500))
+    assert not diff_rows(mixed, plain)

@@ -16,16 +16,17 @@ split plan instead:
 3. evaluates the window per (chunk, symbol) over the chunk plus those halo
    rows and drops the halo.
 
-Results equal the plain per-symbol window exactly. ``auto`` picks the split
-plan only when the largest symbol exceeds ``rows_per_task`` rows, which is
-checked with a cheap aggregate.
+Results equal the plain per-symbol window exactly. By default only the
+symbols holding more than ``rows_per_task`` rows take the split plan (found
+with a cheap aggregate; there can be at most ``rows / rows_per_task`` of
+them); all other symbols use the plain window, and both parts are unioned.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerlake.session import checkpoint_root
@@ -33,12 +34,38 @@ from tickerlake.session import checkpoint_root
 DEFAULT_ROWS_PER_TASK = 4_000_000
 
 
+# Above this many hot keys, every row takes the split plan instead of
+# filtering rows by a list of keys.
+MAX_HOT_KEYS = 10_000
+
+
 def largest_group(df: DataFrame, key: str) -> int:
     """Rows in the largest ``key`` group, from an aggregate combined on the map side."""
     row = df.groupBy(key).count().agg(F.max("count")).first()
     return int(row[0] or 0)
 
 
+def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> list | None:
+    """The ``key`` values with more than ``rows_per_task`` rows.
+
+    At most ``rows / rows_per_task`` keys can qualify; when more than
+    ``MAX_HOT_KEYS`` do, None is returned and the caller splits every row.
+    """
+    hot = df.groupBy(key).count().where(F.col("count") > rows_per_task).select(key)
+    found = hot.limit(MAX_HOT_KEYS + 1).collect()
+    if len(found) > MAX_HOT_KEYS:
+        return None
+    return [r[0] for r in found]
+
+
+def _is_one_of(key: str, values: list) -> Column:
+    named = [v for v in values if v is not None]
+    cond = F.col(key).isin(named) if named else F.lit(False)
+    if len(named) < len(values):
+        cond = cond | F.col(key).isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
 def row_frames(
     df: DataFrame,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
@@ -52,14 +79,33 @@ def row_frames(
     """Apply ``compute(df, window)`` with ``window`` ordered by ``order`` per ``key``.
 
     ``compute`` may only use row frames reaching at most ``lookback`` rows
-    back (``lag`` counts as one). ``split`` forces or forbids the split plan;
-    ``None`` decides from the data.
+    back (``lag`` counts as one). ``split=True`` sends every row through the
+    split plan and ``False`` none; ``None`` sends only the keys holding more
+    than ``rows_per_task`` rows, and the rest through the plain window.
     """
-    if split is None:
-        split = largest_group(df, key) > rows_per_task
-    if not split:
+    if split is False:
         return compute(df, Window.partitionBy(key).orderBy(*order))
+    if split is True:
+        return _split_frames(df, compute, key, order, lookback, chunks)
+    hot = hot_keys(df, key, rows_per_task)
+    if hot is None:
+        return _split_frames(df, compute, key, order, lookback, chunks)
+    if not hot:
+        return compute(df, Window.partitionBy(key).orderBy(*order))
+    is_hot = _is_one_of(key, hot)
+    cold = compute(df.where(~is_hot), Window.partitionBy(key).orderBy(*order))
+    warm = _split_frames(df.where(is_hot), compute, key, order, lookback, chunks)
+    return cold.unionByName(warm)
+
 
+def _split_frames(
+    df: DataFrame,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    key: str,
+    order: tuple[str, ...],
+    lookback: int,
+    chunks: int | None,
+) -> DataFrame:
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [*order, "_copy"]
