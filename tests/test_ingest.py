@@ -95,3 +95,44 @@ def test_stream_topic_to_silver(spark, folder):
             want.append((r.partition, r.offset) + tuple(_norm(s[c]) for c in BRONZE_ORDER))
     got = spark_rows(jobs.stream_topic_to_silver(spark, _dir(folder)))
     assert not diff_rows(got, want)
+
+
+def _split_table(folder: str, name: str, parts: int, first: int, sort_by: str):
+    table = pd.read_parquet(os.path.join(_dir(folder), f"{name}.parquet")).sort_values(sort_by, kind="mergesort")
+    size = -(-len(table) // parts)
+    chunks = [table.iloc[i * size : (i + 1) * size] for i in range(parts)]
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(first):
+        chunks[i].to_parquet(os.path.join(target, f"{name}_{i}.parquet"), index=False)
+    return target, chunks
+
+
+def test_topic_landing_does_not_depend_on_batches_or_restarts(spark):
+    target, chunks = _split_table("odd", "topic_records", 3, 1, "timestamp")
+    jobs.consume_to_landing(spark, target)
+    for i in (1, 2):
+        chunks[i].to_parquet(os.path.join(target, f"topic_records_{i}.parquet"), index=False)
+    got = [(r.partition, r.offset, r.symbol, _canon(r.payload)) for r in jobs.consume_to_landing(spark, target).collect()]
+    again = jobs.consume_to_landing(spark, target).count()
+    records = brute.read(os.path.join(_dir("odd"), "topic_records.parquet"))
+    want = []
+    for r in records.itertuples():
+        obj = brute.strict_object(brute.utf8(r.value))
+        if obj is not None:
+            symbol = obj.get("symbol") if isinstance(obj.get("symbol"), str) else None
+            want.append((r.partition, r.offset, symbol, json.dumps(obj, sort_keys=True)))
+    assert not diff_rows(got, want)
+    assert again == len(want)
+
+
+def test_landing_ingest_across_triggers(spark):
+    target, chunks = _split_table("odd", "landing_objects", 2, 1, "last_modified")
+    jobs.stream_ingest(spark, target)
+    chunks[1].to_parquet(os.path.join(target, "landing_objects_1.parquet"), index=False)
+    got = spark_rows(jobs.stream_ingest(spark, target))
+    want = []
+    for k, i, line, parsed, ok in _landing_want("odd"):
+        s = brute.silver_values(brute.type_message(parsed if isinstance(parsed, dict) else None)) if ok else None
+        if s is not None:
+            want.append((k, i) + tuple(_norm(s[c]) for c in SILVER_ORDER))
+    assert not diff_rows(got, want)
