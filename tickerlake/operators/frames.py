@@ -39,12 +39,6 @@ DEFAULT_ROWS_PER_TASK = 4_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def largest_group(df: DataFrame, key: str) -> int:
-    """Rows in the largest ``key`` group, from an aggregate combined on the map side."""
-    row = df.groupBy(key).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
 def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> list | None:
     """The ``key`` values with more than ``rows_per_task`` rows.
 

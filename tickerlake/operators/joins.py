@@ -1,7 +1,8 @@
 """Joins: the one-row time anchor and per-symbol statistics.
 
-The anchor is a global aggregate, so it is exactly one row and is broadcast;
-the range condition then runs as a filter beside the scan instead of a
+The anchor is a global aggregate, exactly one value, so the range join to it
+is planned as a filter on a scalar subquery: the subquery runs once and the
+range condition is evaluated beside the scan, with no join operator and no
 shuffle. Symbol statistics are one row per symbol on each side, so their
 equi-join never meets a hot key.
 """
@@ -21,9 +22,8 @@ def anchor_range_join(silver: DataFrame, minutes: int = 10) -> DataFrame:
     ``anchor`` is the newest market time over all rows, truncated to the
     minute, so quotes after second 0 of the newest minute are out.
     """
-    anchor = F.broadcast(latest_minute_anchor(silver).withColumnRenamed("max_time", "_anchor"))
-    cond = F.col("market_timestamp").between(shift_minutes("_anchor", -minutes), F.col("_anchor"))
-    return silver.join(anchor, cond, "inner").drop("_anchor")
+    anchor = latest_minute_anchor(silver).scalar()
+    return silver.where(F.col("market_timestamp").between(shift_minutes(anchor, -minutes), anchor))
 
 
 def symbol_stats_join(silver: DataFrame, minutes: int = 10) -> DataFrame:
