@@ -7,8 +7,10 @@ element.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -28,37 +30,26 @@ def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def _norm(v):
+    """A value in a form both engines agree on: timestamps and dates as UTC
+    microseconds, NaN as the text ``nan``, sequences as tuples."""
     if v is None or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
-        return _norm(v.item())
+        v = v.item()
+    if isinstance(v, (bool, int, str, bytes)):
+        return v
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
-        return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).value // 1000
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "isoformat") and hasattr(v, "year"):
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, (dt.datetime, dt.date)):
         ts = pd.Timestamp(v)
-        return _norm(ts)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
+        return (ts.tz_convert("UTC") if ts.tzinfo else ts.tz_localize("UTC")).value // 1000
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-
-
 def _sort_key(row):
     return tuple((0, "") if x is None else (1, repr(round(x, 6)) if isinstance(x, float) else repr(x)) for x in row)
 
