@@ -56,3 +56,16 @@ def test_only_hot_symbols_split(spark, op):
     plain = spark_rows(OPS[op](silver, False))
     mixed = spark_rows(OPS[op](silver, None, 500))
     assert not diff_rows(mixed, plain)
+
+
+def test_hot_null_symbol_is_split(spark):
+    # Made-up quotes: the symbol-less group is the hot one.
+    rows = [(i, None, 10.0 + (i % 7), 1_000 + i, 1_000 + i) for i in range(600)]
+    rows += [(1000 + i, "ONE", 3.0 + i, 1_000 + i, 1_000 + i) for i in range(20)]
+    df = spark.createDataFrame(rows, "seq long, symbol string, current_price double, t long, f long").select(
+        "seq", "symbol", "current_price",
+        F.timestamp_seconds("t").alias("market_timestamp"), F.timestamp_seconds("f").alias("fetched_at"),
+    )
+    assert hot_keys(df, "symbol", 100) == [None]
+    plain = spark_rows(W.rsi(df, 10, False))
+    assert not diff_rows(spark_rows(W.rsi(df, 10, None, 100)), plain)
