@@ -34,7 +34,7 @@ SILVER_DDL = (
     "change_amount double, change_percent double, market_timestamp timestamp, fetched_at timestamp"
 )
 RAW_DDL = "source_file string, line int, v string, archive_key string"
-LANDED_DDL = "partition int, offset bigint, symbol string, payload string"
+RAW_TOPIC_DDL = "partition int, offset bigint, symbol string, v string"
 LAST_QUOTES_DDL = "symbol string, current_price double, change_amount double, change_percent double"
 CANDLES_DDL = (
     "symbol string, candle_time timestamp, candle_low double, candle_high double, candle_open double, "
@@ -443,7 +443,7 @@ def consume_to_landing(spark, data_dir):
     root = job_root(spark, "consume_to_landing", data_dir)
     records = stream_table(spark, data_dir, "topic_records")
     SI.await_all(SI.consume_topic(records, root, job_checkpoint(spark, "consume_to_landing", data_dir)))
-    return read_or_empty(spark, root, "landing_log", LANDED_DDL).select("partition", "offset", "symbol", "payload")
+    return read_or_empty(spark, root, "raw", RAW_TOPIC_DDL).select("partition", "offset", "symbol", F.col("v").alias("payload"))
 
 
 def stream_topic_to_silver(spark, data_dir):
