@@ -61,3 +61,21 @@ def test_stored_silver_prunes_days(spark, scratch_dir):
     tables = models.build_models(quotes, os.path.join(scratch_dir, "prune"))
     plan = _plan(gold.heatmap_change_10min(tables["silver"]))
     assert "PartitionFilters: [isnotnull(trade_date" in plan and "trade_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_no_window_without_partition_key(spark):
+    from tickerlake.operators import windows as W
+
+    silver = _silver(spark)
+    for df in (
+        gold.rsi_index(silver, split=False),
+        gold.candlestick_10min(silver),
+        gold.dashboard_snapshot(silver),
+        W.price_diff(silver, False),
+        W.rolling_mean(silver, split=False),
+        W.recency_rank(gold.candle_history(silver)),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for line in plan.split("\n"):
+            if line.strip().startswith(("Window [", "+- Window [", ":- Window [")) or " Window [" in line:
+                assert "], [], [" not in line, line
