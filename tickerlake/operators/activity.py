@@ -6,6 +6,8 @@
   arrive, to spot a lagging feed.
 * ``candle_gaps``: ten-minute buckets inside a symbol's trading day that
   have no quote, where polling missed.
+* ``stale_symbols``: symbols whose newest quote lags the newest quote of
+  the whole feed by more than a threshold.
 
 All are aggregates or joins keyed by symbol and day or bucket, so a hot
 symbol is combined on the map side or split by day and bucket.
@@ -72,3 +74,16 @@ def candle_gaps(silver: DataFrame, minutes: int = 10) -> DataFrame:
     have = present.select(F.col("symbol").alias("_s"), F.col("bucket_start").alias("_b"))
     on = grid["symbol"].eqNullSafe(have["_s"]) & (grid["bucket_start"] == have["_b"])
     return grid.join(have, on, "left_anti")
+
+
+def stale_symbols(silver: DataFrame, minutes: float = 30.0) -> DataFrame:
+    """Symbols whose newest market time is more than ``minutes`` behind the feed's newest.
+
+    The feed's newest market time is a scalar subquery; each symbol's newest
+    is an aggregate combined on the map side. Symbols without any market
+    time are not listed.
+    """
+    newest = silver.agg(F.max("market_timestamp")).scalar()
+    per_symbol = silver.groupBy("symbol").agg(F.max("market_timestamp").alias("last_market_time"))
+    lag = (F.unix_micros(newest) - F.unix_micros("last_market_time")) / F.lit(60.0 * MICROS_PER_SECOND)
+    return per_symbol.select("symbol", "last_market_time", lag.alias("lag_minutes")).where(F.col("lag_minutes") > minutes)

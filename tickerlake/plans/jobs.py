@@ -351,6 +351,11 @@ def poll_latency(spark, data_dir):
     return activity.poll_latency(_silver(spark, data_dir))
 
 
+def stale_symbols(spark, data_dir, minutes: float = 30.0):
+    """Symbols whose newest quote is more than ``minutes`` behind the feed's newest quote."""
+    return activity.stale_symbols(_silver(spark, data_dir), minutes)
+
+
 def candle_gaps(spark, data_dir):
     """Ten-minute buckets without a quote inside each symbol's trading day."""
     return activity.candle_gaps(_silver(spark, data_dir))
