@@ -48,15 +48,16 @@ SILVER_COLUMNS = [
     "fetched_at",
 ]
 
-QUOTES = T.StructType(
-    [T.StructField("seq", L)]
-    + [T.StructField(c, TS if c in ("market_timestamp", "fetched_at") else (S if c == "symbol" else D)) for c in BRONZE_COLUMNS]
-)
+def quote_column_type(name: str) -> T.DataType:
+    """Type of a bronze or silver column: times are TIMESTAMP, the symbol STRING, prices DOUBLE."""
+    if name in ("market_timestamp", "fetched_at"):
+        return TS
+    return S if name == "symbol" else D
 
-SILVER = T.StructType(
-    [T.StructField("seq", L)]
-    + [T.StructField(c, TS if c in ("market_timestamp", "fetched_at") else (S if c == "symbol" else D)) for c in SILVER_COLUMNS]
-)
+
+QUOTES = T.StructType([T.StructField("seq", L)] + [T.StructField(c, quote_column_type(c)) for c in BRONZE_COLUMNS])
+
+SILVER = T.StructType([T.StructField("seq", L)] + [T.StructField(c, quote_column_type(c)) for c in SILVER_COLUMNS])
 
 API_RESPONSES = T.StructType(
     [
