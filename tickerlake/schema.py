@@ -48,6 +48,7 @@ SILVER_COLUMNS = [
     "fetched_at",
 ]
 
+
 def quote_column_type(name: str) -> T.DataType:
     """Type of a bronze or silver column: times are TIMESTAMP, the symbol STRING, prices DOUBLE."""
     if name in ("market_timestamp", "fetched_at"):
