@@ -162,3 +162,17 @@ def test_symbol_from_path_examples(spark):
     assert got["to_load/symbol=BBB/2.json"] == ("BBB", "2.json", "loaded/BBB/2.json")
     assert got["to_load/a/b/3.json"] == ("a", "3.json", "loaded/a/3.json")
     assert got["to_load/CCC/"] == ("CCC", "", "loaded/CCC/")
+
+
+def test_strict_refinement_stops_on_unreadable_rows(spark, scratch_dir):
+    from tickerlake.plans.refine import UnreadableRows, refine_raw_to_silver
+
+    # Raw rows made up for the test: one good message, one with a repeated key.
+    raw = spark.createDataFrame(
+        [('{"c":1.5,"symbol":"AAA","t":1772461800,"fetched_at":1772461801}', "to_load/AAA/1.json", None),
+         ('{"c":1.5,"c":"x"}', "to_load/AAA/2.json", None)],
+        "v string, source_file string, loaded_at timestamp",
+    )
+    assert refine_raw_to_silver(raw, os.path.join(scratch_dir, "lenient")).count() == 1
+    with pytest.raises(UnreadableRows, match="to_load/AAA/2.json"):
+        refine_raw_to_silver(raw, os.path.join(scratch_dir, "strict"), strict=True)
