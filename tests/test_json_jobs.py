@@ -7,9 +7,11 @@ import os
 import pytest
 
 from tests import brute
-from tests.compare import diff_rows, spark_rows
+from tests.compare import _norm, diff_rows, spark_rows
 from tests.conftest import data_root
 from tickerlake.plans import jobs
+from tickerlake.plans.refine import UnreadableRows, refine_raw_to_silver
+from tickerlake.sources.landing import symbol_from_path
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -80,8 +82,6 @@ def test_json_field_cast(spark, folder):
 
 
 def brute_norm(x):
-    from tests.compare import _norm
-
     return _norm(x)
 
 
@@ -153,9 +153,9 @@ def test_json_encode_round_trip(spark, folder):
 def test_symbol_from_path_examples(spark):
     # Keys made up for the test, covering each layout of the landing area.
     keys = ["to_load/AAA/1.json", "to_load/1.json", "to_load/symbol=BBB/2.json", "to_load/a/b/3.json", "to_load/CCC/", "loaded/DDD/4.json"]
-    objects = spark.createDataFrame([(k, "", 0, None) for k in keys], "object_key string, body string, size_bytes long, last_modified timestamp")
-    from tickerlake.sources.landing import symbol_from_path
-
+    objects = spark.createDataFrame(
+        [(k, "", 0, None) for k in keys], "object_key string, body string, size_bytes long, last_modified timestamp"
+    )
     got = {r.object_key: (r.symbol, r.filename, r.archive_key) for r in symbol_from_path(objects).collect()}
     assert got["to_load/AAA/1.json"] == ("AAA", "1.json", "loaded/AAA/1.json")
     assert got["to_load/1.json"] == ("unknown", "1.json", "loaded/unknown/1.json")
@@ -165,8 +165,6 @@ def test_symbol_from_path_examples(spark):
 
 
 def test_strict_refinement_stops_on_unreadable_rows(spark, scratch_dir):
-    from tickerlake.plans.refine import UnreadableRows, refine_raw_to_silver
-
     # Raw rows made up for the test: one good message, one with a repeated key.
     raw = spark.createDataFrame(
         [('{"c":1.5,"symbol":"AAA","t":1772461800,"fetched_at":1772461801}', "to_load/AAA/1.json", None),
