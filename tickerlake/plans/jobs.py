@@ -4,8 +4,8 @@ Every function here has the signature ``(spark, data_dir, ...)`` and is a
 complete job: it reads the tables it needs, runs on Spark, writes the tables
 its step produces (under the session's warehouse folder, one folder per job
 and input) and returns the result as a DataFrame. Streaming jobs run once
-over all available input (``availableNow``) with their checkpoint under the
-cluster's checkpoint folder, so rerunning one adds nothing.
+over all available input (``availableNow``) with their checkpoint beside the
+tables they write, so rerunning one adds nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tickerlake.operators import windows as W
 from tickerlake.plans import models, refine
 from tickerlake.plans.store import read_or_empty, write_table
 from tickerlake.schema import BRONZE_COLUMNS, SILVER_COLUMNS
-from tickerlake.session import checkpoint_root, input_key, table_path, use_utc, warehouse_root
+from tickerlake.session import input_key, table_path, use_utc, warehouse_root
 from tickerlake.sources import landing, responses, topic
 from tickerlake.sources.tables import read_table, stream_table
 from tickerlake.streaming import gold as SG
@@ -48,8 +48,13 @@ def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def job_checkpoint(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Checkpoint folder of streaming ``job`` run on ``data_dir``."""
-    return f"{checkpoint_root(spark)}/{job}/{input_key(data_dir)}"
+    """Checkpoint folder of streaming ``job`` run on ``data_dir``.
+
+    It lies beside the tables the job writes, so the record of what was
+    consumed and the tables it went into are always kept, moved or removed
+    together; a stream never skips input whose output is gone.
+    """
+    return f"{job_root(spark, job, data_dir)}/_checkpoint"
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:

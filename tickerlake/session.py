@@ -1,7 +1,8 @@
 """Session settings and the storage locations jobs write to.
 
-All quote times are instants; the jobs compute in UTC. Output tables go under
-the session's warehouse directory and streaming checkpoints under the
+All quote times are instants; the jobs compute in UTC. Output tables, with
+the stream checkpoints that track them, go under the session's warehouse
+directory; lineage checkpoints (``DataFrame.checkpoint``) go under the
 cluster's checkpoint directory (``spark.checkpoint.dir``). Both are shared
 storage on a cluster, so no job writes to a machine-local folder.
 """
@@ -31,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the cluster names none, a folder under the warehouse is used and
     registered as the SparkContext checkpoint directory, so that
-    ``DataFrame.checkpoint()`` and streaming checkpoints land on the same
-    shared storage as the tables.
+    ``DataFrame.checkpoint()`` lands on the same shared storage as the
+    tables.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -47,8 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def input_key(path: str) -> str:
     """Short stable name for an input location.
 
-    Streaming jobs keep one checkpoint per input, so that pointing a job at
-    another input never mixes its progress with an earlier run's.
+    Jobs keep one output folder (and stream checkpoint) per input, so that
+    pointing a job at another input never mixes its tables or progress with
+    an earlier run's.
     """
     full = path if "://" in path else os.path.abspath(path)
     return hashlib.sha1(full.encode()).hexdigest()[:12]
