@@ -1,0 +1 @@
+"""Column expressions: strict JSON, UTC time buckets, rounding and ratios, landing keys."""

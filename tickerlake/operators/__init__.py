@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: layers, aggregates, windows, joins, dashboard tables and checks."""

@@ -1,0 +1 @@
+"""Jobs that read, compute and write tables, and the SQL statements of their results."""

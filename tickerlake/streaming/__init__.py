@@ -1,0 +1 @@
+"""Structured Streaming jobs: topic and landing ingest, live dashboard tables."""
