@@ -8,6 +8,10 @@
   have no quote, where polling missed.
 * ``stale_symbols``: symbols whose newest quote lags the newest quote of
   the whole feed by more than a threshold.
+* ``symbol_aliases``: stored spellings of one ticker that differ only by
+  case or surrounding spaces.
+* ``repeated_loads``: per symbol, how many stored quotes are extra copies of
+  a quote already stored.
 
 All are aggregates or joins keyed by symbol and day or bucket, so a hot
 symbol is combined on the map side or split by day and bucket.
@@ -15,7 +19,7 @@ symbol is combined on the map side or split by day and bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import percent_change
@@ -87,3 +91,35 @@ def stale_symbols(silver: DataFrame, minutes: float = 30.0) -> DataFrame:
     per_symbol = silver.groupBy("symbol").agg(F.max("market_timestamp").alias("last_market_time"))
     lag = (F.unix_micros(newest) - F.unix_micros("last_market_time")) / F.lit(60.0 * MICROS_PER_SECOND)
     return per_symbol.select("symbol", "last_market_time", lag.alias("lag_minutes")).where(F.col("lag_minutes") > minutes)
+
+
+def canonical_symbol(symbol) -> Column:
+    """The ticker a stored symbol stands for: trimmed of spaces and upper-cased."""
+    return F.upper(F.trim(F.col(symbol) if isinstance(symbol, str) else symbol))
+
+
+def symbol_aliases(quotes: DataFrame) -> DataFrame:
+    """Stored spellings of tickers that are spelled more than one way, with their quote counts.
+
+    One row per (ticker, spelling) for tickers with two or more spellings.
+    """
+    spellings = quotes.where(F.col("symbol").isNotNull()).groupBy(
+        canonical_symbol("symbol").alias("ticker"), "symbol"
+    ).agg(F.count(F.lit(1)).alias("quotes"))
+    spelled = spellings.groupBy("ticker").agg(F.count(F.lit(1)).alias("_spellings"))
+    return spellings.join(spelled.where(F.col("_spellings") > 1), "ticker").select("ticker", "symbol", "quotes")
+
+
+def repeated_loads(quotes: DataFrame) -> DataFrame:
+    """Per symbol: stored quotes, distinct quotes (by ``seq``) and the extra copies.
+
+    Copies share ``seq``, so the rows are first counted per ``(symbol, seq)``
+    (combined on the map side, so one quote stored a huge number of times
+    costs one partial row per task), then per symbol.
+    """
+    per_quote = quotes.groupBy("symbol", "seq").agg(F.count(F.lit(1)).alias("_n"))
+    return per_quote.groupBy("symbol").agg(
+        F.sum("_n").alias("quotes"),
+        F.count(F.lit(1)).alias("distinct_quotes"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("repeated"),
+    )

@@ -366,6 +366,16 @@ def stale_symbols(spark: SparkSession, data_dir: str, minutes: float = 30.0) ->
     return activity.stale_symbols(_silver(spark, data_dir), minutes)
 
 
+def symbol_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers stored under more than one spelling (case or spaces), each spelling with its quotes."""
+    return activity.symbol_aliases(_quotes(spark, data_dir))
+
+
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: stored quotes, distinct quotes and extra copies of quotes stored more than once."""
+    return activity.repeated_loads(_quotes(spark, data_dir))
+
+
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute buckets without a quote inside each symbol's trading day."""
     return activity.candle_gaps(_silver(spark, data_dir))
