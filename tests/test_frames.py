@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff_rows, spark_rows
 from tests.conftest import data_root
 from tickerlake.operators import layers
+from tickerlake.operators.activity import unchanged_polls
 from tickerlake.operators import windows as W
 from tickerlake.operators.frames import hot_keys, row_frames
 from tickerlake.sources.tables import read_table
@@ -69,3 +70,8 @@ def test_hot_null_symbol_is_split(spark):
     assert hot_keys(df, "symbol", 100) == [None]
     plain = spark_rows(W.rsi(df, 10, False))
     assert not diff_rows(spark_rows(W.rsi(df, 10, None, 100)), plain)
+
+
+def test_unchanged_polls_split_equals_plain(spark):
+    silver = layers.silver_from_quotes(read_table(spark, os.path.join(data_root(), "odd"), "quotes"))
+    assert not diff_rows(spark_rows(unchanged_polls(silver, True)), spark_rows(unchanged_polls(silver, False)))

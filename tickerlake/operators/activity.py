@@ -12,6 +12,8 @@
   case or surrounding spaces.
 * ``repeated_loads``: per symbol, how many stored quotes are extra copies of
   a quote already stored.
+* ``unchanged_polls``: per symbol and day, how many polls returned the same
+  quote as the poll before, to size the polling interval.
 
 All are aggregates or joins keyed by symbol and day or bucket, so a hot
 symbol is combined on the map side or split by day and bucket.
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import percent_change
 from tickerlake.functions.time import MICROS_PER_SECOND, bucket_start, utc_date
-from tickerlake.operators.aggregates import EVENT_ORDER, order_key
+from tickerlake.operators.aggregates import EVENT_ORDER, INGEST_ORDER, order_key
+from tickerlake.operators.frames import row_frames
 
 LATE_SECONDS = 600
 
@@ -123,3 +126,23 @@ def repeated_loads(quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_quotes"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeated"),
     )
+
+
+def unchanged_polls(silver: DataFrame, split: bool | None = None) -> DataFrame:
+    """Per symbol and UTC trading day: polls, and polls that repeated the previous one.
+
+    A poll repeats when its market time and price equal those of the
+    symbol's previous poll in fetch order (fetch time, market time, seq);
+    the previous poll is found with a one-row frame that splits hot symbols.
+    """
+
+    def compute(df: DataFrame, w) -> DataFrame:
+        same = (F.col("market_timestamp") == F.lag("market_timestamp").over(w)) & (
+            F.col("current_price") == F.lag("current_price").over(w)
+        )
+        return df.withColumn("_same", F.coalesce(same, F.lit(False)))
+
+    polls = row_frames(silver, compute, "symbol", INGEST_ORDER, 1, split)
+    return polls.groupBy("symbol", utc_date("market_timestamp").alias("trade_date")).agg(
+        F.count(F.lit(1)).alias("polls"), F.count_if("_same").alias("unchanged")
+    )

@@ -376,6 +376,11 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.repeated_loads(_quotes(spark, data_dir))
 
 
+def unchanged_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC trading day: polls, and polls that repeated the previous quote unchanged."""
+    return activity.unchanged_polls(_silver(spark, data_dir))
+
+
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute buckets without a quote inside each symbol's trading day."""
     return activity.candle_gaps(_silver(spark, data_dir))
