@@ -6,9 +6,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerlake.llm import jaccard
+from tickerlake.llm import bpe, jaccard, mixing, warc
+from tickerlake.llm.graph import scratch_path, shared_copy
 from tickerlake.sources.tables import table_file
 
 
@@ -20,3 +26,34 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the smallest id among its near copies: 90% of three-word runs shared."""
     groups = jaccard.ngram_jaccard_components(_table(spark, data_dir, "documents"), words=3, percent=90)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode it again and return digests of the ids and of the decoded text."""
+    vocabulary = bpe.vocabulary_text()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = bpe.Coder(vocabulary)
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                ids = coder.encode(text.as_py())
+                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return _table(spark, data_dir, "documents").select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 3, 1 and 2 in turn and share 150% of all words."""
+    mix = mixing.mixture(_table(spark, data_dir, "documents"), weights=[3, 1, 2], percent=150, repeats=2)
+    return mix.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives in the shared folder and list the records read back from them."""
+    folder = scratch_path(spark)
+    archives = shared_copy(warc.write_archives(_table(spark, data_dir, "pages"), folder))
+    return warc.read_archives(archives, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
