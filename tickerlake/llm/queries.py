@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, jaccard, mixing, warc
+from tickerlake.llm import bpe, fingerprints, html, jaccard, licenses, mixing, neighbors, quality, secrets, warc
 from tickerlake.llm.graph import scratch_path, shared_copy
 from tickerlake.sources.tables import table_file
 
@@ -57,3 +57,49 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark)
     archives = shared_copy(warc.write_archives(_table(spark, data_dir, "pages"), folder))
     return warc.read_archives(archives, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the secrets in every document by kind and list where they stand."""
+    found = secrets.secret_spans(_table(spark, data_dir, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s.kind != "novel")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html.main_texts(_table(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document; a fifth of the labels, told by ``held_out``, is not learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scores = quality.scored(docs, labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbors.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and a half-replaced version of it, and compare them."""
+    found = fingerprints.compared_with_edited(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.as_text(F.col("own")).alias("fingerprint"),
+                        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that the documents state, with the best match of each."""
+    return licenses.license_findings(_table(spark, data_dir, "documents"))
