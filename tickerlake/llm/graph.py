@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tickerlake.session import checkpoint_root
 
+#: Edges that one task reduces in memory at most.
+TASK_EDGES = 1_000_000
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A new folder name in the storage that the driver and all executors share."""
@@ -47,27 +50,28 @@ def _spanning_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def components(edges: DataFrame) -> DataFrame:
     """Smallest node that each node of ``edges`` (columns ``a``, ``b``) reaches: columns ``node``, ``root``.
 
-    Each partition first reduces its edges to stars. Then two steps alternate
-    until nothing changes: every node links its larger neighbours to its
-    smallest neighbour, then its smaller neighbours and itself to the
-    smallest. The edges end as one star per component after a number of
-    rounds that grows with the logarithm of the component's size. Neighbour
-    minima are aggregated before they are joined back, so a node with very
-    many neighbours is no single task. Self-loops and NULL ends are ignored;
-    nodes without an edge are not returned.
+    Tasks of at most ``TASK_EDGES`` edges reduce theirs to a star for each
+    component. If there is more than one task, two steps join up their stars:
+    every node links its larger neighbours to its smallest neighbour, then its
+    smaller neighbours and itself to the smallest. This repeats until nothing
+    changes, a number of rounds that grows with the logarithm of the
+    component's size. Neighbour minima are aggregated before they are joined
+    back, so a node with very many neighbours is no single task. Self-loops
+    and NULL ends are ignored; nodes without an edge are not returned.
     """
     state = (F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges = shared_copy(edges.mapInArrow(_spanning_stars, "a long, b long").distinct())
-    before = edges.agg(*state).first()
-    while True:
+    edges = shared_copy(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b"))
+    now, before = edges.agg(*state).first(), None
+    while now != before:
+        tasks = -(-now[0] // TASK_EDGES)
+        edges = shared_copy(edges.coalesce(max(1, tasks)).mapInArrow(_spanning_stars, "a long, b long"))
+        if tasks <= 1:
+            break
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         joined = edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
         edges = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(joined.select("a", F.col("low").alias("b")))
         edges = shared_copy(edges.where("a > b").distinct())
-        now = edges.agg(*state).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+        now, before = edges.agg(*state).first(), now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

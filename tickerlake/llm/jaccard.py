@@ -200,7 +200,8 @@ def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFra
     one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     groups = _comparison_groups(shared_copy(
         near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()).join(one_each, "node")), percent)
-    texts = groups.join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")), "doc_id")
+    # Members grow with the corpus: always a merge join, never a broadcast.
+    texts = groups.hint("merge").join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
