@@ -18,11 +18,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -199,6 +200,27 @@ def vocabulary_text(path: str | None = None) -> str:
         return file.read()
 
 
+class SharedCoder:
+    """A coder that is sent as the vocabulary's text and built once in each Python worker.
+
+    As a broadcast value it outlives a task, and so do the words it remembers.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        self.vocabulary = vocabulary
+        self.coder: Coder | None = None
+
+    def get(self) -> Coder:
+        if self.coder is None:
+            self.coder = Coder(self.vocabulary)
+        return self.coder
+
+
+def shared_coder(spark: SparkSession, path: str | None = None) -> Broadcast[SharedCoder]:
+    """The coder for a vocabulary file, for use as ``shared.value.get()`` in tasks."""
+    return spark.sparkContext.broadcast(SharedCoder(vocabulary_text(path)))
+
+
 def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` (array of token ids) of every row of ``docs``; a null text has no ids.
 
@@ -206,10 +228,10 @@ def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
     Repeated rows come back repeated; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
-    vocabulary = vocabulary_text(path)
+    shared = shared_coder(docs.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(vocabulary)
+        coder = shared.value.get()
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
@@ -222,10 +244,10 @@ def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 def decoded(encodings: DataFrame, path: str | None = None) -> DataFrame:
     """``encodings`` (``doc_id``, ``ids``) with the ``text`` that its ids stand for; null ids give an empty text."""
-    vocabulary = vocabulary_text(path)
+    shared = shared_coder(encodings.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(vocabulary)
+        coder = shared.value.get()
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)

@@ -10,21 +10,23 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickerlake.llm.graph import shared_copy
+from tickerlake.llm.hashing import chunks
 
 BUCKET_BITS = 10
 LEVELS = 4
 
 
-def word_count(text: Column) -> Column:
+@F.arrow_udf("long")
+def word_count(texts: pa.Array) -> pa.Array:
     """Number of words between ASCII white space; 0 for a null."""
-    squeezed = F.regexp_replace(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     ")), " +", " ")
-    count = F.length(squeezed) - F.length(F.replace(squeezed, F.lit(" "))) + 1
-    return F.when(F.coalesce(F.length(squeezed), F.lit(0)) == 0, 0).otherwise(count).cast("long")
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *[np.diff(chunk.words()[2]) for chunk in chunks(texts)]]))
 
 
 def target_sizes(totals: list[tuple[str | None, int]], weights: list[float], percent: float, repeats: int) -> dict[str | None, float]:
@@ -87,7 +89,7 @@ def mixture(docs: DataFrame, weights: list[float], percent: float = 100, repeats
     driver holds one number per source.
     """
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BUCKET_BITS * LEVELS)
-    sized = shared_copy(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), place.alias("place")))
+    sized = shared_copy(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text").cast("string")).alias("size"), place.alias("place")))
     totals = [(r.source, r.size) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()]
     targets = target_sizes(totals, weights, percent, repeats)
     rows = [(s, size, targets[s], int(targets[s] // size) if size else 0) for s, size in totals]

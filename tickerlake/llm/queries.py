@@ -30,10 +30,10 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and return digests of the ids and of the decoded text."""
-    vocabulary = bpe.vocabulary_text()
+    shared = bpe.shared_coder(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = bpe.Coder(vocabulary)
+        coder = shared.value.get()
         for batch in batches:
             rows = []
             for text in batch.column("text"):
