@@ -102,8 +102,9 @@ def _split_table(folder: str, name: str, parts: int, first: int, sort_by: str):
     size = -(-len(table) // parts)
     chunks = [table.iloc[i * size : (i + 1) * size] for i in range(parts)]
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(os.path.join(target, f"{name}.parquet"))
     for i in range(first):
-        chunks[i].to_parquet(os.path.join(target, f"{name}_{i}.parquet"), index=False)
+        chunks[i].to_parquet(os.path.join(target, f"{name}.parquet", f"part-{i}.parquet"), index=False)
     return target, chunks
 
 
@@ -111,7 +112,7 @@ def test_topic_landing_does_not_depend_on_batches_or_restarts(spark):
     target, chunks = _split_table("odd", "topic_records", 3, 1, "timestamp")
     jobs.consume_to_landing(spark, target)
     for i in (1, 2):
-        chunks[i].to_parquet(os.path.join(target, f"topic_records_{i}.parquet"), index=False)
+        chunks[i].to_parquet(os.path.join(target, "topic_records.parquet", f"part-{i}.parquet"), index=False)
     got = [(r.partition, r.offset, r.symbol, _canon(r.payload)) for r in jobs.consume_to_landing(spark, target).collect()]
     again = jobs.consume_to_landing(spark, target).count()
     records = brute.read(os.path.join(_dir("odd"), "topic_records.parquet"))
@@ -128,7 +129,7 @@ def test_topic_landing_does_not_depend_on_batches_or_restarts(spark):
 def test_landing_ingest_across_triggers(spark):
     target, chunks = _split_table("odd", "landing_objects", 2, 1, "last_modified")
     jobs.stream_ingest(spark, target)
-    chunks[1].to_parquet(os.path.join(target, "landing_objects_1.parquet"), index=False)
+    chunks[1].to_parquet(os.path.join(target, "landing_objects.parquet", "part-1.parquet"), index=False)
     got = spark_rows(jobs.stream_ingest(spark, target))
     want = []
     for k, i, line, parsed, ok in _landing_want("odd"):
@@ -136,3 +137,9 @@ def test_landing_ingest_across_triggers(spark):
         if s is not None:
             want.append((k, i) + tuple(_norm(s[c]) for c in SILVER_ORDER))
     assert not diff_rows(got, want)
+
+
+@pytest.mark.parametrize("job,name", [(jobs.consume_to_landing, "topic_records"), (jobs.load_landing_to_raw, "landing_objects")])
+def test_a_folder_of_parts_gives_the_rows_of_one_file(spark, job, name):
+    target, _ = _split_table("sf0.001", name, 3, 3, "timestamp" if name == "topic_records" else "last_modified")
+    assert not diff_rows(spark_rows(job(spark, target)), spark_rows(job(spark, _dir("sf0.001"))))

@@ -21,14 +21,14 @@ def _split_quotes(folder: str, parts: int, first: int) -> tuple[str, list[pd.Dat
     size = -(-len(quotes) // parts)
     chunks = [quotes.iloc[i * size : (i + 1) * size] for i in range(parts)]
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for i in range(first):
-        chunks[i].to_parquet(os.path.join(target, f"quotes_{i}.parquet"), index=False)
+    os.mkdir(os.path.join(target, "quotes.parquet"))
+    _add(target, chunks, 0, first)
     return target, chunks
 
 
 def _add(target: str, chunks, start: int, stop: int):
     for i in range(start, stop):
-        chunks[i].to_parquet(os.path.join(target, f"quotes_{i}.parquet"), index=False)
+        chunks[i].to_parquet(os.path.join(target, "quotes.parquet", f"part-{i}.parquet"), index=False)
 
 
 def _batch_silver(spark, folder):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import gold, layers, quality
 from tickerlake.plans.store import register_table, write_table
+from tickerlake.schema import SILVER_COLUMNS
 
 GOLD_TABLES = ("last_quotes", "candlestick_10min", "heatmap_change_10min", "avg_volatility_10min", "rsi_index")
 
@@ -76,7 +77,13 @@ def publish_layers(spark: SparkSession, quotes: DataFrame, root: str, database:
     names = ["bronze", "silver", *GOLD_TABLES]
     counts = []
     for name in names:
-        full = register_table(spark, database, name, root)
+        if name == "silver":
+            # Stored by day; clients see only the columns of a quote.
+            days = register_table(spark, database, "silver_by_day", root, folder="silver")
+            full = f"`{database}`.`silver`"
+            spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT seq, {', '.join(SILVER_COLUMNS)} FROM {days}")
+        else:
+            full = register_table(spark, database, name, root)
         counts.append(spark.table(full).select(F.lit(name).alias("relation"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:

@@ -61,8 +61,8 @@ def read_or_empty(spark: SparkSession, root: str, name: str, schema_ddl: str) ->
         raise
 
 
-def register_table(spark: SparkSession, database: str, name: str, root: str) -> str:
-    """Register the Parquet folder of table ``name`` in the catalog as ``database.name``.
+def register_table(spark: SparkSession, database: str, name: str, root: str, folder: str | None = None) -> str:
+    """Register a Parquet folder under ``root``, by default ``name``, in the catalog as ``database.name``.
 
     The table is external: dropping it from the catalog leaves the files.
     Partition folders already written are registered with it.
@@ -70,7 +70,7 @@ def register_table(spark: SparkSession, database: str, name: str, root: str) ->
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     full = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{database}.{name}", path=table_path(root, name), source="parquet")
+    spark.catalog.createTable(f"{database}.{name}", path=table_path(root, folder or name), source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name, database)):
         spark.catalog.recoverPartitions(f"{database}.{name}")
     return f"{database}.{name}"

@@ -53,17 +53,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool
     return spread(df) if spread_small else df
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any storage that Spark reads, is a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: every Parquet file named like it, in arrival order.
+    """Streaming read of table ``name``: all its Parquet files, in arrival order.
 
-    New files that match ``<name>*.parquet`` in ``data_dir`` are picked up by
-    later triggers; the checkpoint of the consuming query records which files
-    were read.
+    A table stored as a folder is read part by part, and parts added to the
+    folder are picked up by later triggers. A table stored as one file is that
+    file alone. The checkpoint of the consuming query records which files were
+    read.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_file(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
