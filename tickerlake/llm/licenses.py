@@ -85,13 +85,15 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
     known = [(t.license, word_pairs(t.text)) for t in templates]
     # 2 * min(a, b) / (a + b) >= least bounds the size of a passage by that of the template.
     bounds = [(len(p) * least / (2 - least), len(p) * (2 - least) / least) for _, p in known]
-    text = F.regexp_replace(F.col("text").cast("string"), "\r\n?", "\n")
-    whole = F.array(text)
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n[ \t]*\n"), whole))
-    rows = docs.select("doc_id", F.explode(passages).alias("passage"))
-    # A word has two characters with its separator at least; longer passages than the largest template allows are left out before they are split.
-    rows = rows.where(F.length("passage") >= 3).withColumn("words", F.split(F.trim(F.regexp_replace(F.lower("passage"), "[^a-z0-9]+", " ")), " "))
-    rows = rows.where((F.size("words") > min(low for low, _ in bounds))).select("doc_id", _pairs(F.col("words")).alias("pairs"))
+    # Reduced once, with its line ends, then cut into passages.
+    plain = F.regexp_replace(F.lower(F.translate(F.col("text").cast("string"), "\r", "\n")), "[^a-z0-9\n]+", " ")
+    rows = docs.select("doc_id", plain.alias("plain"))
+    passages = F.array_distinct(F.concat(F.split("plain", "\n"), F.when(F.contains("plain", F.lit("\n")), F.concat(F.split("plain", "\n *\n"), F.array("plain"))).otherwise(F.array().cast("array<string>"))))
+    # Words of two characters with their separator at least: a shorter passage has too few pairs for any template.
+    shortest = 2 * min(low for low, _ in bounds)
+    rows = rows.select("doc_id", F.explode(F.filter(passages, lambda p: F.length(p) >= shortest)).alias("passage"))
+    rows = rows.select("doc_id", F.array_remove(F.split(F.translate("passage", "\n", " "), " "), "").alias("words"))
+    rows = rows.where(F.size("words") > min(low for low, _ in bounds)).select("doc_id", _pairs(F.col("words")).alias("pairs"))
     size = F.size("pairs")
     rows = rows.where((size >= min(low for low, _ in bounds)) & (size <= max(high for _, high in bounds)))
     scores = [

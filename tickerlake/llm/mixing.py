@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tickerlake.llm.graph import shared_copy
@@ -23,7 +24,7 @@ BUCKET_BITS = 10
 LEVELS = 4
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of words between ASCII white space; 0 for a null."""
     return pa.array(np.concatenate([np.zeros(0, np.int64), *[np.diff(chunk.words()[2]) for chunk in chunks(texts)]]))
