@@ -9,6 +9,7 @@ the sizes allow the least coefficient asked for.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +69,11 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once for each row."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b)))
 
@@ -85,21 +91,27 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
     known = [(t.license, word_pairs(t.text)) for t in templates]
     # 2 * min(a, b) / (a + b) >= least bounds the size of a passage by that of the template.
     bounds = [(len(p) * least / (2 - least), len(p) * (2 - least) / least) for _, p in known]
-    # Reduced once, with its line ends, then cut into passages.
-    plain = F.regexp_replace(F.lower(F.translate(F.col("text").cast("string"), "\r", "\n")), "[^a-z0-9\n]+", " ")
-    rows = docs.select("doc_id", plain.alias("plain"))
-    passages = F.array_distinct(F.concat(F.split("plain", "\n"), F.when(F.contains("plain", F.lit("\n")), F.concat(F.split("plain", "\n *\n"), F.array("plain"))).otherwise(F.array().cast("array<string>"))))
-    # Words of two characters with their separator at least: a shorter passage has too few pairs for any template.
-    shortest = 2 * min(low for low, _ in bounds)
-    rows = rows.select("doc_id", F.explode(F.filter(passages, lambda p: F.length(p) >= shortest)).alias("passage"))
-    rows = rows.select("doc_id", F.array_remove(F.split(F.translate("passage", "\n", " "), " "), "").alias("words"))
-    rows = rows.where(F.size("words") > min(low for low, _ in bounds)).select("doc_id", _pairs(F.col("words")).alias("pairs"))
-    size = F.size("pairs")
-    rows = rows.where((size >= min(low for low, _ in bounds)) & (size <= max(high for _, high in bounds)))
-    scores = [
-        F.when((size >= low) & (size <= high), 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) / (size + len(pairs))).otherwise(0.0)
-        for (_, pairs), (low, high) in zip(known, bounds, strict=True)
-    ]
-    best = F.greatest(*[F.struct(s.alias("score"), F.lit(-i).alias("at"), F.lit(name).alias("license")) for i, (s, (name, _)) in enumerate(zip(scores, known, strict=True))])
-    found = rows.select("doc_id", best.alias("best")).where(F.col("best.score") >= least)
+
+    def best_match(pairs: Column) -> Column:
+        size = F.size(pairs)
+        scores = [
+            F.when((size >= low) & (size <= high), 2 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, template)))) / (size + len(template))).otherwise(0.0)
+            for (_, template), (low, high) in zip(known, bounds, strict=True)
+        ]
+        return F.greatest(*[F.struct(s.alias("score"), F.lit(-i).alias("at"), F.lit(known[i][0]).alias("license")) for i, s in enumerate(scores)])
+
+    def passages(plain: Column) -> Column:
+        lines = F.split(plain, "\n")
+        return F.array_distinct(F.when(F.size(lines) > 1, F.concat(lines, F.split(plain, "\n *\n"), F.array(plain))).otherwise(lines))
+
+    def match(passage: Column) -> Column:
+        words = F.array_remove(F.split(F.replace(passage, F.lit("\n"), F.lit(" ")), " "), "")
+        # A passage has at least as many distinct pairs as distinct words, less one.
+        return _let(words, lambda w: F.when((F.size(w) > least_pairs) & (F.size(F.array_distinct(w)) <= most_pairs + 1), _let(_pairs(w), best_match)))
+
+    # One expression from text to findings, with each step bound to a name: apart, filters would repeat the steps below them.
+    least_pairs, most_pairs = min(low for low, _ in bounds), max(high for _, high in bounds)
+    plain = F.regexp_replace(F.lower(F.replace(F.col("text").cast("string"), F.lit("\r"), F.lit("\n"))), "[^a-z0-9\n]+", " ")
+    matches = _let(plain, lambda t: F.filter(F.transform(passages(t), match), lambda m: m.score >= least))
+    found = docs.select("doc_id", F.explode(matches).alias("best"))
     return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.score").alias("score"), F.count("*").alias("passages"))
