@@ -8,8 +8,11 @@ the sizes allow the least coefficient asked for.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +72,25 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
+def telling_words(templates: list[list[str]], least: float) -> list[str]:
+    """Words of which a passage holds at least one if it resembles a template by ``least`` or more.
+
+    Such a passage shares at least ``least / (2 - least)`` of the template's
+    pairs, so words that stand in more than the rest of them can't all be
+    missing. Long words are taken first, being rare in other texts.
+    """
+    chosen: list[str] = []
+    for pairs in sorted(templates, key=len):
+        spare = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+        left = [set(p.split()) for p in pairs]
+        left = [p for p in left if not p & set(chosen)]
+        while left and len(pairs) - len(left) <= spare:
+            word = max(set().union(*left), key=lambda w: (len(w) > 5, sum(w in p for p in left), len(w), w))
+            chosen.append(word)
+            left = [p for p in left if word not in p]
+    return chosen
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once for each row."""
     return F.transform(F.array(value), body)[0]
@@ -92,6 +114,11 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
     # 2 * min(a, b) / (a + b) >= least bounds the size of a passage by that of the template.
     bounds = [(len(p) * least / (2 - least), len(p) * (2 - least) / least) for _, p in known]
 
+    telling = telling_words([pairs for _, pairs in known], least)
+
+    def may_match(text: Column) -> Column:
+        return _let(text, lambda t: reduce(or_, [t.contains(word) for word in telling]))
+
     def best_match(pairs: Column) -> Column:
         size = F.size(pairs)
         scores = [
@@ -107,11 +134,12 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
     def match(passage: Column) -> Column:
         words = F.array_remove(F.split(F.replace(passage, F.lit("\n"), F.lit(" ")), " "), "")
         # A passage has at least as many distinct pairs as distinct words, less one.
-        return _let(words, lambda w: F.when((F.size(w) > least_pairs) & (F.size(F.array_distinct(w)) <= most_pairs + 1), _let(_pairs(w), best_match)))
+        return F.when(may_match(passage), _let(words, lambda w: F.when((F.size(w) > least_pairs) & (F.size(F.array_distinct(w)) <= most_pairs + 1), _let(_pairs(w), best_match))))
 
     # One expression from text to findings, with each step bound to a name: apart, filters would repeat the steps below them.
     least_pairs, most_pairs = min(low for low, _ in bounds), max(high for _, high in bounds)
     plain = F.regexp_replace(F.lower(F.replace(F.col("text").cast("string"), F.lit("\r"), F.lit("\n"))), "[^a-z0-9\n]+", " ")
     matches = _let(plain, lambda t: F.filter(F.transform(passages(t), match), lambda m: m.score >= least))
-    found = docs.select("doc_id", F.explode(matches).alias("best"))
+    worded = docs.where(may_match(F.lower(F.col("text").cast("string"))))
+    found = worded.select("doc_id", F.explode(matches).alias("best"))
     return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.score").alias("score"), F.count("*").alias("passages"))
