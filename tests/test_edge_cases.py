@@ -34,7 +34,7 @@ def silver(spark, rows):
 def test_rsi_frame_is_eleven_rows(spark):
     prices = [10, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20]
     s = silver(spark, [(i, "AAA", float(p), 60 * i, 60 * i) for i, p in enumerate(prices)])
-    rsi = [r.rsi for r in gold.rsi_index(s, split=False).orderBy("market_timestamp").collect()]
+    rsi = [r.rsi for r in gold.rsi_index(s).orderBy("market_timestamp").collect()]
     assert round(rsi[11], 6) == 90.909091
     assert rsi[12] == 100.0
 
@@ -84,10 +84,9 @@ def test_future_quote_counts_in_range(spark):
     assert gold.heatmap_change_10min(s, "2024-01-02T10:05:00Z").first().change_percent_10min == 10.0
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_copies_keep_their_own_rsi_rows(spark, split):
+def test_copies_keep_their_own_rsi_rows(spark):
     s = silver(spark, [(1, "CPY", 10.0, 0, 1)] * 3 + [(2, "CPY", 9.0, 60, 61)])
-    got = sorted(r.rsi for r in gold.rsi_index(s, split=split).collect())
+    got = sorted(r.rsi for r in gold.rsi_index(s).collect())
     assert got == [0.0, 100.0, 100.0, 100.0]
 
 

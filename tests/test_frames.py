@@ -1,77 +1,45 @@
-"""The split plan for a hot symbol gives exactly the plain per-symbol window."""
+"""Windows cut by day give exactly what one window per symbol gives."""
 
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import diff_rows, spark_rows
 from tests.conftest import data_root
-from tickerlake.operators import layers
-from tickerlake.operators.activity import unchanged_polls
-from tickerlake.operators import windows as W
-from tickerlake.operators.frames import hot_keys, row_frames
+from tickerlake.operators.aggregates import EVENT_ORDER, INGEST_ORDER
+from tickerlake.operators.frames import row_frames
 from tickerlake.sources.tables import read_table
 
-OPS = {
-    "rsi": lambda s, split, rows=4_000_000: W.rsi(s, 10, split, rows),
-    "price_diff": lambda s, split, rows=4_000_000: W.price_diff(s, split, rows),
-    "rolling_mean": lambda s, split, rows=4_000_000: W.rolling_mean(s, "current_price", 10, split, rows),
-    "gain_loss": lambda s, split, rows=4_000_000: W.gain_loss_split(s, split, rows),
-}
 
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("op", sorted(OPS))
-def test_split_equals_plain(spark, folder, op):
-    silver = layers.silver_from_quotes(read_table(spark, os.path.join(data_root(), folder), "quotes"))
-    plain = spark_rows(OPS[op](silver, False))
-    split = spark_rows(OPS[op](silver, True))
-    assert not diff_rows(split, plain)
-
-
-def test_group_of_copies_is_split(spark):
-    # Made-up quotes: one symbol whose single quote was stored 4000 times, beside
-    # a short ordinary series; every chunk boundary falls inside the copies.
-    rows = [(1, "HOT", 10.0, 1_000, 1_001)] * 4000
-    rows += [(i, "HOT", 10.0 + i, 2_000 + i, 2_000 + i) for i in range(2, 40)]
-    rows += [(100 + i, "COLD", 5.0 - i / 10, 1_000 + i, 1_000 + i) for i in range(30)]
-    df = spark.createDataFrame(rows, "seq long, symbol string, current_price double, t long, f long").select(
-        "seq", "symbol", "current_price",
-        F.timestamp_seconds("t").alias("market_timestamp"), F.timestamp_seconds("f").alias("fetched_at"),
-    )
-    plain = spark_rows(W.rsi(df, 10, False))
-    split = spark_rows(W.rsi(df, 10, True))
-    assert not diff_rows(split, plain)
-    chunked = row_frames(
-        df, lambda d, w: d.withColumn("n", F.count(F.lit(1)).over(w.rowsBetween(-10, 0))),
-        "symbol", ("market_timestamp", "fetched_at", "seq"), 10, split=True, chunks=16,
-    )
-    assert chunked.count() == df.count()
+def _compute(df, w):
+    price = F.col("current_price")
+    return df.select(*df.columns, F.lag(price).over(w).alias("before"), F.sum(price).over(w.rowsBetween(-10, 0)).alias("sum"))
 
 
-@pytest.mark.parametrize("op", sorted(OPS))
-def test_only_hot_symbols_split(spark, op):
-    silver = layers.silver_from_quotes(read_table(spark, os.path.join(data_root(), "odd"), "quotes"))
-    assert len(hot_keys(silver, "symbol", 500)) >= 1
-    plain = spark_rows(OPS[op](silver, False))
-    mixed = spark_rows(OPS[op](silver, None, 500))
-    assert not diff_rows(mixed, plain)
+def _check(df, order):
+    plain = _compute(df, Window.partitionBy("symbol").orderBy(*order))
+    assert not diff_rows(spark_rows(row_frames(df, _compute, "symbol", order, 10)), spark_rows(plain))
 
 
-def test_hot_null_symbol_is_split(spark):
-    # Made-up quotes: the symbol-less group is the hot one.
-    rows = [(i, None, 10.0 + (i % 7), 1_000 + i, 1_000 + i) for i in range(600)]
-    rows += [(1000 + i, "ONE", 3.0 + i, 1_000 + i, 1_000 + i) for i in range(20)]
+@pytest.mark.parametrize("order", [EVENT_ORDER, INGEST_ORDER])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_equals_plain_window(spark, folder, order):
+    quotes = read_table(spark, os.path.join(data_root(), folder), "quotes")
+    _check(quotes.select("seq", "symbol", "market_timestamp", "fetched_at", "current_price"), order)
+
+
+def test_days_with_few_rows_copies_and_missing_times(spark):
+    # Made-up quotes: some days hold fewer rows than the frame, one quote is stored
+    # 40 times, and times and symbols are missing.
+    day = 86_400
+    rows = [(i, s, 10.0 + i % 7, i * day // 3, i * day // 3 + 5) for i in range(60) for s in ("ONE", None)]
+    rows += [(100, "ONE", 3.0, 5 * day, 5 * day)] * 40
+    rows += [(200 + i, "ONE", 1.0 + i, None, i * day) for i in range(20)] + [(300, "ONE", 2.0, None, None)]
     df = spark.createDataFrame(rows, "seq long, symbol string, current_price double, t long, f long").select(
         "seq", "symbol", "current_price",
         F.timestamp_seconds("t").alias("market_timestamp"), F.timestamp_seconds("f").alias("fetched_at"),
     )
-    assert hot_keys(df, "symbol", 100) == [None]
-    plain = spark_rows(W.rsi(df, 10, False))
-    assert not diff_rows(spark_rows(W.rsi(df, 10, None, 100)), plain)
-
-
-def test_unchanged_polls_split_equals_plain(spark):
-    silver = layers.silver_from_quotes(read_table(spark, os.path.join(data_root(), "odd"), "quotes"))
-    assert not diff_rows(spark_rows(unchanged_polls(silver, True)), spark_rows(unchanged_polls(silver, False)))
+    _check(df, EVENT_ORDER)
+    _check(df, INGEST_ORDER)

@@ -82,9 +82,8 @@ def test_avg_volatility(silver):
     ]
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_rsi(spark, silver, split):
-    got = approx(gold.rsi_index(silver, split=split).select("symbol", "market_timestamp", "rsi").collect())
+def test_rsi(spark, silver):
+    got = approx(gold.rsi_index(silver).select("symbol", "market_timestamp", "rsi").collect())
     assert got == [
         ("AAA", at(10, 0), 100.0),
         ("AAA", at(10, 2), 100.0),

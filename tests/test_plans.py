@@ -42,16 +42,18 @@ def test_batch_gold_runs_without_python(spark):
         gold.candlestick_10min(silver),
         gold.heatmap_change_10min(silver),
         gold.avg_volatility_10min(silver),
-        gold.rsi_index(silver, split=False),
+        gold.rsi_index(silver),
         gold.dashboard_snapshot(silver),
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_rsi_shares_one_window_exchange(spark):
-    plan = _plan(gold.rsi_index(_silver(spark), split=False))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_rsi_windows_are_cut_by_day(spark):
+    plan = _plan(gold.rsi_index(_silver(spark)))
+    # The tails by day, their numbering by symbol, and one exchange for all windows of the result.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "WindowGroupLimit" in plan
 
 
 def test_stored_silver_prunes_days(spark, scratch_dir):
@@ -68,11 +70,11 @@ def test_no_window_without_partition_key(spark):
 
     silver = _silver(spark)
     for df in (
-        gold.rsi_index(silver, split=False),
+        gold.rsi_index(silver),
         gold.candlestick_10min(silver),
         gold.dashboard_snapshot(silver),
-        W.price_diff(silver, False),
-        W.rolling_mean(silver, split=False),
+        W.price_diff(silver),
+        W.rolling_mean(silver),
         W.recency_rank(gold.candle_history(silver)),
     ):
         plan = df._jdf.queryExecution().executedPlan().toString()

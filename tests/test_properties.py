@@ -8,10 +8,12 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import diff_rows, spark_rows
 from tickerlake.operators import gold
+from tickerlake.operators.windows import rsi_columns
 
 BASE = int(dt.datetime(2026, 3, 2, 14, 30, tzinfo=dt.timezone.utc).timestamp())
 
@@ -52,7 +54,7 @@ PROFILE = settings(max_examples=8, deadline=None, suppress_health_check=[HealthC
 @given(rows=quotes)
 def test_rsi_bounds_and_one_row_per_quote(spark, rows):
     silver = _silver(spark, rows)
-    rsi = gold.rsi_index(silver, split=False).collect()
+    rsi = gold.rsi_index(silver).collect()
     assert len(rsi) == len(rows)
     assert all(0.0 <= r.rsi <= 100.0 for r in rsi)
 
@@ -73,8 +75,8 @@ def test_at_most_twelve_candles_and_order_free(spark, rows):
 
 @PROFILE
 @given(rows=quotes)
-def test_split_plan_equals_plain_plan(spark, rows):
+def test_rsi_equals_plain_window(spark, rows):
     silver = _silver(spark, rows)
-    plain = spark_rows(gold.rsi_index(silver, split=False))
-    split = spark_rows(gold.rsi_index(silver.repartition(3), split=True))
-    assert not diff_rows(split, plain)
+    window = Window.partitionBy("symbol").orderBy("market_timestamp", "fetched_at", "seq")
+    plain = spark_rows(rsi_columns(silver, window).select("symbol", "market_timestamp", "seq", "rsi"))
+    assert not diff_rows(spark_rows(gold.rsi_index(silver)), plain)

@@ -11,6 +11,8 @@ from tests.conftest import data_root
 from tickerlake.operators import gold, layers
 from tickerlake.plans import jobs
 from tickerlake.sources.tables import read_table
+from tickerlake.streaming.gold import CANDLE_PARTS, candle_parts, live_candles, merge_candle_parts
+from tickerlake.streaming.partials import add_partials
 
 
 def _split_quotes(folder: str, parts: int, first: int) -> tuple[str, list[pd.DataFrame]]:
@@ -51,17 +53,32 @@ def test_stream_rsi_equals_batch_for_ordered_arrival(spark, folder):
     jobs.stream_rsi(spark, target)
     _add(target, chunks, 1, 3)
     got = spark_rows(jobs.stream_rsi(spark, target))
-    want = spark_rows(gold.rsi_index(_batch_silver(spark, folder), split=False))
+    want = spark_rows(gold.rsi_index(_batch_silver(spark, folder)))
     assert not diff_rows(got, want)
 
 
-def test_stream_candles_match_batch_candles(spark):
-    target, chunks = _split_quotes("sf0.01", 3, 3)
-    got = spark_rows(jobs.stream_candles(spark, target))
-    history = {(r[0], r[1]): r for r in spark_rows(gold.candle_history(_batch_silver(spark, "sf0.01")))}
-    assert got
-    for row in got:
-        assert not diff_rows([row], [history[(row[0], row[1])]])
+def test_stream_candles_equal_batch_candles_after_every_load(spark):
+    target, chunks = _split_quotes("sf0.01", 4, 0)
+    # Made-up quote dated far ahead, in the first load; the third part, loaded last, is late.
+    ahead = chunks[1].iloc[[0]].assign(seq=10**9, market_timestamp=pd.Timestamp("2090-01-01", tz="UTC"))
+    chunks[0] = pd.concat([chunks[0], ahead.astype(chunks[0].dtypes)])
+    for i in (0, 1, 3, 2):
+        _add(target, chunks, i, i + 1)
+        got = jobs.stream_candles(spark, target)
+        want = gold.candle_history(layers.silver_from_quotes(read_table(spark, target, "quotes")))
+        assert not diff_rows(spark_rows(got.drop("is_final")), spark_rows(want))
+    final = {r.is_final: r["count"] for r in got.groupBy("is_final").count().collect()}
+    assert final[True] > final[False] > 0
+
+
+def test_merged_partials_replace_their_parts(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    quotes = read_table(spark, os.path.join(data_root(), "odd"), "quotes")
+    for i in range(5):
+        parts = candle_parts(layers.silver_from_quotes(quotes.where(f"pmod(seq, 5) = {i}")))
+        add_partials(parts, i, root, "candle_parts", CANDLE_PARTS, merge_candle_parts, merge_every=2)
+    want = gold.candle_history(layers.silver_from_quotes(quotes))
+    assert not diff_rows(spark_rows(live_candles(spark, root).drop("is_final")), spark_rows(want))
 
 
 def test_stream_gold_refresh_equals_batch(spark):

@@ -1,11 +1,11 @@
-"""Trading-day and polling views of silver, beside the dashboard tables.
+"""Trading-day views of silver and polling reports over all stored quotes.
 
 * ``intraday_returns``: each symbol's first and last price of every UTC
   trading day, its range and the day's return.
 * ``poll_latency``: how far behind the market time each symbol's polls
   arrive, to spot a lagging feed.
 * ``candle_gaps``: ten-minute buckets inside a symbol's trading day that
-  have no quote, where polling missed.
+  have no poll, where polling missed.
 * ``stale_symbols``: symbols whose newest quote lags the newest quote of
   the whole feed by more than a threshold.
 * ``symbol_aliases``: stored spellings of one ticker that differ only by
@@ -49,11 +49,16 @@ def intraday_returns(silver: DataFrame) -> DataFrame:
     return days.withColumn("return_pct", percent_change("close_price", "open_price"))
 
 
-def poll_latency(silver: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+def polls(quotes: DataFrame) -> DataFrame:
+    """Every poll once: stored copies share ``seq`` and count as one, and polls without a price stay."""
+    return quotes.select("seq", "symbol", "market_timestamp", "fetched_at", "current_price").distinct()
+
+
+def poll_latency(quotes: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per symbol: polls with both times, mean and largest delay from market time
     to fetch in seconds, and polls more than ``late_seconds`` behind."""
     lag = (F.unix_micros("fetched_at") - F.unix_micros("market_timestamp")) / F.lit(float(MICROS_PER_SECOND))
-    timed = silver.where(F.col("market_timestamp").isNotNull() & F.col("fetched_at").isNotNull())
+    timed = polls(quotes).where(F.col("market_timestamp").isNotNull() & F.col("fetched_at").isNotNull())
     return timed.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.avg(lag).alias("avg_lag_seconds"),
@@ -62,14 +67,14 @@ def poll_latency(silver: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFra
     )
 
 
-def candle_gaps(silver: DataFrame, minutes: int = 10) -> DataFrame:
-    """Empty ``minutes`` buckets between each symbol's first and last bucket of a UTC day.
+def candle_gaps(quotes: DataFrame, minutes: int = 10) -> DataFrame:
+    """``minutes`` buckets without a poll between each symbol's first and last bucket of a UTC day.
 
     The grid of expected buckets is built per symbol and day (at most one
     day's worth of buckets each) and anti-joined with the buckets that have
-    quotes.
+    polls, with or without a price.
     """
-    timed = silver.where(F.col("market_timestamp").isNotNull()).select(
+    timed = quotes.where(F.col("market_timestamp").isNotNull()).select(
         "symbol",
         utc_date("market_timestamp").alias("trade_date"),
         bucket_start("market_timestamp", minutes).alias("bucket_start"),
@@ -88,7 +93,8 @@ def stale_symbols(silver: DataFrame, minutes: float = 30.0) -> DataFrame:
 
     The feed's newest market time is a scalar subquery; each symbol's newest
     is an aggregate combined on the map side. Symbols without any market
-    time are not listed.
+    time are not listed. A poll without a price doesn't refresh the dashboard, so
+    it doesn't make its symbol fresh.
     """
     newest = silver.agg(F.max("market_timestamp")).scalar()
     per_symbol = silver.groupBy("symbol").agg(F.max("market_timestamp").alias("last_market_time"))
@@ -128,21 +134,19 @@ def repeated_loads(quotes: DataFrame) -> DataFrame:
     )
 
 
-def unchanged_polls(silver: DataFrame, split: bool | None = None) -> DataFrame:
+def unchanged_polls(quotes: DataFrame) -> DataFrame:
     """Per symbol and UTC trading day: polls, and polls that repeated the previous one.
 
     A poll repeats when its market time and price equal those of the
-    symbol's previous poll in fetch order (fetch time, market time, seq);
-    the previous poll is found with a one-row frame that splits hot symbols.
+    symbol's previous poll in fetch order (fetch time, market time, seq); two
+    missing values are equal.
     """
 
     def compute(df: DataFrame, w) -> DataFrame:
-        same = (F.col("market_timestamp") == F.lag("market_timestamp").over(w)) & (
-            F.col("current_price") == F.lag("current_price").over(w)
-        )
-        return df.withColumn("_same", F.coalesce(same, F.lit(False)))
+        answer = F.struct("market_timestamp", "current_price")
+        return df.withColumn("_same", answer.eqNullSafe(F.lag(answer).over(w)))
 
-    polls = row_frames(silver, compute, "symbol", INGEST_ORDER, 1, split)
-    return polls.groupBy("symbol", utc_date("market_timestamp").alias("trade_date")).agg(
+    compared = row_frames(polls(quotes), compute, "symbol", INGEST_ORDER, 1)
+    return compared.groupBy("symbol", utc_date("market_timestamp").alias("trade_date")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if("_same").alias("unchanged")
     )

@@ -1,63 +1,20 @@
-"""Row-frame windows per symbol (lag, rolling means) that survive a hot symbol.
+"""Row-frame windows per symbol (lag, rolling means) that no symbol's size can hold up.
 
-A window partitioned by symbol sends all of a symbol's rows to one task. When
-one symbol holds a large share of the data, that task becomes the job. The
-split plan instead:
-
-1. range-partitions rows on ``(symbol, event order, copy id)``, so a hot
-   symbol is cut into many contiguous chunks of similar size; the copy id
-   (``monotonically_increasing_id``) separates identical repeated rows, which
-   are interchangeable, so even one huge group of copies is cut. The
-   partitioned rows are checkpointed once, so all later steps agree on the
-   chunks;
-2. keeps the last ``lookback`` rows of each (chunk, symbol) as the small
-   ``tails`` table, numbers them per symbol, and for each chunk fetches the
-   ``lookback`` rows just before it by an equi-join on (symbol, number);
-3. evaluates the window per (chunk, symbol) over the chunk plus those halo
-   rows and drops the halo.
-
-Results equal the plain per-symbol window exactly. By default only the
-symbols holding more than ``rows_per_task`` rows take the split plan (found
-with a cheap aggregate; there can be at most ``rows / rows_per_task`` of
-them); all other symbols use the plain window, and both parts are unioned.
+A window partitioned by symbol sends all of a symbol's rows to one task. Here
+the window is partitioned by symbol and day instead, so the work of a long
+history spreads over its days. Each day first receives the last rows of the
+days before it, as many as the frame reaches back, which makes the result
+equal to that of the plain window.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerlake.session import checkpoint_root
-
-DEFAULT_ROWS_PER_TASK = 4_000_000
-
-
-# Above this many hot keys, every row takes the split plan instead of
-# filtering rows by a list of keys.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> list | None:
-    """The ``key`` values with more than ``rows_per_task`` rows.
-
-    At most ``rows / rows_per_task`` keys can qualify; when more than
-    ``MAX_HOT_KEYS`` do, None is returned and the caller splits every row.
-    """
-    hot = df.groupBy(key).count().where(F.col("count") > rows_per_task).select(key)
-    found = hot.limit(MAX_HOT_KEYS + 1).collect()
-    if len(found) > MAX_HOT_KEYS:
-        return None
-    return [r[0] for r in found]
-
-
-def _is_one_of(key: str, values: list) -> Column:
-    named = [v for v in values if v is not None]
-    cond = F.col(key).isin(named) if named else F.lit(False)
-    if len(named) < len(values):
-        cond = cond | F.col(key).isNull()
-    return F.coalesce(cond, F.lit(False))
+from tickerlake.functions.time import utc_date
 
 
 def row_frames(
@@ -66,82 +23,31 @@ def row_frames(
     key: str,
     order: tuple[str, ...],
     lookback: int,
-    split: bool | None = None,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    chunks: int | None = None,
 ) -> DataFrame:
     """Apply ``compute(df, window)`` with ``window`` ordered by ``order`` per ``key``.
 
     ``compute`` may only use row frames reaching at most ``lookback`` rows
-    back (``lag`` counts as one). ``split=True`` sends every row through the
-    split plan and ``False`` none; ``None`` sends only the keys holding more
-    than ``rows_per_task`` rows, and the rest through the plain window.
+    back (``lag`` counts as one). The first two columns of ``order`` are
+    times: rows are cut by the UTC day of the first, and rows without it,
+    which sort before all others, by the day of the second.
     """
-    if split is False:
-        return compute(df, Window.partitionBy(key).orderBy(*order))
-    if split is True:
-        return _split_frames(df, compute, key, order, lookback, chunks)
-    hot = hot_keys(df, key, rows_per_task)
-    if hot is None:
-        return _split_frames(df, compute, key, order, lookback, chunks)
-    if not hot:
-        return compute(df, Window.partitionBy(key).orderBy(*order))
-    is_hot = _is_one_of(key, hot)
-    cold = compute(df.where(~is_hot), Window.partitionBy(key).orderBy(*order))
-    warm = _split_frames(df.where(is_hot), compute, key, order, lookback, chunks)
-    return cold.unionByName(warm)
-
-
-def _split_frames(
-    df: DataFrame,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
-    key: str,
-    order: tuple[str, ...],
-    lookback: int,
-    chunks: int | None,
-) -> DataFrame:
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = [*order, "_copy"]
-    data_cols = df.columns
-
-    # Chunk ids come from the physical partition a row lands in, so every
-    # branch below must read the same partitioned rows: they are written once
-    # to the shared checkpoint folder, which also cuts the lineage.
-    checkpoint_root(spark)
-    ranged = (
-        df.withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (key, *ordered)])
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
-    newest_first = Window.partitionBy("_chunk", key).orderBy(*[F.col(c).desc_nulls_last() for c in ordered])
-    tails = (
-        ranged.withColumn("_r", F.row_number().over(newest_first))
-        .where(F.col("_r") <= lookback)
-        .drop("_r")
-        .withColumn("_ti", F.row_number().over(Window.partitionBy(key).orderBy(*ordered)))
-    )
-    firsts = tails.groupBy("_chunk", key).agg(F.min("_ti").alias("_first"))
-    wanted = (
-        firsts.select(
-            F.col("_chunk").alias("_for_chunk"),
-            F.col(key).alias("_want_key"),
-            F.col("_first"),
-            F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("_k"),
-        )
-        .select("_for_chunk", "_want_key", (F.col("_first") - F.col("_k")).alias("_want_ti"))
-        .where(F.col("_want_ti") >= 1)
+    first, second = order[:2]
+    day = F.struct(
+        utc_date(first).alias("day"),
+        F.when(F.col(first).isNull(), utc_date(second)).alias("untimed_day"),
     )
-    match = F.col(key).eqNullSafe(F.col("_want_key")) & (F.col("_ti") == F.col("_want_ti"))
-    halo = tails.join(wanted, match, "inner").select(
-        *[F.col(c) for c in data_cols],
-        F.col("_copy"),
-        F.col("_for_chunk").alias("_chunk"),
-        F.lit(True).alias("_halo"),
+    daily = df.withColumn("_day", day)
+
+    newest_first = Window.partitionBy(key, "_day").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    tails = daily.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= lookback)
+    # A day needs a row of an earlier day if one of its own is among the next ``lookback`` tail rows.
+    following = Window.partitionBy(key).orderBy(*order, F.col("_back").desc()).rowsBetween(1, lookback)
+    carried = (
+        tails.withColumn("_days", F.collect_set("_day").over(following))
+        .withColumn("_for_day", F.explode("_days"))
+        .where(F.col("_for_day") != F.col("_day"))
+        .select(*df.columns, F.col("_for_day").alias("_day"), F.lit(True).alias("_carried"))
     )
-    rows = ranged.withColumn("_halo", F.lit(False)).select(*data_cols, "_copy", "_chunk", "_halo")
-    both = rows.unionByName(halo)
-    out = compute(both, Window.partitionBy("_chunk", key).orderBy(*ordered))
-    return out.where(~F.col("_halo")).drop("_chunk", "_copy", "_halo")
+    rows = daily.withColumn("_carried", F.lit(False)).unionByName(carried)
+    out = compute(rows, Window.partitionBy(key, "_day").orderBy(*order))
+    return out.where(~F.col("_carried")).drop("_day", "_carried")

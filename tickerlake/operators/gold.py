@@ -102,9 +102,9 @@ def avg_volatility_10min(silver: DataFrame, minutes: int = 10) -> DataFrame:
     )
 
 
-def rsi_index(silver: DataFrame, preceding: int = 10, split: bool | None = None) -> DataFrame:
+def rsi_index(silver: DataFrame, preceding: int = 10) -> DataFrame:
     """RSI for every silver row, repeats included."""
-    return W.rsi(silver, preceding, split).select("symbol", "market_timestamp", "seq", "rsi")
+    return W.rsi(silver, preceding).select("symbol", "market_timestamp", "seq", "rsi")
 
 
 def latest_rsi(silver: DataFrame, preceding: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Event order is ``(market_timestamp, fetched_at, seq)`` with NULLs first;
 ``seq`` breaks ties, and rows tied on all three are repeats of one quote.
-Row-frame operators go through ``row_frames`` so a hot symbol is split;
+Row-frame operators go through ``row_frames`` so a symbol is split by day;
 bucket values are computed as an aggregate and joined back, so no window
 ever holds a whole symbol.
 """
@@ -15,41 +15,35 @@ from pyspark.sql import functions as F
 from tickerlake.functions.numeric import gain, loss, rsi_from_means
 from tickerlake.functions.time import bucket_start
 from tickerlake.operators.aggregates import EVENT_ORDER, order_key
-from tickerlake.operators.frames import DEFAULT_ROWS_PER_TASK, row_frames
+from tickerlake.operators.frames import row_frames
 
 
-def price_diff(silver: DataFrame, split: bool | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def price_diff(silver: DataFrame) -> DataFrame:
     """Price minus the symbol's previous price in event order; NULL on the first row."""
 
     def compute(df: DataFrame, w: WindowSpec) -> DataFrame:
         return df.withColumn("diff", F.col("current_price") - F.lag("current_price").over(w))
 
-    return row_frames(silver, compute, "symbol", EVENT_ORDER, 1, split, rows_per_task)
+    return row_frames(silver, compute, "symbol", EVENT_ORDER, 1)
 
 
-def gain_loss_split(silver: DataFrame, split: bool | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def gain_loss_split(silver: DataFrame) -> DataFrame:
     """Non-negative gain and loss of each price change; the first row gives 0 and 0."""
 
     def compute(df: DataFrame, w: WindowSpec) -> DataFrame:
         d = F.col("current_price") - F.lag("current_price").over(w)
         return df.withColumn("_d", d).withColumn("gain", gain("_d")).withColumn("loss", loss("_d")).drop("_d")
 
-    return row_frames(silver, compute, "symbol", EVENT_ORDER, 1, split, rows_per_task)
+    return row_frames(silver, compute, "symbol", EVENT_ORDER, 1)
 
 
-def rolling_mean(
-    silver: DataFrame,
-    column: str = "current_price",
-    preceding: int = 10,
-    split: bool | None = None,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-) -> DataFrame:
+def rolling_mean(silver: DataFrame, column: str = "current_price", preceding: int = 10) -> DataFrame:
     """Mean of ``column`` over the row and up to ``preceding`` rows before it."""
 
     def compute(df: DataFrame, w: WindowSpec) -> DataFrame:
         return df.withColumn("mean_price", F.avg(column).over(w.rowsBetween(-preceding, 0)))
 
-    return row_frames(silver, compute, "symbol", EVENT_ORDER, preceding, split, rows_per_task)
+    return row_frames(silver, compute, "symbol", EVENT_ORDER, preceding)
 
 
 def rsi_columns(df: DataFrame, w: WindowSpec, preceding: int = 10) -> DataFrame:
@@ -65,13 +59,9 @@ def rsi_columns(df: DataFrame, w: WindowSpec, preceding: int = 10) -> DataFrame:
     )
 
 
-def rsi(
-    silver: DataFrame, preceding: int = 10, split: bool | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
+def rsi(silver: DataFrame, preceding: int = 10) -> DataFrame:
     """Relative strength index of every row; needs ``preceding + 1`` earlier prices."""
-    return row_frames(
-        silver, lambda df, w: rsi_columns(df, w, preceding), "symbol", EVENT_ORDER, preceding + 1, split, rows_per_task
-    )
+    return row_frames(silver, lambda df, w: rsi_columns(df, w, preceding), "symbol", EVENT_ORDER, preceding + 1)
 
 
 def _bucket_edge(silver: DataFrame, minutes: int, first: bool, name: str) -> DataFrame:

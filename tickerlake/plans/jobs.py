@@ -36,10 +36,6 @@ SILVER_DDL = (
 RAW_DDL = "source_file string, line int, v string, archive_key string"
 RAW_TOPIC_DDL = "partition int, offset bigint, symbol string, v string"
 LAST_QUOTES_DDL = "symbol string, current_price double, change_amount double, change_percent double"
-CANDLES_DDL = (
-    "symbol string, candle_time timestamp, candle_low double, candle_high double, candle_open double, "
-    "candle_close double, trend_line double"
-)
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -181,7 +177,7 @@ def silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, times and symbol read from every raw JSON value; a member that does not convert is NULL."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
+    raw = read_table(spark, data_dir, "raw_quotes")
     v = J.strict_object("v")
     price, _ = J.number_field(F.col("_v"), "c")
     market, _ = J.epoch_field(F.col("_v"), "t")
@@ -199,14 +195,14 @@ def json_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw table into bronze, setting unreadable rows aside."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
+    raw = read_table(spark, data_dir, "raw_quotes")
     return refine.bronze_quotes(raw, job_root(spark, "bronze_quotes", data_dir))
 
 
 def refine_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw JSON quotes into bronze and clean them into silver, setting unreadable rows aside."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "raw_quotes", spread_small=True)
+    raw = read_table(spark, data_dir, "raw_quotes")
     return refine.refine_raw_to_silver(raw, job_root(spark, "refine_raw_to_silver", data_dir))
 
 
@@ -358,11 +354,11 @@ def intraday_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: how far behind the market time its polls arrive."""
-    return activity.poll_latency(_silver(spark, data_dir))
+    return activity.poll_latency(_quotes(spark, data_dir))
 
 
 def stale_symbols(spark: SparkSession, data_dir: str, minutes: float = 30.0) -> DataFrame:
-    """Symbols whose newest quote is more than ``minutes`` behind the feed's newest quote."""
+    """Symbols whose newest priced quote is more than ``minutes`` behind the feed's newest quote."""
     return activity.stale_symbols(_silver(spark, data_dir), minutes)
 
 
@@ -378,12 +374,12 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unchanged_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and UTC trading day: polls, and polls that repeated the previous quote unchanged."""
-    return activity.unchanged_polls(_silver(spark, data_dir))
+    return activity.unchanged_polls(_quotes(spark, data_dir))
 
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute buckets without a quote inside each symbol's trading day."""
-    return activity.candle_gaps(_silver(spark, data_dir))
+    return activity.candle_gaps(_quotes(spark, data_dir))
 
 
 # --- data quality ---------------------------------------------------------
@@ -440,20 +436,20 @@ def publish_layers(
 def drop_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """API responses that succeeded with a JSON-object body."""
     use_utc(spark)
-    return responses.drop_failed_fetches(read_table(spark, data_dir, "api_responses", spread_small=True))
+    return responses.drop_failed_fetches(read_table(spark, data_dir, "api_responses"))
 
 
 def quote_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON-object response body stamped with its symbol and whole-second fetch time."""
     use_utc(spark)
-    return responses.quote_envelope(read_table(spark, data_dir, "api_responses", spread_small=True))
+    return responses.quote_envelope(read_table(spark, data_dir, "api_responses"))
 
 
 def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the successful responses and publish them to the quote topic."""
     use_utc(spark)
     root = job_root(spark, "poll_and_publish", data_dir)
-    polled = read_table(spark, data_dir, "api_responses", spread_small=True)
+    polled = read_table(spark, data_dir, "api_responses")
     messages = write_table(responses.quote_messages(polled), root, "messages")
     sink = topic.Topic(fmt="parquet", path=table_path(root, "topic"))
     topic.publish(topic.as_records(messages), sink, mode="overwrite")
@@ -462,7 +458,7 @@ def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each topic record holds one strict JSON object, and its sorted top-level keys."""
-    return topic.json_decode(read_table(spark, data_dir, "topic_records", spread_small=True))
+    return topic.json_decode(read_table(spark, data_dir, "topic_records"))
 
 
 def symbol_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,19 +492,15 @@ def load_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything landed under to_load/ into raw and archive it."""
     use_utc(spark)
     root = job_root(spark, "load_landing_to_raw", data_dir)
-    objects = stream_table(spark, data_dir, "landing_objects")
-    checkpoint = job_checkpoint(spark, "load_landing_to_raw", data_dir)
-    SI.await_all(SI.ingest_landing(objects, root, checkpoint, SI.ALL_AVAILABLE, through_silver=False))
+    SI.load_waiting(read_table(spark, data_dir, "landing_objects"), root, through_silver=False)
     return read_or_empty(spark, root, "raw", RAW_DDL).select("source_file", "line", "v", "archive_key")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take newly landed objects through raw, bronze and silver (one trigger over all input)."""
+    """Take newly landed objects through raw, bronze and silver (one run over all that wait)."""
     use_utc(spark)
     root = job_root(spark, "stream_ingest", data_dir)
-    objects = stream_table(spark, data_dir, "landing_objects")
-    checkpoint = job_checkpoint(spark, "stream_ingest", data_dir)
-    SI.await_all(SI.ingest_landing(objects, root, checkpoint, SI.ALL_AVAILABLE, through_silver=True))
+    SI.load_waiting(read_table(spark, data_dir, "landing_objects"), root, through_silver=True)
     return read_or_empty(spark, root, "silver", "source_file string, line int, " + SILVER_DDL).select(
         "source_file", "line", *SILVER_COLUMNS
     )
@@ -527,21 +519,21 @@ def stream_last_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append finalized ten-minute candles behind a watermark from a stream of quotes."""
+    """Keep all ten-minute candles current from a stream of quotes, marking those that are final."""
     use_utc(spark)
     root = job_root(spark, "stream_candles", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
     SI.await_all(SG.candles_stream(quotes, root, job_checkpoint(spark, "stream_candles", data_dir)))
-    return read_or_empty(spark, root, "candles_stream", CANDLES_DDL)
+    return SG.live_candles(spark, root)
 
 
 def stream_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each streamed quote's RSI from per-symbol state of its last prices."""
+    """Emit each streamed quote's RSI from its symbol's stored last prices."""
     use_utc(spark)
     root = job_root(spark, "stream_rsi", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
     SI.await_all(SG.rsi_stream(quotes, root, job_checkpoint(spark, "stream_rsi", data_dir)))
-    return read_or_empty(spark, root, "rsi_stream", SG.RSI_OUT)
+    return read_or_empty(spark, root, "rsi_stream", SG.RSI_OUT).drop("batch")
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str, as_of=gold.DEFAULT_AS_OF) -> DataFrame:

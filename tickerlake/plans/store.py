@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.session import table_path
+from tickerlake.sources.tables import exists
 
 
 def balanced(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -39,10 +40,11 @@ def write_batch(df: DataFrame, root: str, name: str, partition_by: list[str]) ->
 
     Streaming jobs tag rows with the batch id and include it in
     ``partition_by``, so a batch replayed after a restart overwrites its own
-    earlier output instead of adding to it.
+    earlier output instead of adding to it. The column ``batch`` is the same
+    in all rows, so they aren't gathered by it.
     """
     (
-        balanced(df, partition_by)
+        balanced(df, [c for c in partition_by if c != "batch"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -53,12 +55,9 @@ def write_batch(df: DataFrame, root: str, name: str, partition_by: list[str]) ->
 def read_or_empty(spark: SparkSession, root: str, name: str, schema_ddl: str) -> DataFrame:
     """The stored table, or an empty one with ``schema_ddl`` when nothing was written yet."""
     path = table_path(root, name)
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema_ddl)
-        raise
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema_ddl)
+    return spark.read.schema(schema_ddl).parquet(path)
 
 
 def register_table(spark: SparkSession, database: str, name: str, root: str, folder: str | None = None) -> str:

@@ -26,31 +26,18 @@ def table_file(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task, which would
-    leave the parsing and partial aggregation of the whole table to one core.
-    On large inputs a scan already has far more partitions than cores and
-    this returns ``df`` unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = False) -> DataFrame:
-    """Batch read of table ``name`` under ``data_dir``.
-
-    ``spread_small`` spreads a scan with fewer partitions than cores (see
-    ``spread``); worth it before CPU-heavy parsing, not before light scans.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of table ``name`` under ``data_dir``."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_file(data_dir, name))
-    return spread(df) if spread_small else df
+    return reader.parquet(table_file(data_dir, name))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

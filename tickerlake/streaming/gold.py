@@ -3,11 +3,12 @@
 * ``last_quotes_stream``: a streaming aggregate (``max_by`` on the ingest
   order) whose state holds one row per symbol; each batch rewrites the
   table, so a late or out-of-order quote never displaces a newer one.
-* ``candles_stream``: tumbling ten-minute windows behind an event-time
-  watermark; a bucket is written once the watermark passes its end.
-* ``rsi_stream``: per-symbol state of the last prices
-  (``applyInPandasWithState``); each new quote gets its RSI on arrival. It
-  equals the batch RSI when each symbol's quotes arrive in event order.
+* ``candles_stream``: each batch stores what it adds to the ten-minute
+  candles; ``live_candles`` merges it on reading, so late quotes count and
+  the newest candles are there. A watermark only marks candles as final.
+* ``rsi_stream``: each new quote gets its RSI on arrival, from the batch and
+  the symbol's stored last prices. It equals the batch RSI when each symbol's
+  quotes arrive in event order.
 * ``gold_refresh_stream``: after each batch, append it to silver
   idempotently and rebuild the five dashboard tables from all of silver,
   which is exact under any lateness.
@@ -15,23 +16,19 @@
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickerlake.functions.time import bucket_start, shift_minutes
 from tickerlake.operators import aggregates as A
 from tickerlake.operators import gold, layers
+from tickerlake.operators import windows as W
 from tickerlake.plans import models
-from tickerlake.plans.store import write_batch
+from tickerlake.plans.store import read_or_empty, write_batch
 from tickerlake.session import table_path
 from tickerlake.streaming.ingest import ALL_AVAILABLE, start
+from tickerlake.streaming.partials import add_partials, read_partials
 
 
 def last_quotes_stream(quotes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -48,115 +45,102 @@ def last_quotes_stream(quotes: DataFrame, root: str, checkpoint: str, trigger: d
     return writer.trigger(**(trigger or ALL_AVAILABLE)).start()
 
 
-def candles_stream(
-    quotes: DataFrame, root: str, checkpoint: str, watermark: str = "30 minutes", minutes: int = 10, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append each ten-minute candle once the watermark has passed its end."""
-    silver = layers.silver_from_quotes(quotes).where(F.col("market_timestamp").isNotNull())
-    key = A.order_key(A.EVENT_ORDER)
-    candles = (
-        silver.withWatermark("market_timestamp", watermark)
-        .groupBy("symbol", F.window("market_timestamp", f"{minutes} minutes"))
+CANDLE_PARTS = (
+    "symbol string, candle_time timestamp, candle_low double, candle_high double, "
+    "first struct<key: struct<market_timestamp: timestamp, fetched_at: timestamp, seq: bigint>, price: double>, "
+    "last struct<key: struct<market_timestamp: timestamp, fetched_at: timestamp, seq: bigint>, price: double>, "
+    "price_sum double, quotes bigint, seen_until timestamp"
+)
+
+
+def candle_parts(silver: DataFrame, minutes: int = 10) -> DataFrame:
+    """What a batch of silver adds to each candle, in the columns of ``CANDLE_PARTS``.
+
+    ``seen_until`` is the newest market time that isn't after its own fetch
+    time, so a quote dated in the future doesn't close the candles before it.
+    """
+    priced = F.struct(A.order_key(A.EVENT_ORDER).alias("key"), F.col("current_price").alias("price"))
+    plausible = F.col("market_timestamp") <= F.col("fetched_at")
+    return (
+        silver.where(F.col("market_timestamp").isNotNull())
+        .groupBy("symbol", bucket_start("market_timestamp", minutes).alias("candle_time"))
         .agg(
             F.min("day_low").alias("candle_low"),
             F.max("day_high").alias("candle_high"),
-            F.min_by("current_price", key).alias("candle_open"),
-            F.max_by("current_price", key).alias("candle_close"),
-            F.avg("current_price").alias("trend_line"),
-        )
-        .select(
-            "symbol",
-            F.col("window.start").alias("candle_time"),
-            "candle_low",
-            "candle_high",
-            "candle_open",
-            "candle_close",
-            "trend_line",
+            F.min(priced).alias("first"),
+            F.max(priced).alias("last"),
+            F.sum("current_price").alias("price_sum"),
+            F.count(F.lit(1)).alias("quotes"),
+            F.max(F.when(plausible, F.col("market_timestamp"))).alias("seen_until"),
         )
     )
-    writer = (
-        candles.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", table_path(root, "candles_stream"))
-        .option("checkpointLocation", checkpoint)
+
+
+def merge_candle_parts(parts: DataFrame) -> DataFrame:
+    """One row per candle from the parts that the batches added."""
+    return parts.groupBy("symbol", "candle_time").agg(
+        F.min("candle_low").alias("candle_low"),
+        F.max("candle_high").alias("candle_high"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("quotes").alias("quotes"),
+        F.max("seen_until").alias("seen_until"),
     )
-    return writer.trigger(**(trigger or ALL_AVAILABLE)).start()
 
 
-# The per-symbol RSI state function runs in Python workers; shipping this
-# module's functions by value means executors need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def candles_stream(quotes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """After every batch, store what it adds to the ten-minute candles; read them with ``live_candles``."""
 
-RSI_OUT = "symbol string, market_timestamp timestamp, seq long, rsi double"
-RSI_STATE = "prices array<double>, seen long"
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parts = candle_parts(layers.silver_from_quotes(batch))
+        add_partials(parts, batch_id, root, "candle_parts", CANDLE_PARTS, merge_candle_parts)
+
+    return start(quotes, handle, checkpoint, trigger)
 
 
-def rsi_values(prices: np.ndarray, starts_history: bool, preceding: int) -> np.ndarray:
-    """RSI along ``prices`` (one symbol, event order), as the batch RSI defines it.
+def live_candles(spark: SparkSession, root: str, minutes: int = 10, wait_minutes: int = 30) -> DataFrame:
+    """Every candle of the quotes streamed so far, the newest included.
 
-    Follows Spark's comparison rules: NaN is larger than every number, so a
-    NaN change is a NaN gain and no loss; means over NaN are NaN. The first
-    price of a history has no change and gives 0 and 0.
+    ``is_final`` tells whether the stream is ``wait_minutes`` past the
+    candle's end. A quote that comes later still corrects the candle.
     """
-    n = len(prices)
-    diff = np.full(n, np.nan)
-    diff[1:] = prices[1:] - prices[:-1]
-    gain = np.where((diff > 0) | np.isnan(diff), diff, 0.0)
-    loss = np.where(diff < 0, -diff, 0.0)
-    if starts_history and n:
-        gain[0] = 0.0
-        loss[0] = 0.0
-    sum_gain = np.zeros(n)
-    sum_loss = np.zeros(n)
-    count = np.zeros(n)
-    for k in range(min(preceding + 1, n)):
-        sum_gain[k:] += gain[: n - k] if k else gain
-        sum_loss[k:] += loss[: n - k] if k else loss
-        count[k:] += 1
-    avg_gain = sum_gain / count
-    avg_loss = sum_loss / count
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rsi = 100.0 - 100.0 / (1.0 + avg_gain / avg_loss)
-    return np.where(avg_loss == 0, 100.0, rsi)
-
-
-def _rsi_update(preceding: int):
-    # A new row's frame holds ``preceding + 1`` changes, which need the
-    # ``preceding + 1`` prices before it.
-    keep = preceding + 1
-
-    def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["market_timestamp", "fetched_at", "seq"], na_position="first", kind="mergesort")
-        prior, seen = (list(state.get[0]), int(state.get[1])) if state.exists else ([], 0)
-        prices = np.asarray(prior + pdf["current_price"].tolist(), dtype="float64")
-        rsi = rsi_values(prices, starts_history=seen == len(prior), preceding=preceding)
-        state.update((prices[-keep:].tolist(), seen + len(pdf)))
-        yield pd.DataFrame(
-            {
-                "symbol": pdf["symbol"].to_numpy(),
-                "market_timestamp": pdf["market_timestamp"].to_numpy(),
-                "seq": pdf["seq"].to_numpy(),
-                "rsi": rsi[len(prior) :],
-            }
-        )
+    candles = merge_candle_parts(read_partials(spark, root, "candle_parts", CANDLE_PARTS))
+    watermark = shift_minutes(candles.agg(F.max("seen_until")).scalar(), -wait_minutes)
+    return candles.select(
+        "symbol",
+        "candle_time",
+        "candle_low",
+        "candle_high",
+        F.col("first.price").alias("candle_open"),
+        F.col("last.price").alias("candle_close"),
+        (F.col("price_sum") / F.col("quotes")).alias("trend_line"),
+        F.coalesce(shift_minutes("candle_time", minutes) <= watermark, F.lit(False)).alias("is_final"),
+    )
 
-    return update
+
+RSI_OUT = "symbol string, market_timestamp timestamp, seq long, rsi double"
+LAST_PRICES = "symbol string, market_timestamp timestamp, fetched_at timestamp, seq long, current_price double, batch int"
 
 
 def rsi_stream(quotes: DataFrame, root: str, checkpoint: str, preceding: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Emit each new quote's RSI, holding the last ``preceding + 1`` prices per symbol."""
-    silver = layers.silver_from_quotes(quotes).select("symbol", "market_timestamp", "fetched_at", "seq", "current_price")
-    out = silver.groupBy("symbol").applyInPandasWithState(
-        _rsi_update(preceding), RSI_OUT, RSI_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", table_path(root, "rsi_stream"))
-        .option("checkpointLocation", checkpoint)
-    )
-    return writer.trigger(**(trigger or ALL_AVAILABLE)).start()
+    """Add each new quote's RSI, from the batch and the last ``preceding + 1`` prices per symbol before it.
+
+    The last prices are stored once per batch, and a batch that runs again
+    starts from those of the batch before it.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        columns = ["symbol", "market_timestamp", "fetched_at", "seq", "current_price"]
+        stored = read_or_empty(batch.sparkSession, root, "last_prices", LAST_PRICES).where(F.col("batch") < batch_id)
+        before = stored.where(F.col("batch") == stored.agg(F.max("batch")).scalar()).select(*columns, F.lit(False).alias("is_new"))
+        known = before.unionByName(layers.silver_from_quotes(batch).select(*columns, F.lit(True).alias("is_new")))
+        rsi = W.rsi(known, preceding).where("is_new").select("symbol", "market_timestamp", "seq", "rsi", F.lit(batch_id).alias("batch"))
+        write_batch(rsi, root, "rsi_stream", ["batch"])
+        last = W.last_rows(known, preceding + 1).select(*columns, F.lit(batch_id).alias("batch"))
+        write_batch(last, root, "last_prices", ["batch"])
+
+    return start(quotes, handle, checkpoint, trigger)
 
 
 def gold_refresh_stream(quotes: DataFrame, root: str, checkpoint: str, as_of=gold.DEFAULT_AS_OF, trigger: dict | None = None) -> StreamingQuery:
