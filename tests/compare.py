@@ -16,7 +16,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["quotes", "api_responses", "topic_records", "landing_objects", "raw_quotes"]
+TABLES = ["quotes", "api_responses", "topic_records", "landing_objects", "raw_quotes", "trading_calendar"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:

@@ -14,6 +14,8 @@
   a quote already stored.
 * ``unchanged_polls``: per symbol and day, how many polls returned the same
   quote as the poll before, to size the polling interval.
+* ``overnight_repeats``: per symbol, the polls made while the market was
+  closed and how many of them brought nothing new.
 
 All are aggregates or joins keyed by symbol and day or bucket, so a hot
 symbol is combined on the map side or split by day and bucket.
@@ -134,19 +136,51 @@ def repeated_loads(quotes: DataFrame) -> DataFrame:
     )
 
 
-def unchanged_polls(quotes: DataFrame) -> DataFrame:
-    """Per symbol and UTC trading day: polls, and polls that repeated the previous one.
+def _compared_polls(polls: DataFrame) -> DataFrame:
+    """Adds ``_same``: whether market time and price equal those of the symbol's previous poll.
 
-    A poll repeats when its market time and price equal those of the
-    symbol's previous poll in fetch order (fetch time, market time, seq); two
-    missing values are equal.
+    Polls follow each other by fetch time, market time and seq; two missing
+    values are equal, and a symbol's first poll repeats nothing.
     """
 
     def compute(df: DataFrame, w) -> DataFrame:
         answer = F.struct("market_timestamp", "current_price")
         return df.withColumn("_same", answer.eqNullSafe(F.lag(answer).over(w)))
 
-    compared = row_frames(polls(quotes), compute, "symbol", INGEST_ORDER, 1)
-    return compared.groupBy("symbol", utc_date("market_timestamp").alias("trade_date")).agg(
+    return row_frames(polls, compute, "symbol", INGEST_ORDER, 1)
+
+
+def unchanged_polls(quotes: DataFrame) -> DataFrame:
+    """Per symbol and UTC trading day: polls, and polls that repeated the previous one."""
+    return _compared_polls(polls(quotes)).groupBy("symbol", utc_date("market_timestamp").alias("trade_date")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if("_same").alias("unchanged")
     )
+
+
+def sessions(calendar: DataFrame) -> DataFrame:
+    """Trading sessions that hold: the newest entry of each date, if it opens before it closes."""
+    newest = calendar.groupBy("session_date").agg(
+        F.max_by(F.struct("opens_at", "closes_at"), F.struct("published_at", "entry_id")).alias("_entry")
+    )
+    return newest.select("session_date", "_entry.*").where(F.col("opens_at") < F.col("closes_at"))
+
+
+def overnight_repeats(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per symbol: all polls, those fetched in no session, and how many of these repeated the poll before.
+
+    The sessions are gathered per UTC day they touch, so a poll is looked up
+    by its day instead of being compared with every session.
+    """
+    days = F.explode(F.sequence(utc_date("opens_at"), utc_date("closes_at")))
+    by_day = sessions(calendar).select("opens_at", "closes_at", days.alias("_day")).groupBy("_day").agg(
+        F.collect_list(F.struct("opens_at", "closes_at")).alias("_sessions")
+    )
+    fetched = polls(quotes).where(F.col("symbol").isNotNull() & F.col("fetched_at").isNotNull())
+    dated = _compared_polls(fetched).withColumn("_day", utc_date("fetched_at")).join(by_day, "_day", "left")
+    is_open = F.exists("_sessions", lambda s: (s.opens_at <= F.col("fetched_at")) & (F.col("fetched_at") < s.closes_at))
+    closed = ~F.coalesce(is_open, F.lit(False))
+    return dated.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(closed).alias("closed_polls"),
+        F.count_if(closed & F.col("_same")).alias("repeats"),
+    )

@@ -17,7 +17,7 @@ from tickerlake.functions import json as J
 from tickerlake.functions import numeric as N
 from tickerlake.functions import time as TM
 from tickerlake.operators import aggregates as A
-from tickerlake.operators import activity, gold, joins, layers, quality
+from tickerlake.operators import activity, gold, joins, layers, quality, watchlist
 from tickerlake.operators import windows as W
 from tickerlake.plans import models, refine
 from tickerlake.plans.store import read_or_empty, write_table
@@ -377,6 +377,17 @@ def unchanged_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unchanged_polls(_quotes(spark, data_dir))
 
 
+def overnight_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: polls made while the market was closed, and those of them that brought nothing new."""
+    return activity.overnight_repeats(_quotes(spark, data_dir), read_table(spark, data_dir, "trading_calendar"))
+
+
+def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: how often it is listed for polling and how its polls were answered."""
+    use_utc(spark)
+    return watchlist.watchlist_audit(read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "api_responses"))
+
+
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute buckets without a quote inside each symbol's trading day."""
     return activity.candle_gaps(_quotes(spark, data_dir))
