@@ -389,7 +389,7 @@ def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute buckets without a quote inside each symbol's trading day."""
+    """Ten-minute buckets without a poll inside each symbol's trading day."""
     return activity.candle_gaps(_quotes(spark, data_dir))
 
 
