@@ -144,3 +144,13 @@ def test_landing_ingest_across_triggers(spark):
 def test_a_folder_of_parts_gives_the_rows_of_one_file(spark, job, name):
     target, _ = _split_table("sf0.001", name, 3, 3, "timestamp" if name == "topic_records" else "last_modified")
     assert not diff_rows(spark_rows(job(spark, target)), spark_rows(job(spark, _dir("sf0.001"))))
+
+
+def test_a_grown_listing_loads_only_its_new_objects(spark):
+    objects = pd.read_parquet(os.path.join(_dir("sf0.001"), "landing_objects.parquet"))
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in (len(objects) // 2, len(objects)):
+        objects.iloc[:rows].to_parquet(os.path.join(target, "landing_objects.parquet"), index=False)
+        got = jobs.load_landing_to_raw(spark, target)
+    assert not diff_rows(spark_rows(got), spark_rows(jobs.load_landing_to_raw(spark, _dir("sf0.001"))))
+    assert spark.read.parquet(os.path.join(jobs.job_root(spark, "load_landing_to_raw", target), "to_load")).isEmpty()
