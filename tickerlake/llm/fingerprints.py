@@ -1,10 +1,16 @@
-"""Document fingerprints by consistent weighted sampling, in Spark expressions alone.
+"""Document fingerprints by weighted minwise sampling, in Spark expressions alone.
 
 A text's terms are its pairs of neighbouring words, each weighted by how often
-it occurs. Gamma-distributed numbers that follow from the term alone decide
-which terms are sampled, so two texts share a sample with the probability of
-their generalised Jaccard similarity: the sum of the smaller weights over the
-sum of the larger. Terms are dealt to bins, and every bin keeps one sample.
+it occurs. A term that occurs three times counts as three elements: its first,
+second and third occurrence. Every sample is the lowest ranked of all of a
+text's elements, by ranks that follow from the element alone, so two texts
+share a sample with the probability of their generalised Jaccard similarity:
+the sum of the smaller weights over the sum of the larger.
+
+An element ranks in every sample, in another order for each element: it has
+its best rank in one sample, its second best in another, and so on. The few
+best ranks of all elements nearly always decide all samples; where they don't,
+all ranks are compared.
 """
 
 from __future__ import annotations
@@ -13,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Samples of a fingerprint as a power of two, and bits kept of each.
-BIN_BITS = 6
+#: Samples of a fingerprint, and bits kept of each.
+SAMPLES = 64
 SAMPLE_BITS = 18
+#: Bits that order the elements whose ranks in a sample are equally good.
+ORDER_BITS = 44
+#: Ranks compared at first for each sample, on average; one in 2,500 texts needs more.
+FIRST_RANKS = 12
 #: Longer words are cut, so that a long string without spaces has several terms.
 WORD_CHARS = 12
 #: Neighbouring documents that are kept together, and groups of them at most.
@@ -28,29 +38,36 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _uniform(bits: Column) -> Column:
-    """A number between 0 and 1, both excluded, from the low 32 bits."""
-    return (bits.bitwiseAND(F.lit(0xFFFFFFFF).cast("long")) + 0.5) / float(1 << 32)
+def _elements(terms: Column) -> Column:
+    """A number for each occurrence of each of the sorted ``terms``: the term for the first, a hash for the others."""
 
+    def repeats(again: Column) -> Column:
+        # ``again`` holds the places that repeat the term before them: one unbroken run for each repeated term.
+        starts = F.filter(again, lambda at, i: (i == 0) | (F.get(again, i - 1) != at - 1))
+        ends = F.filter(again, lambda at, i: (i == F.size(again) - 1) | (F.get(again, i + 1) != at + 1))
+        return _let(ends, lambda e: F.flatten(F.transform(starts, lambda start, i: F.transform(F.sequence(start, F.get(e, i)), lambda at: F.xxhash64(F.get(terms, at), at - start)))))
 
-def _sample(term: Column, weight: Column) -> Column:
-    """The bin of a weighted term above, and its rank within the bin below: the term of lowest rank is sampled.
+    places = F.sequence(F.lit(0), F.size(terms) - 1)
+    return F.concat(F.array_distinct(terms), _let(F.filter(places, lambda i: (i > 0) & (F.get(terms, i) == F.get(terms, i - 1))), repeats))
 
-    ``r`` and ``c`` follow the gamma distribution of shape 2, as the negative
-    logarithm of a product of two uniform numbers does.
+
+def _lowest(elements: Column, ranks: int | None = None) -> Column:
+    """The lowest ranked element of each sample, by all ranks or the best ``ranks`` for each sample.
+
+    A number holds the sample, then how good the rank is, then the element's order.
     """
-    a, b = F.xxhash64(term, F.lit(1)), F.xxhash64(term, F.lit(2))
-    r = -F.log(_uniform(a) * _uniform(F.shiftright(a, 32)))
-    log_c = F.log(-F.log(_uniform(b) * _uniform(F.shiftright(b, 32))))
-    shift = _uniform(F.shiftright(term, 20))
-    # Few terms repeat; the logarithm of a weight of 1 is 0, and so is the step.
-    steps = _let(r, lambda r: F.when(weight == 1, r * (1 - shift)).otherwise(r * (F.floor(F.log(weight) / r + shift) - shift + 1)))
-    rank = ((log_c - steps + 200) * float(1 << 40)).cast("long")
-    return F.shiftleft(F.pmod(term, F.lit(1 << BIN_BITS)), 50) + rank
+    order = lambda x: x.bitwiseAND(F.lit((1 << ORDER_BITS) - 1))
+    # An odd step visits every sample once.
+    sample = lambda x, rank: (F.shiftrightunsigned(x, ORDER_BITS) + rank * (F.shiftrightunsigned(x, ORDER_BITS + 6).bitwiseOR(F.lit(1)))).bitwiseAND(F.lit(SAMPLES - 1))
+    share = F.lit(float(ranks * SAMPLES)) / F.size(elements) if ranks else F.lit(float(SAMPLES))
+    kept = F.when(share < 1, _let((share * float(1 << ORDER_BITS)).cast("long"), lambda most: F.filter(elements, lambda x: order(x) < most))).otherwise(elements)
+    tried = F.sequence(F.lit(0), F.least(F.ceil(share).cast("int"), F.lit(SAMPLES)) - 1)
+    ranked = _let(kept, lambda k: F.flatten(F.transform(tried, lambda rank: F.transform(k, lambda x: F.shiftleft(sample(x, rank), 50) + F.shiftleft(rank.cast("long"), ORDER_BITS) + order(x)))))
+    return _let(F.sort_array(ranked), lambda p: F.filter(p, lambda x, i: (i == 0) | (F.shiftright(x, 50) != F.shiftright(F.get(p, i - 1), 50))))
 
 
 def fingerprint(text: Column) -> Column:
-    """Samples of ``text`` as an array of integers: a bin number, then bits that tell the sampled term and weight.
+    """Samples of ``text`` as an array of ``SAMPLES`` integers: the sample's number, then bits that tell the sampled element.
 
     Letter case and white space don't count. A text without words, and a null,
     has no samples.
@@ -58,21 +75,18 @@ def fingerprint(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S{1,%d}" % WORD_CHARS), F.lit(0))
     pairs = _let(words, lambda w: F.when(F.size(w) > 1, F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - 2, F.lit(0))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))))
                  .otherwise(F.transform(w, lambda x: F.xxhash64(x))))
-    ends = lambda s: F.filter(F.sequence(F.lit(1), F.greatest(F.size(s), F.lit(1))), lambda i: (i >= F.size(s)) | (F.get(s, i) != F.get(s, i - 1)))
-    sampled = lambda s: _let(ends(s), lambda e: F.transform(e, lambda end, j: _sample(F.get(s, end - 1), end - F.when(j == 0, 0).otherwise(F.get(e, j - 1)))))
-    ranked = _let(F.sort_array(pairs), lambda s: F.when(F.size(s) == 0, F.array().cast("array<bigint>")).otherwise(F.sort_array(sampled(s))))
-    lowest = _let(ranked, lambda p: F.filter(p, lambda x, i: (i == 0) | (F.shiftright(x, 50) != F.shiftright(F.get(p, i - 1), 50))))
+    # With all ranks compared, every sample has an element.
+    sampled = lambda e: _let(_lowest(e, FIRST_RANKS), lambda first: F.when(F.size(first) == SAMPLES, first).otherwise(_lowest(e)))
+    lowest = _let(F.sort_array(pairs), lambda s: F.when(F.size(s) == 0, F.array().cast("array<bigint>")).otherwise(_let(_elements(s), sampled)))
     return F.transform(lowest, lambda x: (F.shiftleft(F.shiftright(x, 50), SAMPLE_BITS) + F.shiftrightunsigned(F.xxhash64(x), 64 - SAMPLE_BITS)).cast("int"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples among the bins that either fingerprint fills: an estimate of generalised Jaccard similarity.
+    """Share of equal samples: an estimate of generalised Jaccard similarity.
 
     Two fingerprints without samples are alike.
     """
-    bins = lambda f: F.transform(f, lambda x: F.shiftright(x, SAMPLE_BITS))
-    filled = F.size(F.array_union(bins(a), bins(b)))
-    return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / filled)
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.size(F.array_intersect(a, b)) / SAMPLES)
 
 
 def as_text(samples: Column) -> Column:
