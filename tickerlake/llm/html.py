@@ -2,7 +2,8 @@
 
 Pages of one site share a layout. Each page votes for the container that holds
 its article, named by the tags and classes that lead to it; the votes are
-counted per host, and every page is read again at its host's winning path.
+counted per host, and every page is read again at its host's winning path,
+unless its own article stands elsewhere.
 """
 
 from __future__ import annotations
@@ -35,8 +36,13 @@ social sponsor sponsored subscribe subscription taboola toolbar widget""".split(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-#: Share of a page's text that its article's container holds at least.
+#: Share of a page's text that the body of its article holds at least.
 LEAST_SHARE = 0.8
+#: Share of a page's own article that its host's path must hold to be followed.
+NEARLY_ALL = 0.95
+#: Text beside the body of an article belongs to it if it is as long as this or ends like a sentence.
+PROSE_CHARS = 40
+SENTENCE_ENDS = tuple(".!?:…。！？")
 #: Paths by votes that are tried on a page before the page's own choice.
 PATHS_PER_HOST = 8
 
@@ -46,6 +52,7 @@ class Block(NamedTuple):
 
     containers: tuple[int, ...]
     text: str
+    headline: bool = False
 
 
 class PageReader(HTMLParser):
@@ -61,7 +68,7 @@ class PageReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append(Block(tuple(self.around), text))
+            self.blocks.append(Block(tuple(self.around), text, any(o[0] in ("h1", "h2") for o in self.open)))
         self.text = []
 
     def _pop(self) -> None:
@@ -140,25 +147,50 @@ def sizes(page: PageReader) -> list[int]:
 
 
 def own_choice(page: PageReader) -> int | None:
-    """The innermost container that holds nearly all of the page's text."""
+    """The innermost container that holds the whole article: its body, its headline and the prose around them.
+
+    None if there is no such container.
+    """
     held, total = sizes(page), sum(len(b.text) for b in page.blocks)
     full = [i for i, size in enumerate(held) if size and size >= LEAST_SHARE * total]
-    return max(full, key=lambda i: page.paths[i].count(">"), default=None)
-
-
-def main_text(page: PageReader, paths: list[str]) -> str:
-    """Blocks of the containers at the first of ``paths`` that has text on the page, else at the page's own choice."""
-    held = sizes(page)
+    body = max(full, key=lambda i: page.paths[i].count(">"), default=None)
+    if body is None or held[body] == total:
+        return body
+    inside = [i for i, b in enumerate(page.blocks) if body in b.containers]
+    around = page.blocks[inside[0]].containers
+    around = around[: around.index(body) + 1]
+    # The nearest heading before a body that has none is its headline.
+    headline = None if any(page.blocks[i].headline for i in inside) else max((i for i in range(inside[0]) if page.blocks[i].headline), default=None)
+    depth = len(around)
+    for i, block in enumerate(page.blocks):
+        loose = block.containers == around[: len(block.containers)]
+        if body not in block.containers and (loose or i == headline or len(block.text) >= PROSE_CHARS or block.text.endswith(SENTENCE_ENDS)):
+            depth = min(depth, sum(c in around for c in block.containers))
+    return around[depth - 1] if depth else None
+
+
+def paths_beside(page: PageReader, own: int) -> set[str]:
+    """Paths of the containers with text outside the page's own choice."""
+    around = next(b.containers for b in page.blocks if own in b.containers)
+    outside = {c for b in page.blocks if own not in b.containers for c in b.containers}
+    return {page.paths[c] for c in outside.difference(around)} - {page.paths[own]}
+
+
+def main_text(page: PageReader, paths: list[str], beside: list[str] | tuple[str, ...] = ()) -> str:
+    """The page's article: what stands at the first of ``paths`` that holds nearly all of the page's own choice, else that choice.
+
+    ``beside`` are paths that stand beside the article on other pages; if the
+    page's own choice is one of them, it gives way to any of ``paths`` with text.
+    """
+    own = own_choice(page)
+    mine = [b for b in page.blocks if own is None or own in b.containers]
+    least = 0 if own is not None and page.paths[own] in beside else NEARLY_ALL * sum(len(b.text) for b in mine)
     for path in paths:
-        chosen = {i for i, p in enumerate(page.paths) if p == path and held[i]}
-        if chosen:
-            break
-    else:
-        own = own_choice(page)
-        if own is None:
-            return "\n\n".join(b.text for b in page.blocks)
-        chosen = {own}
-    return "\n\n".join(b.text for b in page.blocks if not chosen.isdisjoint(b.containers))
+        chosen = {i for i, p in enumerate(page.paths) if p == path}
+        found = [b for b in page.blocks if not chosen.isdisjoint(b.containers)]
+        if found and sum(len(b.text) for b in mine if not chosen.isdisjoint(b.containers)) >= least:
+            return "\n\n".join(b.text for b in found)
+    return "\n\n".join(b.text for b in mine)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -175,24 +207,31 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], int] = {}
+            votes: dict[tuple[str, str], list[int]] = {}
             for name, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 page = read_page(html.as_py())
                 if (own := own_choice(page)) is not None:
-                    votes[name, page.paths[own]] = votes.get((name, page.paths[own]), 0) + 1
+                    votes.setdefault((name, page.paths[own]), [0, 0])[0] += 1
+                    for path in paths_beside(page, own):
+                        votes.setdefault((name, path), [0, 0])[1] += 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()), pa.array(votes.values(), pa.int64())],
-                ["host", "path", "votes"])
+                [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
+                 pa.array([v[0] for v in votes.values()], pa.int64()), pa.array([v[1] for v in votes.values()], pa.int64())],
+                ["host", "path", "votes", "beside"])
 
-    counted = pages.select("host", "html").mapInArrow(vote, "host string, path string, votes long").groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))).where(F.col("rank") <= PATHS_PER_HOST)
-    winners = shared_copy(ranked.groupBy("host").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "path"))), lambda x: x.path).alias("paths")))
+    counted = pages.select("host", "html").mapInArrow(vote, "host string, path string, votes long, beside long").groupBy("host", "path").agg(F.sum("votes").alias("votes"), F.sum("beside").alias("beside"))
+    # A path that more often stands beside the article than around it is no article's container.
+    counted = counted.where("votes > 0").withColumn("aside", F.col("beside") > F.col("votes"))
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("host", "aside").orderBy(F.desc("votes"), "path"))).where(F.col("rank") <= PATHS_PER_HOST)
+    listed = lambda aside: F.transform(F.array_sort(F.collect_list(F.when(F.col("aside") == aside, F.struct("rank", "path")))), lambda x: x.path)
+    winners = shared_copy(ranked.groupBy("host").agg(listed(False).alias("paths"), listed(True).alias("beside")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                texts = [main_text(read_page(h.as_py()), p.as_py() or []) for h, p in zip(batch.column("html"), batch.column("paths"), strict=True)]
+                texts = [main_text(read_page(h.as_py()), p.as_py() or [], b.as_py() or [])
+                         for h, p, b in zip(batch.column("html"), batch.column("paths"), batch.column("beside"), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return pages.join(winners, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(extract, "page_id long, url string, text string")
+    return pages.join(winners, "host", "left").select("page_id", "url", "html", "paths", "beside").mapInArrow(extract, "page_id long, url string, text string")
