@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,11 +29,14 @@ hr html li legend ol optgroup option p pre summary table tbody tfoot thead title
 #: Elements that are never part of an article.
 LEFT_OUT = frozenset("""aside audio button canvas datalist footer form head iframe input map menu nav noscript object
 script select style svg template textarea video""".split())
-#: Words in a class, id or role that mark menus, adverts, notices and readers' comments.
+#: Words of classes, ids and roles that mark menus, adverts, notices and readers' comments.
 LEFT_OUT_WORDS = frozenset("""ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disclaimer disqus footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice
 notification outbrain pager pagination popup promo promotion promoted recommended related replies respond search share sharing sidebar signup
 social sponsor sponsored subscribe subscription taboola toolbar widget""".split())
+#: Words that may stand beside those in such a name; with any other word it says something else, as ``has-sidebar`` does.
+PLACE_WORDS = frozenset("""area bar block bottom box button buttons container content entry form group header icons inner item items left link links list
+main outer page panel post posts primary right secondary section site slot text top unit wrap wrapper""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -43,6 +47,8 @@ NEARLY_ALL = 0.95
 #: Text beside the body of an article belongs to it if it is as long as this or ends like a sentence.
 PROSE_CHARS = 40
 SENTENCE_ENDS = tuple(".!?:…。！？")
+#: An element with more than half of a page's text, and this many characters, is never left out for its name.
+ARTICLE_CHARS = 200
 #: Paths by votes that are tried on a page before the page's own choice.
 PATHS_PER_HOST = 8
 
@@ -55,29 +61,57 @@ class Block(NamedTuple):
     headline: bool = False
 
 
+@lru_cache(100_000)
+def is_left_out(name: str) -> bool:
+    """Whether a class, id or role as a whole names something that isn't part of an article."""
+    words = [w for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w and not w[0].isdigit()]
+    return not LEFT_OUT_WORDS.isdisjoint(words) and all(w in LEFT_OUT_WORDS or w in PLACE_WORDS for w in words)
+
+
 class PageReader(HTMLParser):
     """Reads the blocks of one page, without what is never part of an article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, whether text in it is left out, whether it is a container
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, whether text in it is left out, is a container, has a doubtful name
+        self.doubtful: tuple[int, ...] = ()
+        self.n_doubtful = 0
+        self.read: list[tuple[tuple[int, ...], bool, list[tuple[str, tuple[int, ...]]]]] = []
         self.around: list[int] = []
         self.paths: list[str] = []
         self.blocks: list[Block] = []
-        self.text: list[str] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.blocks.append(Block(tuple(self.around), text, any(o[0] in ("h1", "h2") for o in self.open)))
-        self.text = []
+        if self.text:
+            self.read.append((tuple(self.around), any(o[0] in ("h1", "h2") for o in self.open), self.text))
+            self.text = []
+
+    def finish(self) -> None:
+        """Make the blocks, without elements that are left out for their names."""
+        self._end_block()
+        held, total = [0] * self.n_doubtful, 0
+        for _, _, parts in self.read:
+            for text, doubtful in parts:
+                size = len(text.strip())
+                total += size
+                for i in doubtful:
+                    held[i] += size
+        out = {i for i, size in enumerate(held) if size <= total / 2 or size < ARTICLE_CHARS}
+        for around, headline, parts in self.read:
+            if text := " ".join("".join([t for t, doubtful in parts if not doubtful or out.isdisjoint(doubtful)]).split()):
+                self.blocks.append(Block(around, text, headline))
 
     def _pop(self) -> None:
-        if self.open.pop()[2]:
+        _, _, container, doubtful = self.open.pop()
+        if container:
             self.around.pop()
+        if doubtful:
+            self.doubtful = self.doubtful[:-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag in ("td", "th"):
-            self.text.append(" ")
+            self.text.append((" ", self.doubtful))
         block = tag in BLOCKS or tag in LEFT_OUT
         if block:
             self._end_block()
@@ -85,21 +119,26 @@ class PageReader(HTMLParser):
                 self._close_implied(tag)
         if tag in VOID:
             return
-        named = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        out = bool(self.open) and self.open[-1][1]
-        if not out:
-            words = {w for v in named for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", v).lower())} if named else set()
-            out = tag in LEFT_OUT or (tag not in ("html", "body", "main", "article") and not words.isdisjoint(LEFT_OUT_WORDS))
-            if tag == "header":
-                out = "article" not in (o[0] for o in self.open)
-        if block or out:
+        out = (bool(self.open) and self.open[-1][1]) or (tag in LEFT_OUT and tag != "form")
+        doubtful = False
+        if not out and tag == "header":
+            doubtful = "article" not in (o[0] for o in self.open)
+        elif not out and tag not in ("html", "body", "main", "article"):
+            names = [(k, n) for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()]
+            # Ids of headings and sections are often made from their titles.
+            titled = tag in HEADINGS or tag == "section" or ("class", "section") in names
+            doubtful = tag == "form" or any(is_left_out(n) for k, n in names if k != "id" or not titled)
+        if doubtful:
+            self.doubtful += (self.n_doubtful,)
+            self.n_doubtful += 1
+        if block or out or doubtful:
             container = tag in CONTAINERS and not out
             if container:
                 classes = next((v for k, v in attrs if k == "class" and v), "")
                 step = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in classes.split()})])
                 self.paths.append(f"{self.paths[self.around[-1]]}>{step}" if self.around else step)
                 self.around.append(len(self.paths) - 1)
-            self.open.append((tag, out, container))
+            self.open.append((tag, out, container, doubtful))
 
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; an item ends the item before it."""
@@ -125,7 +164,7 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+            self.text.append((data, self.doubtful))
 
 
 def read_page(html: str | None) -> PageReader:
@@ -133,7 +172,7 @@ def read_page(html: str | None) -> PageReader:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    reader._end_block()
+    reader.finish()
     return reader
 
 
