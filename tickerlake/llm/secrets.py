@@ -84,6 +84,15 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found + [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def surroundings(text: str, candidate: re.Match[str]) -> str:
+    """The text around ``candidate`` with its other copies blanked, so that a repeated secret is as new as a single one."""
+    # Copies may differ in a full stop behind them or a name before them.
+    core = max(re.split("[=.~]+", candidate[0]), key=len)
+    start, end, margin = candidate.start(), candidate.end(), SURROUNDINGS + len(core)
+    before, after = (t.replace(core, " " * len(core)) for t in (text[max(0, start - margin) : start], text[end : end + margin]))
+    return before[-SURROUNDINGS:] + after[:SURROUNDINGS]
+
+
 class NoveltyMeter:
     """Counts the compressed bytes that a string adds to the text around it."""
 
@@ -108,8 +117,7 @@ class NoveltyMeter:
                     break
                 if m.start() in found or any(s.start < m.end() and m.start() < s.end for s in known):
                     continue
-                around = text[max(0, m.start() - SURROUNDINGS) : m.start()] + text[m.end() : m.end() + SURROUNDINGS]
-                if self.added_bytes(around, m[0]) >= max(LEAST_BYTES, LEAST_RATE * len(m[0])):
+                if self.added_bytes(surroundings(text, m), m[0]) >= max(LEAST_BYTES, LEAST_RATE * len(m[0])):
                     found[m.start()] = Span(m.start(), 3, m.end())
         return list(found.values())
 
