@@ -3,8 +3,9 @@
 Three patterns find assigned passwords and tokens, access keys and long hex
 strings. Further candidates are strings that follow a telling word, such as
 ``credentials`` or ``bearer``. Each is compressed behind the text around it
-with a compressor that already knows common identifiers: a name or a repeated
-string adds few bytes, a random one about its full information.
+with a compressor that already knows common identifiers: a name adds few
+bytes, a random string about its full information. Private keys between their
+BEGIN and END lines are found whole.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ TELLING = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-ke
 TELLING_PATTERN = re.compile("(?ai:" + "|".join(map(re.escape, TELLING)) + ")")
 #: A run of 16 characters or more, with a digit, that doesn't begin inside a longer one.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=.~-]*[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_=.~-]{15,}")
-#: Characters behind a telling word in which a candidate may begin, and characters of text it is compressed behind.
+#: The line before a private key, and its lines where they are cut off before the last.
+KEY_BEGINS = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+KEY_LINES = re.compile(r"(?:(?:\s|\\[nr])*[A-Za-z0-9+/]{16,}={0,2})+")
+KEY_LINE = re.compile("[A-Za-z0-9+/]{16,}={0,2}")
+#: Characters behind a telling word, or behind a secret found there, in which a candidate may begin, and characters of text it is compressed behind.
 REACH = 48
 SURROUNDINGS = 400
 #: Compressed bytes that a secret adds at least, in all and for each character; random strings add about 0.9 each.
@@ -84,6 +89,23 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found + [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def key_spans(text: str) -> list[Span]:
+    """Private keys, from behind the BEGIN line up to the END line or as far as there are lines of a key."""
+    found = []
+    for begin in KEY_BEGINS.finditer(text):
+        end = text.find("-----", begin.end())
+        if end < 0 or not text.startswith("-----END", end):
+            lines = KEY_LINES.match(text, begin.end())
+            end = lines.end() if lines else begin.end()
+        body = text[begin.end() : end]
+        # Prose that only mentions both lines has few long words.
+        if 2 * sum(len(line) for line in KEY_LINE.findall(body)) > len(body):
+            first = re.match(r"(?:\s|\\[nr])*", body).end()
+            last = re.search(r"(?:\s|\\[nr])*\Z", body[-100:]).start() - len(body[-100:])
+            found.append(Span(begin.end() + first, 3, end + last))
+    return found
+
+
 def surroundings(text: str, candidate: re.Match[str]) -> str:
     """The text around ``candidate`` with its other copies blanked, so that a repeated secret is as new as a single one."""
     # Copies may differ in a full stop behind them or a name before them.
@@ -106,20 +128,25 @@ class NoveltyMeter:
         return len(self.compressor.compress(body + candidate.encode())) - len(self.compressor.compress(body))
 
     def spans(self, text: str, known: list[Span]) -> list[Span]:
-        """Incompressible strings behind telling words that no span in ``known`` touches."""
+        """Private keys, and incompressible strings behind telling words that no span in ``known`` touches."""
         lower = text.lower()
         if not any(word in lower for word in TELLING):
             return []
+        keys = key_spans(text) if "-----BEGIN" in text else []
+        known = known + keys
         found: dict[int, Span] = {}
         for telling in TELLING_PATTERN.finditer(text):
+            reach = telling.end() + REACH
             for m in CANDIDATE.finditer(text, telling.end()):
-                if m.start() > telling.end() + REACH:
+                # What follows a string that was found before has been measured with it.
+                if m.start() > reach or m.start() in found:
                     break
-                if m.start() in found or any(s.start < m.end() and m.start() < s.end for s in known):
+                if any(s.start < m.end() and m.start() < s.end for s in known):
                     continue
                 if self.added_bytes(surroundings(text, m), m[0]) >= max(LEAST_BYTES, LEAST_RATE * len(m[0])):
                     found[m.start()] = Span(m.start(), 3, m.end())
-        return list(found.values())
+                    reach = m.end() + REACH
+        return keys + list(found.values())
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
