@@ -1,7 +1,7 @@
 """Finding licence texts and notices in documents, in Spark expressions alone.
 
-Lines, paragraphs and whole texts are reduced to lower-case words and compared
-to templates by the Dice coefficient of their word pairs: twice the number of
+Lines, paragraphs, whole texts, and runs of words around telling ones are
+reduced to lower-case words and compared to templates by the Dice coefficient of their word pairs: twice the number of
 shared pairs over the sum of both numbers. A template is compared only where
 the sizes allow the least coefficient asked for.
 """
@@ -105,7 +105,8 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
 
     Returns a row for each document and licence found: ``doc_id``,
     ``license``, ``score`` (the best coefficient, ``least`` or more) and
-    ``passages``, how many lines, paragraphs or texts state it. A passage
+    ``passages``, how many lines, paragraphs or texts state it, or, where none
+    does, how many notices within longer ones. A passage
     counts for the template that it resembles most; ties go to the earlier
     template. Null and empty texts give no rows, and repeated rows add their
     passages. Other columns are ignored.
@@ -136,10 +137,36 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
         # A passage has at least as many distinct pairs as distinct words, less one.
         return F.when(may_match(passage), _let(words, lambda w: F.when((F.size(w) > least_pairs) & (F.size(F.array_distinct(w)) <= most_pairs + 1), _let(_pairs(w), best_match))))
 
+    # Where a template would begin, and how many words it would have, by a telling word found in a text.
+    anchors: dict[str, set[tuple[int, int]]] = {}
+    for template in templates:
+        words = re.sub("[^a-z0-9]+", " ", template.text.lower()).split()
+        for word in set(words).intersection(telling):
+            anchors.setdefault(word, set()).add((words.index(word), len(words)))
+
+    def runs(words: Column) -> Column:
+        """Matches of runs of words as long as a template, without those that overlap a better one."""
+        def around(at: Column) -> Column:
+            found = F.array().cast("array<struct<start: int, size: int>>")
+            for word, places in anchors.items():
+                run = F.array(*[F.struct(F.greatest(at - offset, F.lit(0)).alias("start"), F.lit(size).alias("size")) for offset, size in sorted(places)])
+                found = F.when(F.get(words, at) == word, run).otherwise(found)
+            return found
+
+        places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(list(anchors)))
+        each = F.array_distinct(F.flatten(F.transform(places, around)))
+        scored = F.transform(each, lambda r: F.struct(_let(_pairs(F.slice(words, r.start + 1, r.size)), best_match).alias("best"), (-r.start).alias("before"), (-r.size).alias("short")))
+        better = lambda a, b: (a > b) & (-a.before < -b.before - b.short) & (-b.before < -a.before - a.short)
+        return _let(F.filter(scored, lambda r: r.best.score >= least), lambda s: F.transform(F.filter(s, lambda r: ~F.exists(s, lambda o: better(o, r))), lambda r: r.best))
+
+    def with_runs(text: Column, found: Column) -> Column:
+        words = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+        return F.concat(found, F.filter(_let(words, runs), lambda r: ~F.exists(found, lambda m: m.license == r.license)))
+
     # One expression from text to findings, with each step bound to a name: apart, filters would repeat the steps below them.
     least_pairs, most_pairs = min(low for low, _ in bounds), max(high for _, high in bounds)
-    plain = F.regexp_replace(F.lower(F.replace(F.col("text").cast("string"), F.lit("\r"), F.lit("\n"))), "[^a-z0-9\n]+", " ")
-    matches = _let(plain, lambda t: F.filter(F.transform(passages(t), match), lambda m: m.score >= least))
+    plain = F.regexp_replace(F.lower(F.regexp_replace(F.col("text").cast("string"), "\r\n?", "\n")), "[^a-z0-9\n]+", " ")
+    matches = _let(plain, lambda t: _let(F.filter(F.transform(passages(t), match), lambda m: m.score >= least), lambda found: with_runs(t, found)))
     worded = docs.where(may_match(F.lower(F.col("text").cast("string"))))
     found = worded.select("doc_id", F.explode(matches).alias("best"))
     return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.score").alias("score"), F.count("*").alias("passages"))
