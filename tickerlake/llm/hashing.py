@@ -79,11 +79,14 @@ class Chunk(NamedTuple):
         np.cumsum(_VALUES[self.data] * up[: len(self.data)], out=sums[1:])
         return sums
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and for each text the index of its first word (one more at the end)."""
+    def words(self, is_separator: np.ndarray = _IS_SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and for each text the index of its first word (one more at the end).
+
+        ``is_separator`` tells for each of the 256 bytes whether it separates words.
+        """
         n = len(self.data)
         gap = np.ones(n + 1, bool)
-        gap[:n] = _IS_SEPARATOR[self.data]
+        gap[:n] = is_separator[self.data]
         before = np.ones(n + 1, bool)
         before[1:] = gap[:n]
         edges = self.bounds[self.bounds < n]

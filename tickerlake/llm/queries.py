@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, fingerprints, html, jaccard, licenses, mixing, neighbors, quality, secrets, warc
+from tickerlake.llm import bpe, fingerprints, html, jaccard, licenses, lines, mixing, negatives, neighbors, phrases, quality, secrets, warc
 from tickerlake.llm.graph import scratch_path, shared_copy
 from tickerlake.sources.tables import table_file
 
@@ -103,3 +103,27 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that the documents state, with the best match of each."""
     return licenses.license_findings(_table(spark, data_dir, "documents"))
+
+
+def recurring_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take lines that three or more documents share out of all but the newest of these."""
+    kept = lines.without_recurring_lines(_table(spark, data_dir, "documents"), min_docs=3, min_chars=20)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), longest=3, min_count=10, keep=2_000)
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, by inner products of components in whole 256ths.
+
+    Every seventh vector moves on to the next of the ten labels, so that
+    neighbours of another label exist in cleanly separated data, too.
+    """
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("point"))
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0"), positives=5, negatives=3, low=50, high=95)
