@@ -40,8 +40,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 
-COUNTS = "lang string, words int, phrase string, code long, was_proposed boolean, n long"
-NAMES = ["lang", "words", "phrase", "code", "was_proposed", "n"]
+#: The last bits of a phrase's code hold its number of words, up to seven.
+LENGTH = np.uint64(7)
+NAMES = ["lang", "words", "phrase", "n"]
 
 
 def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -73,11 +74,11 @@ class ChunkPhrases:
         np.cumsum(_IS_BREAK[chunk.data], out=broken[1:])
         piece = broken[self.starts]
         #: ``codes[k]`` and ``whole[k]``: code of the k + 1 words from each word on, and whether they lie in one piece.
-        self.codes = [mix(words + text_codes[self.text])]
+        self.codes = [mix(words + text_codes[self.text]) & ~LENGTH | np.uint64(1)]
         self.whole = [np.ones(len(words), bool)]
         for k in range(1, longest):
             n = max(0, len(words) - k)
-            self.codes.append(mix(self.codes[-1][:n] * _STEP + words[k:]))
+            self.codes.append(mix(self.codes[-1][:n] * _STEP + words[k:]) & ~LENGTH | np.uint64(k + 1))
             self.whole.append((self.text[k:] == self.text[:n]) & (piece[k:] == piece[:n]))
 
     def countable(self, k: int, bitmap: np.ndarray) -> np.ndarray:
@@ -110,72 +111,90 @@ def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[ChunkPhrases
         yield ChunkPhrases(chunk, codes[held], longest), batch.column("lang")[held]
 
 
-def sampled_phrases(docs: DataFrame, longest: int, one_in: int = SAMPLE_ONE_IN, least: int = SAMPLE_COUNT) -> DataFrame:
-    """Codes of the phrases that occur ``least`` times in a sample of the texts, told by their hash."""
+def phrase_codes(texts: DataFrame, longest: int, now: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """Codes of the phrases in ``texts`` and how often each occurs: ``code``, ``n``.
+
+    With the bitmap ``now`` only proposed phrases and their negative border are
+    counted: those whose parts are all marked. Those that ``before`` had let
+    through already are left out.
+    """
+    sets = texts.sparkSession.sparkContext.broadcast((now, before))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, before = sets.value
         for batch in batches:
             for found, _ in _phrases(batch, longest):
-                codes, n = np.unique(np.concatenate([c[w] for c, w in zip(found.codes, found.whole, strict=True)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+                for k in range(longest):
+                    if k and now is not None:
+                        wanted = found.countable(k, now)
+                        if before is not None:
+                            wanted &= ~found.countable(k, before)
+                    elif before is None:
+                        wanted = found.whole[k]
+                    else:
+                        continue
+                    codes, n = np.unique(found.codes[k][wanted], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
-    sample = _by_language(docs.where(F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(one_in)) == 0))
-    return sample.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, longest: int, proposed: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact counts of the proposed phrases and their negative border, in the columns of ``COUNTS``.
+def border_failures(frequent: DataFrame, longest: int, proposed: np.ndarray) -> DataFrame:
+    """Frequent phrases that could be part of longer ones and weren't proposed."""
+    marks = frequent.sparkSession.sparkContext.broadcast(proposed)
 
-    Those that were in it already with the proposals ``before`` are left out.
-    On the first pass all single words are counted, and the empty phrase,
-    which occurs once for each word.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column("code").to_numpy().view(np.uint64)
+            missed = codes[~_marked(marks.value, codes) & ((codes & LENGTH) < longest)]
+            yield pa.RecordBatch.from_arrays([pa.array(missed.view(np.int64))], ["code"])
+
+    return frequent.select("code").mapInArrow(run, "code long")
+
+
+def named_phrases(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """The phrases marked in ``frequent``, spelled out and counted by their text: ``lang``, ``words``, ``phrase``, ``n``.
+
+    The empty phrase of each language occurs once for each word.
     """
-    sets = docs.sparkSession.sparkContext.broadcast((proposed, before))
+    marks = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, then = sets.value
         for batch in batches:
             for found, langs in _phrases(batch, longest):
-                if then is None:
-                    words = pa.table({"lang": langs, "n": np.bincount(found.text, minlength=len(langs))})
-                    for lang, n in zip(*(c.to_pylist() for c in words.group_by("lang").aggregate([("n", "sum")]).columns), strict=True):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang]), pa.array([0], pa.int32()), pa.array([""]), pa.array([0]), pa.array([True]), pa.array([n])], NAMES)
+                words = pa.table({"lang": langs, "n": np.bincount(found.text, minlength=len(langs))}).group_by("lang").aggregate([("n", "sum")])
+                nothing = [pa.array(np.zeros(len(words), np.int32)), pa.array([""] * len(words))]
+                yield pa.RecordBatch.from_arrays([words["lang"].combine_chunks(), *nothing, words["n_sum"].combine_chunks()], NAMES)
                 for k in range(longest):
-                    if not len(found.codes[k]) or (k == 0 and then is not None):
-                        continue
-                    wanted = found.countable(k, now) if k else found.whole[0]
-                    if k and then is not None:
-                        wanted &= ~found.countable(k, then)
-                    at = np.flatnonzero(wanted)
-                    codes, first, n = np.unique(found.codes[k][at], return_index=True, return_counts=True)
+                    at = np.flatnonzero(found.whole[k] & _marked(marks.value, found.codes[k]))
+                    _, first, n = np.unique(found.codes[k][at], return_index=True, return_counts=True)
                     at = at[first]
                     yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(found.text[at])), pa.array(np.full(len(at), k + 1, np.int32)), found.texts(k, at),
-                         pa.array(codes.view(np.int64)), pa.array(_marked(now, codes)), pa.array(n)], NAMES)
+                        [langs.take(pa.array(found.text[at])), pa.array(np.full(len(at), k + 1, np.int32)), found.texts(k, at), pa.array(n)], NAMES)
 
-    return _by_language(docs).mapInArrow(run, COUNTS).groupBy("lang", "words", "phrase").agg(
-        F.max("code").alias("code"), F.max("was_proposed").alias("was_proposed"), F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sample_one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in its language.
 
     Returns ``lang``, ``words``, ``phrase`` and ``n``, and a row with the empty
-    phrase for each language, whose ``n`` is the number of all words.
+    phrase for each language, whose ``n`` is the number of all words. Passes
+    count phrases by their codes; a last one spells out those found and counts
+    them by their text, so that equal codes of different phrases do no harm.
     """
-    proposed, before, tables = bitmap_of(sampled_phrases(docs, longest, sample_one_in)), None, []
+    texts = _by_language(docs)
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0)
+    proposed, before = bitmap_of(phrase_codes(sample, longest).where(F.col("n") >= SAMPLE_COUNT)), None
+    found = np.zeros_like(proposed)
     while True:
-        counted = count_phrases(docs, longest, proposed, before).where((F.col("n") >= min_count) | (F.col("words") == 0))
-        tables.append(shared_copy(counted))
-        failures = tables[-1].where(~F.col("was_proposed") & (F.col("words") < longest))
-        if failures.isEmpty():
+        frequent = shared_copy(phrase_codes(texts, longest, proposed, before).where(F.col("n") >= min_count))
+        found |= bitmap_of(frequent)
+        missed = bitmap_of(border_failures(frequent, longest, proposed))
+        if not missed.any():
             break
-        before, proposed = proposed, proposed | bitmap_of(failures)
-    out = tables[0]
-    for table in tables[1:]:
-        out = out.unionByName(table)
-    return out.select("lang", "words", "phrase", "n")
+        before, proposed = proposed, proposed | missed
+    return shared_copy(named_phrases(texts, longest, found).where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
 def _inner_phrases(longest: int) -> Column:
