@@ -28,8 +28,8 @@ from tickerlake.llm.hashing import Chunk, chunks, mix, range_hashes
 #: One in so many distinct texts is in the sample, and a phrase is proposed from so many occurrences there.
 SAMPLE_ONE_IN = 4
 SAMPLE_COUNT = 2
-#: Size of the bitmap of proposals, as a power of two: 16 MB.
-BITS = 27
+#: A bitmap has some eight bits for each phrase, and at most two to this power: 16 MB.
+MOST_BITS = 27
 #: Bytes of text that are counted together.
 CHUNK_BYTES = 4 << 20
 
@@ -47,17 +47,19 @@ NAMES = ["lang", "words", "phrase", "n"]
 
 def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Whether the bit of each phrase code is set."""
-    at = codes >> np.uint64(64 - BITS)
+    at = codes >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def bitmap_of(codes: DataFrame) -> np.ndarray:
-    """Bitmap with the bits of all phrases in ``codes`` (column ``code``), put together on Spark."""
-    at = F.shiftrightunsigned("code", 64 - BITS) + 1
+def bitmap_of(codes: DataFrame, bits: int | None = None) -> np.ndarray:
+    """Bitmap of two to the power of ``bits`` with the bits of all phrases in ``codes`` (column ``code``), put together on Spark."""
+    if bits is None:
+        bits = min(MOST_BITS, max(15, (8 * codes.count()).bit_length()))
+    at = F.shiftrightunsigned("code", 64 - bits) + 1
     parts = codes.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    out = np.zeros(1 << (BITS - 3), np.uint8)
-    for part, bits in parts.collect():
-        out[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
+    out = np.zeros(1 << (bits - 3), np.uint8)
+    for part, held in parts.collect():  # at most 16 MB in all
+        out[(part - 1) * 4096 : part * 4096] = np.frombuffer(held, np.uint8)
     return out
 
 
@@ -184,17 +186,20 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sam
     them by their text, so that equal codes of different phrases do no harm.
     """
     texts = _by_language(docs)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0)
-    proposed, before = bitmap_of(phrase_codes(sample, longest).where(F.col("n") >= SAMPLE_COUNT)), None
-    found = np.zeros_like(proposed)
+    sample = phrase_codes(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0), longest)
+    extended = F.col("code").bitwiseAND(int(LENGTH)) < longest
+    proposed, before = bitmap_of(shared_copy(sample.where((F.col("n") >= SAMPLE_COUNT) & extended).select("code"))), None
+    passes = []
     while True:
-        frequent = shared_copy(phrase_codes(texts, longest, proposed, before).where(F.col("n") >= min_count))
-        found |= bitmap_of(frequent)
-        missed = bitmap_of(border_failures(frequent, longest, proposed))
+        passes.append(shared_copy(phrase_codes(texts, longest, proposed, before).where(F.col("n") >= min_count)))
+        missed = bitmap_of(border_failures(passes[-1], longest, proposed), (len(proposed) * 8).bit_length() - 1)
         if not missed.any():
             break
         before, proposed = proposed, proposed | missed
-    return shared_copy(named_phrases(texts, longest, found).where((F.col("n") >= min_count) | (F.col("words") == 0)))
+    frequent = passes[0]
+    for more in passes[1:]:
+        frequent = frequent.unionByName(more)
+    return shared_copy(named_phrases(texts, longest, bitmap_of(frequent)).where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
 def _inner_phrases(longest: int) -> Column:
