@@ -61,6 +61,12 @@ def bucket_start(ts, minutes: int = 10) -> Column:
     return floor_time(ts, minutes * MICROS_PER_MINUTE)
 
 
+def next_mark(ts, minutes: int) -> Column:
+    """The first time at or after ``ts`` that is a multiple of ``minutes`` on the UTC epoch line."""
+    micros = minutes * MICROS_PER_MINUTE
+    return floor_time(_col(ts) + F.make_dt_interval(secs=F.lit((micros - 1) / MICROS_PER_SECOND).cast("decimal(18,6)")), micros)
+
+
 def shift_minutes(ts, n: int) -> Column:
     """``ts`` plus ``n`` minutes, exactly ``n * 60`` seconds on the time line."""
     return _col(ts) + F.make_dt_interval(mins=F.lit(n))

@@ -17,9 +17,9 @@ from tickerlake.functions import json as J
 from tickerlake.functions import numeric as N
 from tickerlake.functions import time as TM
 from tickerlake.operators import aggregates as A
-from tickerlake.operators import activity, gold, joins, layers, quality, watchlist
+from tickerlake.operators import activity, gold, joins, layers, quality, replay, trades, watchlist, zones
 from tickerlake.operators import windows as W
-from tickerlake.plans import models, refine
+from tickerlake.plans import history, models, refine
 from tickerlake.plans.store import read_or_empty, write_table
 from tickerlake.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from tickerlake.session import input_key, table_path, use_utc, warehouse_root
@@ -441,6 +441,34 @@ def publish_layers(
     return models.publish_layers(spark, _quotes(spark, data_dir), root, database, as_of)
 
 
+# --- trade history and trading sessions -----------------------------------
+
+
+def merge_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all polls into the stored trade history: one row per ticker and market time, from the quote fetched last."""
+    return history.merge_quotes(_quotes(spark, data_dir), job_root(spark, "merge_ticks", data_dir))
+
+
+def close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's last price per ticker beside the previous close that the API reports in the next session."""
+    return trades.close_reconciliation(trades.ticks(_quotes(spark, data_dir)), read_table(spark, data_dir, "trading_calendar"))
+
+
+def market_breadth(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+    """Every ten minutes of each session: tickers above, below and at their previous close, and their mean change."""
+    return trades.market_breadth(trades.ticks(_quotes(spark, data_dir)), read_table(spark, data_dir, "trading_calendar"), minutes)
+
+
+def range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's price range in the newest session beside a forecast learned from earlier sessions."""
+    return trades.range_forecast(trades.ticks(_quotes(spark, data_dir)), read_table(spark, data_dir, "trading_calendar"))
+
+
+def rsi_zones(spark: SparkSession, data_dir: str, high: float = 70.0, low: float = 30.0) -> DataFrame:
+    """Each symbol's overbought and oversold episodes: runs of quotes whose RSI is at least 70, or at most 30."""
+    return zones.rsi_zones(_silver(spark, data_dir), high, low)
+
+
 # --- capture: responses, topic and landing --------------------------------
 
 
@@ -483,7 +511,7 @@ def consume_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_root(spark, "consume_to_landing", data_dir)
     records = stream_table(spark, data_dir, "topic_records")
     SI.await_all(SI.consume_topic(records, root, job_checkpoint(spark, "consume_to_landing", data_dir)))
-    raw = read_or_empty(spark, root, "raw", RAW_TOPIC_DDL)
+    raw = read_or_empty(spark, root, "raw", f"{RAW_TOPIC_DDL}, {SI.PART} string").where(F.col(SI.PART) == SI.READABLE)
     return raw.select("partition", "offset", "symbol", F.col("v").alias("payload"))
 
 
@@ -504,7 +532,15 @@ def load_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = job_root(spark, "load_landing_to_raw", data_dir)
     SI.load_waiting(read_table(spark, data_dir, "landing_objects"), root, through_silver=False)
-    return read_or_empty(spark, root, "raw", RAW_DDL).select("source_file", "line", "v", "archive_key")
+    return SI.loaded_rows(spark, root, "raw", RAW_DDL).select("source_file", "line", "v", "archive_key")
+
+
+def scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing area in runs every three minutes and return the log of the runs that found something."""
+    use_utc(spark)
+    root = job_root(spark, "scheduled_load", data_dir)
+    SI.load_waiting(read_table(spark, data_dir, "landing_objects"), root)
+    return SI.load_log(spark, root)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,11 +548,20 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = job_root(spark, "stream_ingest", data_dir)
     SI.load_waiting(read_table(spark, data_dir, "landing_objects"), root, through_silver=True)
-    return read_or_empty(spark, root, "silver", "source_file string, line int, " + SILVER_DDL).select(
+    return SI.loaded_rows(spark, root, "silver", "source_file string, line int, " + SILVER_DDL).select(
         "source_file", "line", *SILVER_COLUMNS
     )
 
 
+def replay_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find published messages that were never loaded and land them again, in a folder per symbol under ``to_load``."""
+    use_utc(spark)
+    root = job_root(spark, "replay_lost_messages", data_dir)
+    lost = write_table(replay.lost_messages(read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "loaded_messages")), root, "lost_messages")
+    lost.select("payload", "symbol").write.mode("overwrite").partitionBy("symbol").text(table_path(root, "to_load"))
+    return lost
+
+
 # --- streaming dashboard tables ------------------------------------------
 
 

@@ -52,6 +52,20 @@ def write_batch(df: DataFrame, root: str, name: str, partition_by: list[str]) ->
     )
 
 
+def replace_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by: list[str] | None = None) -> DataFrame:
+    """Write one batch of table ``name`` in place of whatever it held, and return it as stored.
+
+    Unlike ``write_batch`` this also replaces folders for which the batch has
+    no rows any more, so a batch may be repeated with other input.
+    """
+    path = f"{table_path(root, name)}/batch={batch_id}"
+    writer = balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, root: str, name: str, schema_ddl: str) -> DataFrame:
     """The stored table, or an empty one with ``schema_ddl`` when nothing was written yet."""
     path = table_path(root, name)

@@ -18,6 +18,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "topic_records": schema.TOPIC_RECORDS,
     "landing_objects": schema.LANDING_OBJECTS,
     "raw_quotes": schema.RAW_QUOTES,
+    "loaded_messages": schema.RAW_QUOTES,
 }
 
 
