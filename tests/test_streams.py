@@ -9,17 +9,20 @@ import pytest
 from tests.compare import diff_rows, spark_rows
 from tests.conftest import data_root
 from tickerlake.operators import gold, layers
-from tickerlake.plans import jobs
+from tickerlake.plans import jobs, models
 from tickerlake.sources.tables import read_table
-from tickerlake.streaming.gold import CANDLE_PARTS, candle_parts, live_candles, merge_candle_parts
+from tickerlake.streaming import partials
+from tickerlake.streaming.gold import CANDLE_PARTS, candle_parts, live_candles, merge_candle_parts, refreshed_tables
 from tickerlake.streaming.partials import add_partials
 
 
-def _split_quotes(folder: str, parts: int, first: int) -> tuple[str, list[pd.DataFrame]]:
+def _split_quotes(folder: str, parts: int, first: int, shuffled: bool = False) -> tuple[str, list[pd.DataFrame]]:
     """A scratch data folder holding the first ``first`` of ``parts`` files of quotes,
-    cut in event order so each symbol's quotes arrive in order."""
+    cut in event order so each symbol's quotes arrive in order, or ``shuffled``."""
     quotes = pd.read_parquet(os.path.join(data_root(), folder, "quotes.parquet"))
     quotes = quotes.sort_values(["market_timestamp", "fetched_at", "seq"], na_position="first", kind="mergesort")
+    if shuffled:
+        quotes = quotes.sample(frac=1, random_state=1)
     size = -(-len(quotes) // parts)
     chunks = [quotes.iloc[i * size : (i + 1) * size] for i in range(parts)]
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -81,21 +84,31 @@ def test_merged_partials_replace_their_parts(spark):
     assert not diff_rows(spark_rows(live_candles(spark, root).drop("is_final")), spark_rows(want))
 
 
-def test_stream_gold_refresh_equals_batch(spark):
-    target, chunks = _split_quotes("sf0.01", 2, 1)
-    jobs.stream_gold_refresh(spark, target)
-    _add(target, chunks, 1, 2)
-    counts = {r.relation: r.row_count for r in jobs.stream_gold_refresh(spark, target).collect()}
-    silver = _batch_silver(spark, "sf0.01")
-    frames = {
-        "silver": silver,
-        "last_quotes": gold.last_quotes(silver),
-        "candlestick_10min": gold.candlestick_10min(silver),
-        "heatmap_change_10min": gold.heatmap_change_10min(silver),
-        "avg_volatility_10min": gold.avg_volatility_10min(silver),
-        "rsi_index": gold.rsi_index(silver),
-    }
-    assert counts == {k: v.count() for k, v in frames.items()}
-    root = jobs.job_root(spark, "stream_gold_refresh", target)
-    stored = spark_rows(spark.read.parquet(os.path.join(root, "candlestick_10min")))
-    assert not diff_rows(stored, spark_rows(frames["candlestick_10min"]))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_rsi_equals_batch_for_any_arrival(spark, folder, monkeypatch):
+    monkeypatch.setattr(partials, "MERGE_EVERY", 2)
+    target, chunks = _split_quotes(folder, 4, 0, shuffled=True)
+    # The last part is a single late quote and a copy of it.
+    chunks[3] = chunks[3].iloc[[0, 0]]
+    for i in range(4):
+        _add(target, chunks, i, i + 1)
+        got = jobs.stream_rsi(spark, target)
+    want = gold.rsi_index(layers.silver_from_quotes(read_table(spark, target, "quotes")))
+    assert not diff_rows(spark_rows(got), spark_rows(want))
+    changed = spark.read.parquet(os.path.join(jobs.job_root(spark, "stream_rsi", target), "rsi_changes")).where("batch = 3").count()
+    assert 0 < changed <= 13
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_gold_refresh_equals_batch_after_every_load(spark, folder):
+    target, chunks = _split_quotes(folder, 3, 0, shuffled=True)
+    for i in range(3):
+        _add(target, chunks, i, i + 1)
+        counts = {r.relation: r.row_count for r in jobs.stream_gold_refresh(spark, target).collect()}
+        silver = layers.silver_from_quotes(read_table(spark, target, "quotes"))
+        want = {"silver": silver, **models.gold_frames(silver)}
+        found = refreshed_tables(spark, jobs.job_root(spark, "stream_gold_refresh", target))
+        for name, table in want.items():
+            rows = spark_rows(table)
+            assert counts[name] == len(rows)
+            assert name == "silver" or not diff_rows(spark_rows(found[name].select(table.columns)), rows), name

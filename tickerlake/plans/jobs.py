@@ -27,6 +27,7 @@ from tickerlake.sources import landing, responses, topic
 from tickerlake.sources.tables import read_table, stream_table
 from tickerlake.streaming import gold as SG
 from tickerlake.streaming import ingest as SI
+from tickerlake.streaming.rsi import live_rsi
 
 
 SILVER_DDL = (
@@ -584,16 +585,16 @@ def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each streamed quote's RSI from its symbol's stored last prices."""
+    """Emit the RSI of each streamed quote and correct it when a late quote changes it; returns the values that hold."""
     use_utc(spark)
     root = job_root(spark, "stream_rsi", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")
     SI.await_all(SG.rsi_stream(quotes, root, job_checkpoint(spark, "stream_rsi", data_dir)))
-    return read_or_empty(spark, root, "rsi_stream", SG.RSI_OUT).drop("batch")
+    return live_rsi(spark, root)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str, as_of=gold.DEFAULT_AS_OF) -> DataFrame:
-    """After each streamed batch, append silver and rewrite the five dashboard tables; returns their row counts."""
+    """After each streamed batch, append silver and bring the five dashboard tables up to date; returns their row counts."""
     use_utc(spark)
     root = job_root(spark, "stream_gold_refresh", data_dir)
     quotes = stream_table(spark, data_dir, "quotes")

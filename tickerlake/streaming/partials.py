@@ -34,10 +34,10 @@ def add_partials(
     name: str,
     schema_ddl: str,
     merge: Callable[[DataFrame], DataFrame],
-    merge_every: int = MERGE_EVERY,
+    merge_every: int | None = None,
 ) -> None:
     """Store a batch's partial results; ``merge`` combines those of equal keys into the same columns."""
     write_batch(partials.withColumn("batch", F.lit(batch_id)), root, name, ["batch"])
-    if (batch_id + 1) % merge_every == 0:
+    if (batch_id + 1) % (merge_every or MERGE_EVERY) == 0:
         stored = read_partials(partials.sparkSession, root, name, schema_ddl)
         write_batch(merge(stored).withColumn("batch", F.lit(batch_id)), root, f"{name}_merged", ["batch"])
