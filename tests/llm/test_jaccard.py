@@ -65,13 +65,30 @@ def test_large_neighbourhoods_are_cut_without_losing_links(spark, monkeypatch):
     assert sorted(map(tuple, got)) == brute(rows, 3, 80)
 
 
-def test_rare_and_frequent_fragments_sum_to_the_overlap():
+def test_a_passage_that_most_texts_share_brings_none_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TASK_NGRAMS", 100)  # so that each cluster has several fragments
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [passage + " " + " ".join(rng.choices([f"w{i}" for i in range(5000)], k=60)) for _ in range(60)]
+    rows = list(enumerate([*texts, *(t + " more" for t in texts[:20]), passage]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = jaccard.global_order(docs, 5)
+    assert jaccard.clusters(docs, order, 5, 80).count() == 40
+    got = jaccard.ngram_jaccard_components(docs, 5, 80).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got)) == brute(rows, 5, 80)
+
+
+def test_overlaps_of_fragments_sum_to_that_of_the_sets():
     rng = np.random.default_rng(5)
-    sets = [np.unique(rng.integers(0, 900, 300).astype(np.uint64)) for _ in range(120)]
-    linked = jaccard.linked_pairs(sets, 20)
-    for i, j in [(0, 1), (5, 80), (119, 3), (7, 7)]:
-        both = len(np.intersect1d(sets[i], sets[j]))
-        assert linked[i, j] == (100 * both >= 20 * (len(sets[i]) + len(sets[j]) - both))
+    sets = [np.unique(rng.integers(0, 900, 300).astype(np.uint64) << np.uint64(54)) for _ in range(120)]
+    counts = np.zeros(1 << jaccard.COUNT_BITS, np.int64)
+    for s in sets:
+        np.add.at(counts, s >> np.uint64(64 - jaccard.COUNT_BITS), 1)
+    order = jaccard.GlobalOrder(counts)
+    parts = [order.fragments(s, 3) for s in sets]
+    assert all(len(p) > 20 for part in parts for p in part)
+    found = sum(jaccard.overlaps([part[i] for part in parts]) for i in range(3))
+    assert found.tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
 
 
 def test_one_row_of_each_group_stays(spark):

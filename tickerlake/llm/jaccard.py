@@ -1,10 +1,13 @@
 """Exact joins of texts whose sets of word n-grams overlap.
 
-The n-grams have one global order, that of their hashes. It is cut into so
-many fragments that two sets similar enough to link must agree on a whole
-fragment; sets that agree on one become neighbours. Within a neighbourhood the
-n-grams, ordered by frequency, are cut into fragments again: the overlap of
-every pair is counted per fragment and summed. The result is exact.
+All n-grams have one global order, rare ones first. Two sets that are similar
+enough to link share one of the first few n-grams of each, so passages that many
+texts have in common bring no texts together. Sets that share such an n-gram
+meet in the cluster of the smallest set that has it.
+
+To compare the sets of a cluster, the global order is cut into fragments. The
+overlap of every pair is counted fragment by fragment in separate tasks, and
+summed. The result is exact.
 """
 
 from __future__ import annotations
@@ -16,16 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickerlake.llm.graph import components, shared_copy
 from tickerlake.llm.hashing import mix, shingle_sets
 
-#: n-grams, and texts, that one comparison task holds at most, but for a single longer text.
-TASK_NGRAMS = 4_000_000
-TASK_TEXTS = 4_000
-#: n-grams of one fragment when overlaps are counted, and texts up to which an n-gram counts as rare.
-FRAGMENT = 2_048
+#: n-grams of one fragment of a cluster, or of small clusters that share a task; and texts that are compared with each other at once.
+TASK_NGRAMS = 1_000_000
+TASK_TEXTS = 2_000
+#: n-grams are counted by the first bits of their hash; one table of counts has a megabyte at any size of the corpus.
+COUNT_BITS = 18
+PART = 4_096
+#: n-grams that are multiplied at once when overlaps are counted, and texts up to which an n-gram counts as rare.
+COLUMNS = 2_048
 RARE = 12
 
 
@@ -34,59 +39,57 @@ def set_hash(ngrams: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(ngrams), keepdims=True) + np.uint64(len(ngrams))).astype(np.int64)[0]) if len(ngrams) else 0
 
 
-def size_band(n: int, percent: int) -> int:
-    """Geometric band of a set size; sets that may link lie in the same band or in neighbouring ones."""
-    return int(math.floor(math.log(n) / math.log(100 / percent) + 1e-9))
+class GlobalOrder:
+    """The order of all n-grams: by how often those with the same first bits occur, then by hash."""
 
+    def __init__(self, counts: np.ndarray) -> None:
+        by_count = np.argsort(counts, kind="stable")
+        self.place = np.empty(len(counts), np.int64)
+        self.place[by_count] = np.arange(len(counts))
+        #: Share of all n-grams that come before those with the same first bits.
+        self.before = np.empty(len(counts))
+        self.before[by_count] = (np.cumsum(counts[by_count]) - counts[by_count]) / max(1, counts.sum())
 
-_COUNTS: dict[tuple[int, int], int] = {}
+    def first(self, ngrams: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` first of a set's n-grams, given in order of their hashes."""
+        return ngrams[np.argsort(self.place[ngrams >> np.uint64(64 - COUNT_BITS)], kind="stable")[:count]]
 
+    def fragments(self, ngrams: np.ndarray, count: int) -> list[np.ndarray]:
+        """A set's n-grams by fragment, with the order cut into ``count`` fragments of about the same weight."""
+        if count == 1:
+            return [ngrams]
+        fragment = (self.before[ngrams >> np.uint64(64 - COUNT_BITS)] * count).astype(int)
+        return [ngrams[fragment == i] for i in range(count)]
 
-def fragment_count(band: int, percent: int) -> int:
-    """Fragments for sets up to the top of ``band``: more than the n-grams in which a linked pair may differ.
 
-    Some more are added for fragments that stay empty by chance.
-    """
-    if (band, percent) in _COUNTS:
-        return _COUNTS[band, percent]
-    top = (100 / percent) ** (band + 1)
-    differ = int(2 * top * (100 - percent) / (100 + percent) + 1e-6)
-    count = differ + 1
-    low = top * percent / 100
-    while count < 4 * top and count - (empty := count * math.exp(-low / count)) < differ + 1 + 1.5 * math.sqrt(empty):
-        count += 1
-    _COUNTS[band, percent] = count if differ else 1
-    return _COUNTS[band, percent]
-
-
-def fragment_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's fragments, for its own size band and the next.
-
-    Two linked sets share at least one key. A set with so many empty fragments
-    that this would not follow adds a key for each of them.
-    """
-    if not len(ngrams):
-        return np.zeros(0, np.int64)
-    own = size_band(len(ngrams), percent)
-    scrambled, found = mix(ngrams), []
-    for band in (own, own + 1):
-        count = fragment_count(band, percent)
-        fragment = ((ngrams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        cut = np.concatenate([[0], np.flatnonzero(fragment[1:] != fragment[:-1]) + 1])
-        salt = np.uint64(band + 1) << np.uint64(32)
-        found.append(mix(np.add.reduceat(scrambled, cut) + mix(fragment[cut] + salt)))
-        differ = int(2 * (100 / percent) ** (band + 1) * (100 - percent) / (100 + percent) + 1e-6)
-        if len(cut) <= differ:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), fragment[cut])
-            found.append(mix(mix(empty + salt)))
-    return np.concatenate(found).astype(np.int64)
-
-
-def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Boolean matrix of the sets that link: ``100 * intersection >= percent * union``.
-
-    n-grams are cut by frequency into fragments. Rare ones add to the pairs
-    they occur in; each fragment of frequent ones adds a matrix product.
+def global_order(docs: DataFrame, words: int) -> GlobalOrder:
+    """Count the n-grams of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for s in shingle_sets(batch.column("text"), words):
+                np.add.at(counts, s >> np.uint64(64 - COUNT_BITS), 1)
+        parts = counts.reshape(-1, PART)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+
+    def total(table: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(c.as_py(), np.int64) for c in table.column("counts"))
+        return pa.table({"part": table.column("part")[:1], "counts": [counts.tobytes()]})
+
+    schema = "part int, counts binary"
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    parts = texts.mapInArrow(count, schema).groupBy("part").applyInArrow(total, schema)
+    counts = np.zeros((1 << COUNT_BITS) // PART * PART, np.int64)
+    for part, held in parts.collect():  # two megabytes in all
+        counts[part * PART : (part + 1) * PART] = np.frombuffer(held, np.int64)
+    return GlobalOrder(counts)
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each pair of sets shares.
+
+    Rare n-grams add to the pairs they occur in; frequent ones are multiplied as matrices.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -106,15 +109,14 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     at = np.searchsorted(often, max(2, rare + 1))
     owner, ngram = owner[at:], ngram[at:]
     column = np.cumsum(np.concatenate([[0], ngram[1:] != ngram[:-1]])) if len(ngram) else ngram
-    edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + FRAGMENT + 1, FRAGMENT))
+    edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + COLUMNS + 1, COLUMNS))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         if b > a:
             part = np.zeros((n, column[b - 1] - column[a] + 1), np.float32)
             part[owner[a:b], column[a:b] - column[a]] = 1
             overlap += part @ part.T
     np.fill_diagonal(overlap, sizes)
-    union = sizes[:, None] + sizes[None, :] - overlap
-    return 100 * overlap.astype(np.float64) >= percent * union
+    return overlap.astype(np.int32)
 
 
 def spanning_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,16 +135,12 @@ def spanning_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return moved, label[moved]
 
 
-def _batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in batches:
-        yield batch, list(shingle_sets(batch.column("text"), words))
-
-
 def ngram_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and the set's hash ``node`` for every row of ``docs``."""
 
     def run(batches):
-        for batch, sets in _batches(batches, words):
+        for batch in batches:
+            sets = list(shingle_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_hash, sets), pa.int64())],
                 ["doc_id", "n_shingles", "node"],
@@ -152,69 +150,108 @@ def ngram_sets(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, node long")
 
 
-def neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges ``a``, ``b`` between hashes of sets that agree on a fragment, a star for each shared fragment."""
+def clusters(docs: DataFrame, order: GlobalOrder, words: int, percent: int) -> DataFrame:
+    """Hashes of sets, ``node``, by the ``root`` they meet at: any two sets that link share a root.
 
-    def run(batches):
+    Of a set with n elements as many come first in the global order as a linked
+    set may lack, and one more. Such an n-gram leads all sets that have it among
+    their first to the smallest of them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(order)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for _, sets in _batches(batches, words):
-            keys, nodes = [], []
-            for s in sets:
+        for batch in batches:
+            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for s in shingle_sets(batch.column("text"), words):
                 node = set_hash(s)
                 if len(s) and node not in seen:
                     seen.add(node)
-                    keys.append(fragment_keys(s, percent))
+                    keys.append(shared.value.first(s, len(s) + 1 - -(-len(s) * percent // 100)))
                     nodes.append(np.full(len(keys[-1]), node))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "a"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
-    rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, a long")
-    return rows.withColumn("b", F.min("a").over(Window.partitionBy("key"))).where("a <> b").select("a", "b").distinct()
+    keys = shared_copy(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, node long"))
+    # An n-gram may occur in very many sets: its smallest is aggregated before it is joined back.
+    roots = shared_copy(keys.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root < last").drop("last"))
+    edges = keys.hint("merge").join(roots, "key").where("node <> root").select("node", "root").distinct()
+    return shared_copy(edges).transform(lambda e: e.unionByName(e.select(F.col("root").alias("node"), "root").distinct()))
 
 
-def _comparison_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Deal the members of each neighbourhood to comparison tasks so that any two that may link meet in one.
+def _tasks(members: DataFrame, percent: int) -> DataFrame:
+    """Deal the members of each cluster to comparisons of at most ``TASK_TEXTS`` texts so that any two that may link meet.
 
-    A neighbourhood that fits a task is one group. A larger one is cut by size
-    band, each text going to two bands, and a band that is still too large
-    into blocks that meet in pairs.
+    Larger clusters are cut by size band, each text going to two bands, and a
+    band that is still too large into blocks that meet in pairs.
     """
-    parts = F.ceil(F.greatest(F.sum("n_shingles") / TASK_NGRAMS, F.count("*") / TASK_TEXTS)).cast("long")
-    large = members.groupBy("root").agg(parts.alias("parts"))
+    blocks = F.ceil(F.count("*") / TASK_TEXTS).cast("long")
+    large = members.groupBy("root").agg(blocks.alias("parts"))
     band = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
     cut = members.join(large, "root").withColumn(
         "band", F.explode(F.when(F.col("parts") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))))
-    blocks = cut.groupBy("root", "band").agg((parts * F.when(parts > 1, 2).otherwise(1)).alias("blocks"))
+    sizes = cut.groupBy("root", "band").agg((blocks * F.when(blocks > 1, 2).otherwise(1)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long")))
                       .otherwise(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("own"))))
     return (
-        cut.join(blocks, ["root", "band"]).withColumn("own", own).withColumn("other", other)
-        .select("doc_id", "node", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+        cut.join(sizes, ["root", "band"]).withColumn("own", own).withColumn("other", other)
+        .select("doc_id", "node", "n_shingles", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
     )
 
 
 def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly the sets that links of ``percent`` or more connect."""
-    near = components(neighbours(docs, words, percent))
+    order = global_order(docs, words)
     one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    groups = _comparison_groups(shared_copy(
-        near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()).join(one_each, "node")), percent)
+    tasks = shared_copy(_tasks(shared_copy(clusters(docs, order, words, percent).join(one_each, "node")), percent))
+    packs = max(1, (tasks.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_NGRAMS)
+    fragments = tasks.groupBy("task").agg(F.ceil(F.sum("n_shingles") / TASK_NGRAMS).cast("int").alias("fragments"))
+    dealt = tasks.join(fragments, "task").withColumn("pack", F.pmod(F.xxhash64("task"), F.lit(packs)))
+    shared = docs.sparkSession.sparkContext.broadcast(order)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("node", "task", "pack", "fragments")]
+            for node, task, pack, count, s in zip(*columns, shingle_sets(batch.column("text"), words), strict=True):
+                if set_hash(s) == node:  # another text may have the same doc_id
+                    parts = shared.value.fragments(s, count)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([pack] * count), pa.array([task] * count), pa.array([node] * count), pa.array(range(count), pa.int32()),
+                         pa.array([p.tobytes() for p in parts])], ["pack", "task", "node", "fragment", "ngrams"])
+
+    def count(table: pa.Table) -> pa.Table:
+        rows = table.select(["task", "node", "ngrams", "pack"]).sort_by([("task", "ascending"), ("node", "ascending")])
+        task, node = rows.column("task").to_numpy(), rows.column("node").to_numpy()
+        once = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (node[1:] != node[:-1])]))
+        out = []
+        for held in np.split(once, np.flatnonzero(np.diff(task[once])) + 1):
+            found = overlaps([np.frombuffer(rows.column("ngrams")[int(i)].as_py(), np.uint64) for i in held])
+            out.append((rows.column("pack")[0].as_py(), int(task[held[0]]), node[held].tobytes(), found.tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                        ["pack", "task", "nodes", "overlaps"])
+
+    def link(table: pa.Table) -> pa.Table:
+        summed: dict[int, list[np.ndarray]] = {}
+        for task, nodes, counts in zip(*(table.column(c) for c in ("task", "nodes", "overlaps")), strict=True):
+            counts = np.frombuffer(counts.as_py(), np.int32)
+            if task.as_py() in summed:
+                summed[task.as_py()][1] += counts
+            else:
+                summed[task.as_py()] = [np.frombuffer(nodes.as_py(), np.int64), counts.copy()]
+        edges = [np.zeros((2, 0), np.int64)]
+        for nodes, counts in summed.values():
+            shared_ngrams = counts.reshape(len(nodes), -1).astype(np.int64)
+            sizes = shared_ngrams.diagonal()
+            a, b = spanning_edges(100 * shared_ngrams >= percent * (sizes[:, None] + sizes - shared_ngrams))
+            edges.append(np.stack([nodes[a], nodes[b]]))
+        a, b = np.concatenate(edges, axis=1)
+        return pa.table({"a": a, "b": b})
+
     # Members grow with the corpus: always a merge join, never a broadcast.
-    texts = groups.hint("merge").join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")), "doc_id")
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        wanted = table.column("node").to_numpy()
-        held = {}
-        for node, s in zip(wanted, (s for c in table.column("text").chunks for s in shingle_sets(c, words)), strict=True):
-            if node not in held and set_hash(s) == node:
-                held[node] = s
-        nodes = np.array(list(held), np.int64)
-        a, b = spanning_edges(linked_pairs(list(held.values()), percent)) if len(held) > 1 else (nodes[:0], nodes[:0])
-        return pa.table({"a": nodes[a.astype(int)], "b": nodes[b.astype(int)]})
-
-    return texts.groupBy("task").applyInArrow(compare, "a long, b long")
+    texts = dealt.hint("merge").join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")), "doc_id")
+    parts = texts.select("text", "node", "task", "pack", "fragments").mapInArrow(cut, "pack long, task long, node long, fragment int, ngrams binary")
+    counted = parts.groupBy("pack", "fragment").applyInArrow(count, "pack long, task long, nodes binary, overlaps binary")
+    return counted.groupBy("pack").applyInArrow(link, "a long, b long")
 
 
 def ngram_jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
