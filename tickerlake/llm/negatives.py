@@ -6,7 +6,8 @@ vectors are those with the largest. A cover tree gives each node a radius that
 covers all vectors below it, smaller from level to level, so the inner product
 of an anchor with any of them is known to within its length times that radius.
 A search descends into the most promising node first, skips nodes that lie
-outside its window and measures the vectors of the leaves exactly.
+outside its window and measures the vectors of the leaves exactly. The windows
+of a task descend side by side, so that a leaf is measured for many at once.
 
 The top level of the tree is common to all tasks and comes from a sample of
 bounded size. Each of its nodes is dealt to tasks in blocks of bounded size, and
@@ -15,7 +16,6 @@ an anchor goes only to the nodes that its window reaches.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,29 +83,46 @@ class CoverTree:
         self.centres = np.array(centres).reshape(len(centres), points.shape[1])
         self.radius = np.array(self.radius)
 
-    def search(self, at: np.ndarray, length: float, low: float, high: float, k: int, measure) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best of the scores that ``measure`` gives for the rows of leaves; it returns ids and scores.
+    def leaf_bounds(self, at: np.ndarray, length: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves, and the best score in each window that each may hold: -inf if the window misses it or a node above.
 
-        ``at`` holds the anchor's inner product with every centre, ``length`` the anchor's length.
+        ``at`` holds the inner product of each window's anchor with every centre, ``length`` the anchor's length.
         """
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        reach = length * self.radius * (1 + SLACK) + SLACK
-        best, worst = at + reach, at - reach
-        front = [(-min(best[0], high), 0)] if len(at) and best[0] >= low and worst[0] <= high else []
-        while front:
-            bound, node = heapq.heappop(front)
-            if len(scores) == k and -bound < scores[-1]:
-                break
-            for child in self.children[node]:
-                if best[child] >= low and worst[child] <= high:
-                    heapq.heappush(front, (-min(best[child], high), child))
-            if not self.children[node]:
-                found, value = measure(self.order[slice(*self.span[node])], low, high)
-                if len(found):
-                    ids, scores = np.concatenate([ids, found]), np.concatenate([scores, value])
-                    top = np.lexsort((ids, -scores))[:k]
-                    ids, scores = ids[top], scores[top]
-        return ids, scores
+        reach = length[:, None] * self.radius * (1 + SLACK) + SLACK
+        hit = (at + reach >= low[:, None]) & (at - reach <= high[:, None])
+        for node, children in enumerate(self.children):  # a node comes before its children
+            hit[:, children] &= hit[:, node, None]
+        leaves = np.array([node for node, children in enumerate(self.children) if not children])
+        return leaves, np.where(hit, np.minimum(at + reach, high[:, None]), -np.inf)[:, leaves]
+
+    def search(self, leaves: np.ndarray, bounds: np.ndarray, k: int, measure) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the ``k`` best scores of every window, and the scores; -1 and -inf where there are fewer.
+
+        All windows descend side by side, each into its most promising leaf
+        first, until no leaf left can better what it has. ``measure`` gives the
+        scores of some windows for the rows of a leaf, -inf for those outside;
+        rows with smaller numbers win ties.
+        """
+        rows, scores = np.full((len(bounds), k), -1), np.full((len(bounds), k), -np.inf)
+        order = np.argsort(-bounds, axis=1)
+        active = np.arange(len(bounds))
+        for turn in range(len(leaves)):
+            leaf = order[active, turn]
+            bound = bounds[active, leaf]
+            on = (bound > -np.inf) & (bound >= scores[active, -1])
+            active, leaf = active[on], leaf[on]
+            for at in np.unique(leaf):
+                windows, held = active[leaf == at], self.order[slice(*self.span[leaves[at]])]
+                value = np.concatenate([scores[windows], measure(windows, held)], axis=1)
+                least = np.partition(value, -k, axis=1)[:, -k, None]
+                window, column = np.nonzero((value >= least) & (value > -np.inf))
+                found, value = np.where(column < k, rows[windows[window], np.minimum(column, k - 1)], held[np.maximum(column - k, 0)]), value[window, column]
+                best = np.lexsort((found, -value, window))
+                window, found, value = window[best], found[best], value[best]
+                place = np.arange(len(window)) - np.searchsorted(window, window)
+                window, found, value, place = (x[place < k] for x in (window, found, value, place))
+                rows[windows[window], place], scores[windows[window], place] = found, value
+        return rows, scores
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -201,25 +218,29 @@ def _best(top: Top, placed: DataFrame, anchors: DataFrame, k: int, same_label: b
     longest = top.longest
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        ids, labels = held.column("vec_id").to_numpy(), held.column("label").to_numpy()
-        points, anchor_points = _matrix(held.column("point")), _matrix(asked.column("point"))
-        out = [[], [], [], []]
-        if len(ids) and len(anchor_points):
+        held = held.sort_by("vec_id")
+        ids, labels, points = held.column("vec_id").to_numpy(), held.column("label").to_numpy(), _matrix(held.column("point"))
+        anchors, anchor_labels, anchor_points = asked.column("vec_id").to_numpy(), asked.column("label").to_numpy(), _matrix(asked.column("point"))
+        windows = asked.column("windows").combine_chunks()
+        owner = np.repeat(np.arange(len(anchors)), windows.value_lengths().to_numpy(zero_copy_only=False))
+        positive, low, high = (windows.flatten().field(name) for name in ("positive_id", "low", "high"))
+        low, high = low.to_numpy(), high.to_numpy()
+
+        def measure(wanted: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            of = owner[wanted]
+            score = anchor_points[of] @ points[rows].T
+            fits = ((labels[rows] == anchor_labels[of, None]) == same_label) & (ids[rows] != anchors[of, None])
+            return np.where(fits & (score >= low[wanted, None]) & (score <= high[wanted, None]), score, -np.inf)
+
+        window = row = np.zeros(0, int)
+        score = np.zeros((0, k))
+        if len(ids) and len(owner):
             tree = CoverTree(augmented(points, longest))
             at = anchor_points @ tree.centres[:, :-1].T
-            for i, (anchor, label, windows) in enumerate(zip(*(asked.column(c).to_pylist() for c in ("vec_id", "label", "windows")), strict=True)):
-                point = anchor_points[i]
-
-                def measure(rows, low, high, anchor=anchor, label=label, point=point):
-                    score = points[rows] @ point
-                    fits = ((labels[rows] == label) == same_label) & (score >= low) & (score <= high) & (ids[rows] != anchor)
-                    return ids[rows[fits]], score[fits]
-
-                for w in windows:
-                    found, score = tree.search(at[i], float(np.linalg.norm(point)), w["low"], w["high"], k, measure)
-                    for column, values in zip(out, ([anchor] * len(found), [w["positive_id"]] * len(found), found, score), strict=True):
-                        column.extend(values)
-        return pa.table([pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)],
+            found, score = tree.search(*tree.leaf_bounds(at[owner], np.linalg.norm(anchor_points, axis=1)[owner], low, high), k, measure)
+            window, place = np.nonzero(found >= 0)
+            row, score = found[window, place], score[window, place]
+        return pa.table([pa.array(anchors[owner[window]]), positive.take(pa.array(window)), pa.array(ids[row]), pa.array(score.ravel())],
                         ["anchor_id", "positive_id", "vec_id", "score"])
 
     found = left.groupBy("node", "share", F.col("_parts").alias("part")).cogroup(
