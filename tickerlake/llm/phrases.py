@@ -31,7 +31,7 @@ SAMPLE_COUNT = 2
 #: A bitmap has some eight bits for each phrase, and at most two to this power: 16 MB.
 MOST_BITS = 27
 #: Bytes of text that are counted together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -138,7 +138,8 @@ def phrase_codes(texts: DataFrame, longest: int, now: np.ndarray | None = None,
                     codes, n = np.unique(found.codes[k][wanted], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
-    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    # Counts are summed by chunk already. Another sum within each task would hardly make them fewer, as most phrases are rare.
+    return texts.mapInArrow(run, "code long, n long").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def border_failures(frequent: DataFrame, longest: int, proposed: np.ndarray) -> DataFrame:
