@@ -106,7 +106,7 @@ def mixture(docs: DataFrame, weights: list[float], percent: float = 100, repeats
 def mixed(docs: DataFrame, weights: list[float], percent: float = 100, repeats: int = 1) -> DataFrame:
     """The rows of ``docs`` as often as ``mixture`` takes them, with the same columns."""
     takes = mixture(docs, weights, percent, repeats).where("copies > 0").select(
-        F.col("doc_id").alias("taken_id"), F.col("place").alias("taken_place"), "copies").distinct()
+        F.col("doc_id").alias("_taken_id"), F.col("place").alias("_taken_place"), F.col("copies").alias("_copies")).distinct()
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BUCKET_BITS * LEVELS)
-    joined = docs.join(takes, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (place == F.col("taken_place")))
-    return joined.withColumn("taken_id", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select([docs[c] for c in docs.columns])
+    joined = docs.join(takes, F.col("doc_id").eqNullSafe(F.col("_taken_id")) & (place == F.col("_taken_place")))
+    return joined.withColumn("_taken_id", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)

@@ -80,8 +80,8 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, seed: int = 0)
     return table, weights, bias
 
 
-def scored(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` with a column ``score``: the probability that ``label`` is 1, from the text alone.
+def scored(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = SAMPLE_ROWS, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``: the probability that ``label`` is 1, from the text alone.
 
     Learns from up to ``sample_rows`` rows of ``labels`` (``doc_id`` and the
     label, 0 or 1) chosen by hash; rows without a label or document are
@@ -89,7 +89,7 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_ro
     With two classes the softmax needs only the difference of the classes'
     outputs, a single number per table row, so scoring reads one small table.
 
-    All rows and columns of ``docs`` stay. Null and empty texts get the score
+    All rows and columns of ``docs`` stay, but for one of that name. Null and empty texts get the score
     of an average without vectors. Without any labelled text all scores are 0.5.
     """
     chosen = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1) AND labelled_id IS NOT NULL")
@@ -116,4 +116,4 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_ro
             scores.append(1 / (1 + np.exp(-(total / np.maximum(count, 1) + offset))))
         return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
-    return docs.withColumn("score", score(F.col("text").cast("string")))
+    return docs.withColumn(name, score(F.col("text").cast("string")))

@@ -11,6 +11,7 @@ BEGIN and END lines are found whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,8 +33,11 @@ HEX = re.compile("[0-9a-f]{32,}")
 TELLING = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "credential", "bearer", "private_key",
            "private key", "access_key", "access key", "auth", "passphrase", "pwd", "signature", "-----begin")
 TELLING_PATTERN = re.compile("(?ai:" + "|".join(map(re.escape, TELLING)) + ")")
-#: A run of 16 characters or more, with a digit, that doesn't begin inside a longer one.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=.~-]*[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_=.~-]{15,}")
+#: A candidate has 16 characters or more, with a digit, and begins where a name or value may begin.
+LEAST_CANDIDATE = 16
+RUN = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+BEGINS = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]")
+NO_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=.~-"
 #: The line before a private key, and its lines where they are cut off before the last.
 KEY_BEGINS = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
 KEY_LINES = re.compile(r"(?:(?:\s|\\[nr])*[A-Za-z0-9+/]{16,}={0,2})+")
@@ -41,6 +45,8 @@ KEY_LINE = re.compile("[A-Za-z0-9+/]{16,}={0,2}")
 #: Characters behind a telling word, or behind a secret found there, in which a candidate may begin, and characters of text it is compressed behind.
 REACH = 48
 SURROUNDINGS = 400
+#: Characters of a candidate that tell whether it compresses.
+MEASURED = 1_024
 #: Compressed bytes that a secret adds at least, in all and for each character; random strings add about 0.9 each.
 LEAST_BYTES = 12
 LEAST_RATE = 0.78
@@ -106,15 +112,42 @@ def key_spans(text: str) -> list[Span]:
     return found
 
 
-def surroundings(text: str, candidate: re.Match[str]) -> str:
-    """The text around ``candidate`` with its other copies blanked, so that a repeated secret is as new as a single one."""
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around a candidate with its other copies blanked, so that a repeated secret is as new as a single one."""
     # Copies may differ in a full stop behind them or a name before them.
-    core = max(re.split("[=.~]+", candidate[0]), key=len)
-    start, end, margin = candidate.start(), candidate.end(), SURROUNDINGS + len(core)
+    core = max(re.split("[=.~]+", text[start : min(end, start + MEASURED)]), key=len)
+    margin = SURROUNDINGS + len(core)
     before, after = (t.replace(core, " " * len(core)) for t in (text[max(0, start - margin) : start], text[end : end + margin]))
     return before[-SURROUNDINGS:] + after[:SURROUNDINGS]
 
 
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """Start and end of the stretches that ``spans`` cover, in order."""
+    out: list[tuple[int, int]] = []
+    for s in sorted(spans):
+        if out and s.start < out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], s.end)
+        else:
+            out.append((s.start, s.end))
+    return out
+
+
+class Candidates:
+    """The strings of a text that may be secrets, found in time that grows with the text alone."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        #: Begin and end of each run, and the end of its last digit.
+        self.runs = [(m.start(), m.end(), m.start() + len(m[0].rstrip(NO_DIGITS))) for m in RUN.finditer(text)]
+        self.ends = [end for _, end, _ in self.runs]
+
+    def within(self, run: int, at: int, reach: int) -> tuple[int, int] | None:
+        """Start and end of the candidate in a run, if it begins behind ``at`` and within ``reach``."""
+        start, end, digit = self.runs[run]
+        begin = BEGINS.search(self.text, max(start, at), min(end, reach + 1))
+        return (begin.start(), end) if begin and end - begin.start() >= LEAST_CANDIDATE and digit > begin.start() else None
+
+
 class NoveltyMeter:
     """Counts the compressed bytes that a string adds to the text around it."""
 
@@ -133,21 +166,33 @@ class NoveltyMeter:
         if not any(word in lower for word in TELLING):
             return []
         keys = key_spans(text) if "-----BEGIN" in text else []
-        known = known + keys
-        found: dict[int, Span] = {}
+        taken = _merged(known + keys)
+        starts = [start for start, _ in taken]
+        candidates, found, plain = Candidates(text), {}, set()
         for telling in TELLING_PATTERN.finditer(text):
-            reach = telling.end() + REACH
-            for m in CANDIDATE.finditer(text, telling.end()):
+            at, reach = telling.end(), telling.end() + REACH
+            for run in range(bisect_right(candidates.ends, at), len(candidates.runs)):
+                if candidates.runs[run][0] > reach:
+                    break
+                start, end = candidates.within(run, at, reach) or (-1, -1)
                 # What follows a string that was found before has been measured with it.
-                if m.start() > reach or m.start() in found:
+                if start in found:
                     break
-                if any(s.start < m.end() and m.start() < s.end for s in known):
+                before = bisect_left(starts, end) - 1
+                if start < 0 or start in plain or (before >= 0 and taken[before][1] > start):
                     continue
-                if self.added_bytes(surroundings(text, m), m[0]) >= max(LEAST_BYTES, LEAST_RATE * len(m[0])):
-                    found[m.start()] = Span(m.start(), 3, m.end())
-                    reach = m.end() + REACH
+                if self.is_novel(text, start, end):
+                    found[start] = Span(start, 3, end)
+                    reach = end + REACH
+                else:
+                    plain.add(start)
         return keys + list(found.values())
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        """Whether a candidate adds nearly as many bytes as a random string would."""
+        measured = text[start : min(end, start + MEASURED)]
+        return self.added_bytes(surroundings(text, start, end), measured) >= max(LEAST_BYTES, LEAST_RATE * len(measured))
+
 
 def secret_spans(docs: DataFrame) -> DataFrame:
     """All findings in every row of ``docs`` (``doc_id``, ``text``).

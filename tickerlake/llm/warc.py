@@ -195,7 +195,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
-    """All records of the ``archives`` (``path``) that were written to ``folder``, one task or more per archive.
+    """All records of the ``archives`` (``path``) that were written to ``folder``, one task per archive.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_bytes``, ``payload_digest`` and ``payload``, which is null for
@@ -221,5 +221,6 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in records], t) for i, t in enumerate(types)],
                                           ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(
+    # With a number of its own, adaptive execution doesn't merge the few paths into one task.
+    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInArrow(
         run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
