@@ -26,7 +26,7 @@ MIX_PERCENT = 80
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(table_file(data_dir, "labels"))
-    return quality.scored(docs, labels).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return quality.scored(docs, labels, name="_quality").where(F.col("_quality") >= LEAST_QUALITY).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
