@@ -7,7 +7,8 @@ meet in the cluster of the smallest set that has it.
 
 To compare the sets of a cluster, the global order is cut into fragments. The
 overlap of every pair is counted fragment by fragment in separate tasks, and
-summed. The result is exact.
+summed. A first small fragment, which every set carries along, shows which sets
+differ too much from all others of their cluster. The result is exact.
 """
 
 from __future__ import annotations
@@ -135,19 +136,28 @@ def spanning_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return moved, label[moved]
 
 
+def probe(ngrams: np.ndarray) -> np.ndarray:
+    """The fragment that a set carries along: a quarter of its n-grams, half of their bits.
+
+    Different n-grams may look the same there. That makes sets look more alike, never less.
+    """
+    return (ngrams[ngrams & np.uint64(3) == 0] >> np.uint64(32)).astype(np.uint32)
+
+
 def ngram_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the set's hash ``node`` for every row of ``docs``."""
+    """``doc_id``, ``n_shingles``, the set's hash ``node`` and its ``probe`` for every row of ``docs``."""
 
     def run(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_hash, sets), pa.int64())],
-                ["doc_id", "n_shingles", "node"],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_hash, sets), pa.int64()),
+                 pa.array([probe(s).tobytes() for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "node", "probe"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, node long")
+        run, "doc_id long, n_shingles long, node long, probe binary")
 
 
 def clusters(docs: DataFrame, order: GlobalOrder, words: int, percent: int) -> DataFrame:
@@ -195,18 +205,42 @@ def _tasks(members: DataFrame, percent: int) -> DataFrame:
                       .otherwise(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("own"))))
     return (
         cut.join(sizes, ["root", "band"]).withColumn("own", own).withColumn("other", other)
-        .select("doc_id", "node", "n_shingles", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+        .select("doc_id", "node", "n_shingles", "probe", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
     )
 
 
+def _packed(tasks: DataFrame) -> DataFrame:
+    """``tasks`` with a column ``pack``, by which small comparisons share a Spark task."""
+    packs = max(1, (tasks.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_NGRAMS)
+    return tasks.withColumn("pack", F.pmod(F.xxhash64("task"), F.lit(packs)))
+
+
+def _possible(tasks: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``tasks`` whose probe doesn't rule out a link to every other set of the comparison."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("task")
+        sizes, task = table.column("n_shingles").to_numpy(), table.column("task").to_numpy()
+        keep = np.zeros(len(table), bool)
+        for held in np.split(np.arange(len(table)), np.flatnonzero(np.diff(task)) + 1):
+            probes = overlaps([np.unique(np.frombuffer(p.as_py(), np.uint32)) for p in table.column("probe")[held[0] : held[-1] + 1]])
+            both, n = probes.diagonal()[:, None] + probes.diagonal(), sizes[held]
+            # Linked sets differ in so many n-grams at most, and so do parts of them.
+            near = ((100 + percent) * (both - 2 * probes) <= (100 - percent) * (n[:, None] + n)) & (100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n))
+            keep[held] = near.sum(axis=1) > 1
+        return table.select(["doc_id", "node", "n_shingles", "task"]).filter(pa.array(keep))
+
+    return _packed(tasks).groupBy("pack").applyInArrow(run, "doc_id long, node long, n_shingles long, task long")
+
+
 def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly the sets that links of ``percent`` or more connect."""
     order = global_order(docs, words)
-    one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    tasks = shared_copy(_tasks(shared_copy(clusters(docs, order, words, percent).join(one_each, "node")), percent))
-    packs = max(1, (tasks.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_NGRAMS)
+    one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("probe").alias("probe"))
+    members = shared_copy(clusters(docs, order, words, percent).join(one_each, "node"))
+    tasks = shared_copy(_possible(shared_copy(_tasks(members, percent)), percent))
     fragments = tasks.groupBy("task").agg(F.ceil(F.sum("n_shingles") / TASK_NGRAMS).cast("int").alias("fragments"))
-    dealt = tasks.join(fragments, "task").withColumn("pack", F.pmod(F.xxhash64("task"), F.lit(packs)))
+    dealt = _packed(tasks).join(fragments, "task")
     shared = docs.sparkSession.sparkContext.broadcast(order)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
