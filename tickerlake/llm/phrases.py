@@ -30,8 +30,10 @@ SAMPLE_ONE_IN = 4
 SAMPLE_COUNT = 2
 #: A bitmap has some eight bits for each phrase, and at most two to this power: 16 MB.
 MOST_BITS = 27
-#: Bytes of text that are counted together.
+#: Bytes of text that are read together, and phrases that a task counts before it hands them on.
 CHUNK_BYTES = 1 << 20
+HELD_CODES = 4_000_000
+HELD_PHRASES = 1_000_000
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -122,8 +124,14 @@ def phrase_codes(texts: DataFrame, longest: int, now: np.ndarray | None = None,
     """
     sets = texts.sparkSession.sparkContext.broadcast((now, before))
 
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = sets.value
+        held: list[np.ndarray] = []
         for batch in batches:
             for found, _ in _phrases(batch, longest):
                 for k in range(longest):
@@ -135,10 +143,12 @@ def phrase_codes(texts: DataFrame, longest: int, now: np.ndarray | None = None,
                         wanted = found.whole[k]
                     else:
                         continue
-                    codes, n = np.unique(found.codes[k][wanted], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+                    held.append(found.codes[k][wanted])
+                if sum(map(len, held)) > HELD_CODES:
+                    yield counted(held)
+        yield counted(held)
 
-    # Counts are summed by chunk already. Another sum within each task would hardly make them fewer, as most phrases are rare.
+    # Tasks have summed already; as most phrases are rare, Spark's own sum before the shuffle would hardly make them fewer.
     return texts.mapInArrow(run, "code long, n long").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
 
 
@@ -161,21 +171,32 @@ def named_phrases(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataF
     The empty phrase of each language occurs once for each word.
     """
     marks = texts.sparkSession.sparkContext.broadcast(frequent)
+    schema = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
+
+    def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = pa.Table.from_batches(held, schema).group_by(NAMES[:3]).aggregate([("n", "sum")]).rename_columns(NAMES)
+        held.clear()
+        yield from total.to_batches(HELD_PHRASES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             for found, langs in _phrases(batch, longest):
                 words = pa.table({"lang": langs, "n": np.bincount(found.text, minlength=len(langs))}).group_by("lang").aggregate([("n", "sum")])
                 nothing = [pa.array(np.zeros(len(words), np.int32)), pa.array([""] * len(words))]
-                yield pa.RecordBatch.from_arrays([words["lang"].combine_chunks(), *nothing, words["n_sum"].combine_chunks()], NAMES)
+                held.append(pa.RecordBatch.from_arrays([words["lang"].combine_chunks(), *nothing, words["n_sum"].combine_chunks()], schema=schema))
                 for k in range(longest):
                     at = np.flatnonzero(found.whole[k] & _marked(marks.value, found.codes[k]))
                     _, first, n = np.unique(found.codes[k][at], return_index=True, return_counts=True)
                     at = at[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(found.text[at])), pa.array(np.full(len(at), k + 1, np.int32)), found.texts(k, at), pa.array(n)], NAMES)
-
-    return texts.mapInArrow(run, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+                    held.append(pa.RecordBatch.from_arrays(
+                        [langs.take(pa.array(found.text[at])), pa.array(np.full(len(at), k + 1, np.int32)), found.texts(k, at), pa.array(n)], schema=schema))
+                if sum(map(len, held)) > HELD_PHRASES:
+                    yield from counted(held)
+        yield from counted(held)
+
+    rows = texts.mapInArrow(run, "lang string, words int, phrase string, n long")
+    return rows.repartition("lang", "words", "phrase").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sample_one_in: int = SAMPLE_ONE_IN) -> DataFrame:
