@@ -47,10 +47,10 @@ NEARLY_ALL = 0.95
 #: Text beside the body of an article belongs to it if it is as long as this or ends like a sentence.
 PROSE_CHARS = 40
 SENTENCE_ENDS = tuple(".!?:…。！？")
-#: An element with more than half of a page's text, and this many characters, is never left out for its name.
-ARTICLE_CHARS = 200
+#: An element with a larger share of a page's text is never left out for its name.
+MOST_SHARE = 2 / 3
 #: Paths by votes that are tried on a page before the page's own choice.
-PATHS_PER_HOST = 8
+PATHS_PER_HOST = 64
 
 
 class Block(NamedTuple):
@@ -97,7 +97,7 @@ class PageReader(HTMLParser):
                 total += size
                 for i in doubtful:
                     held[i] += size
-        out = {i for i, size in enumerate(held) if size <= total / 2 or size < ARTICLE_CHARS}
+        out = {i for i, size in enumerate(held) if size <= MOST_SHARE * total}
         for around, headline, parts in self.read:
             if text := " ".join("".join([t for t, doubtful in parts if not doubtful or out.isdisjoint(doubtful)]).split()):
                 self.blocks.append(Block(around, text, headline))

@@ -36,6 +36,20 @@ THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRI
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_GNU = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} License as published
+by the Free Software Foundation, either version {2} of the License, or (at your option) any later version."""
+
+#: Licences that one line with their SPDX identifier names.
+SPDX = ("0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CC-BY-4.0",
+        "CC-BY-SA-4.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only",
+        "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib")
+
 #: Public licence texts and the notices by which texts name their licence.
 TEMPLATES = (
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -51,9 +65,14 @@ TEMPLATES = (
     Template("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    Template("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
-    GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-    option) any later version."""),
+    Template("GPL-3.0-or-later", _GNU.format("program", "General Public", "3")),
+    Template("GPL-2.0-or-later", _GNU.format("program", "General Public", "2")),
+    Template("AGPL-3.0-or-later", _GNU.format("program", "Affero General Public", "3")),
+    Template("LGPL-3.0-or-later", _GNU.format("library", "Lesser General Public", "3")),
+    Template("LGPL-3.0-or-later", _GNU.format("program", "Lesser General Public", "3")),
+    Template("LGPL-2.1-or-later", _GNU.format("library", "Lesser General Public", "2.1")),
+    Template("BSD-3-Clause", f"{_BSD} {_BSD_NAMES}"),  # before the shorter text that it contains, as ties go to the earlier one
+    Template("BSD-2-Clause", _BSD),
     Template("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     Template("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
     MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
@@ -63,7 +82,10 @@ TEMPLATES = (
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     Template("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     Template("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *(Template(name, f"SPDX-License-Identifier: {name}") for name in SPDX),
 )
+#: Matches on either side, by where they begin, that a match within a longer text is compared with.
+NEIGHBOURS = 40
 
 
 def word_pairs(text: str) -> list[str]:
@@ -147,21 +169,25 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
     def runs(words: Column) -> Column:
         """Matches of runs of words as long as a template, without those that overlap a better one."""
         def around(at: Column) -> Column:
-            found = F.array().cast("array<struct<start: int, size: int>>")
+            found = F.array().cast("array<bigint>")  # where a run starts, and its number of words in the last 16 bits
             for word, places in anchors.items():
-                run = F.array(*[F.struct(F.greatest(at - offset, F.lit(0)).alias("start"), F.lit(size).alias("size")) for offset, size in sorted(places)])
+                run = F.array(*[F.shiftleft(F.greatest(at - offset, F.lit(0)).cast("long"), 16) + size for offset, size in sorted(places)])
                 found = F.when(F.get(words, at) == word, run).otherwise(found)
             return found
 
         places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(list(anchors)))
         each = F.array_distinct(F.flatten(F.transform(places, around)))
-        scored = F.transform(each, lambda r: F.struct(_let(_pairs(F.slice(words, r.start + 1, r.size)), best_match).alias("best"), (-r.start).alias("before"), (-r.size).alias("short")))
-        better = lambda a, b: (a > b) & (-a.before < -b.before - b.short) & (-b.before < -a.before - a.short)
-        return _let(F.filter(scored, lambda r: r.best.score >= least), lambda s: F.transform(F.filter(s, lambda r: ~F.exists(s, lambda o: better(o, r))), lambda r: r.best))
+        start, size = lambda r: F.shiftright(r, 16).cast("int"), lambda r: r.bitwiseAND(F.lit(65_535)).cast("int")
+        scored = F.transform(each, lambda r: F.struct(_let(_pairs(F.slice(words, start(r) + 1, size(r))), best_match).alias("best"), (-start(r)).alias("before"), (-size(r)).alias("short")))
+        better = lambda a, b: (F.struct(a.best, a.before, a.short) > F.struct(b.best, b.before, b.short)) & (a.start < b.start - b.short) & (b.start < a.start - a.short)
+        near = lambda s, i: F.slice(s, F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.lit(2 * NEIGHBOURS + 1))
+        in_order = F.sort_array(F.transform(F.filter(scored, lambda r: r.best.score >= least), lambda r: F.struct((-r.before).alias("start"), r.best.alias("best"), r.before.alias("before"), r.short.alias("short"))))
+        return _let(in_order, lambda s: F.transform(F.filter(s, lambda r, i: ~F.exists(near(s, i), lambda o: better(o, r))), lambda r: r.best))
 
     def with_runs(text: Column, found: Column) -> Column:
         words = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
-        return F.concat(found, F.filter(_let(words, runs), lambda r: ~F.exists(found, lambda m: m.license == r.license)))
+        mark = lambda matches, inner: F.transform(matches, lambda m: F.struct(m.license.alias("license"), m.score.alias("score"), F.lit(inner).alias("inner")))
+        return F.concat(mark(found, False), mark(_let(words, runs), True))
 
     # One expression from text to findings, with each step bound to a name: apart, filters would repeat the steps below them.
     least_pairs, most_pairs = min(low for low, _ in bounds), max(high for _, high in bounds)
@@ -169,4 +195,5 @@ def license_findings(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATE
     matches = _let(plain, lambda t: _let(F.filter(F.transform(passages(t), match), lambda m: m.score >= least), lambda found: with_runs(t, found)))
     worded = docs.where(may_match(F.lower(F.col("text").cast("string"))))
     found = worded.select("doc_id", F.explode(matches).alias("best"))
-    return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.score").alias("score"), F.count("*").alias("passages"))
+    return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(
+        F.max("best.score").alias("score"), F.coalesce(F.expr("nullif(count_if(NOT best.inner), 0)"), F.count("*")).alias("passages"))
