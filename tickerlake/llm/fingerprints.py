@@ -94,6 +94,15 @@ def as_text(samples: Column) -> Column:
     return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
 
 
+def _bounds_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are less than ``value``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) < value, at + step).otherwise(at))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) dealt to groups of neighbours in ascending ``doc_id``.
 
@@ -103,11 +112,11 @@ def with_next(docs: DataFrame) -> DataFrame:
     is found in its own group. Rows without an id come last; of equal ids the
     smaller text is first.
     """
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    groups = max(1, min(MOST_GROUPS, rows // GROUP_ROWS))
-    width = (high - low) // groups + 1
-    placed = docs.withColumn("group", F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / width), F.lit(groups)).cast("long"))
+    groups = max(1, min(MOST_GROUPS, docs.count() // GROUP_ROWS))
+    # At most MOST_GROUPS numbers; the error in a group's size is a tenth of it.
+    shares = [i / groups for i in range(1, groups)] or [0.5]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, 10 * groups + 100).alias("ids")).first()["ids"] or []
+    placed = docs.withColumn("group", F.when(F.col("doc_id").isNull(), len(bounds) + 1).otherwise(_bounds_below(F.col("doc_id"), sorted(set(bounds)))))
     placed = placed.withColumn("place", F.struct(F.lit(0).alias("round"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "text"))
     # One row for each group, of which there are at most MOST_GROUPS.
     firsts = placed.groupBy("group").agg(F.min("doc_id").alias("first_id"))
