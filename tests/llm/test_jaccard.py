@@ -3,11 +3,13 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tickerlake.llm import jaccard
+from tickerlake.session import checkpoint_root
 
 
 def brute(rows, words, percent):
@@ -91,6 +93,34 @@ def test_overlaps_of_fragments_sum_to_that_of_the_sets():
     assert found.tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
 
 
+def test_sketches_rule_out_no_link():
+    rng = np.random.default_rng(6)
+    sets = []
+    for size in (1, 2, 9, 10, 63, 66, 500, 530, 4000, 4200):
+        base = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        sets += [np.unique(np.concatenate([base[lost:], rng.integers(0, 1 << 63, lost).astype(np.uint64)])) for lost in (0, 0, size // 20, size // 8, size)]
+    sets += [np.unique(np.concatenate([sets[-5], rng.integers(0, 1 << 63, 300).astype(np.uint64)]))]  # a sketch twice as long
+    possible = jaccard.may_link([jaccard.sketch(s) for s in sets], np.array([len(s) for s in sets]), 80)
+    links = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    assert links.sum() > 100
+    assert not (links & ~possible).any()
+    assert possible.sum() < 1.5 * links.sum()
+
+
+def test_texts_that_share_many_short_passages_take_little_room(spark):
+    rng = random.Random(8)
+    passages = [" ".join(f"p{i}x{j}" for j in range(40)) for i in range(500)]
+    texts = [" ".join(rng.sample(passages, 20)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = stored()
+    assert jaccard.ngram_jaccard_components(docs, 3, 90).where("doc_id <> component_id").count() == 0
+    assert stored() - before < sum(map(len, texts)) / 5
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text, "b"), (1, text, "a"), (1, text, "a"), (2, "other words entirely here now", None), (4, None, "c")]

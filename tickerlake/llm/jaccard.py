@@ -7,8 +7,8 @@ meet in the cluster of the smallest set that has it.
 
 To compare the sets of a cluster, the global order is cut into fragments. The
 overlap of every pair is counted fragment by fragment in separate tasks, and
-summed. A first small fragment, which every set carries along, shows which sets
-differ too much from all others of their cluster. The result is exact.
+summed. Before that, a sketch of a bit or two for each n-gram shows which sets
+differ too much to link. Only the others' texts are sent. The result is exact.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.graph import components, shared_copy
@@ -33,6 +34,8 @@ PART = 4_096
 #: n-grams that are multiplied at once when overlaps are counted, and texts up to which an n-gram counts as rare.
 COLUMNS = 2_048
 RARE = 12
+#: Bytes of sketches that are compared at once.
+SKETCH_BYTES = 256
 
 
 def set_hash(ngrams: np.ndarray) -> int:
@@ -136,28 +139,52 @@ def spanning_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return moved, label[moved]
 
 
-def probe(ngrams: np.ndarray) -> np.ndarray:
-    """The fragment that a set carries along: a quarter of its n-grams, half of their bits.
+def sketch(ngrams: np.ndarray) -> np.ndarray:
+    """One bit for each value of the n-grams' last bits: whether an odd number of n-grams has it.
 
-    Different n-grams may look the same there. That makes sets look more alike, never less.
+    There are at least as many bits as n-grams. Two sketches differ in no more
+    bits than their sets in n-grams. The halves of a sketch, combined by
+    exclusive or, are the set's sketch of half the size.
     """
-    return (ngrams[ngrams & np.uint64(3) == 0] >> np.uint64(32)).astype(np.uint32)
+    size = max(64, 1 << (len(ngrams) - 1).bit_length())
+    return np.packbits(np.bincount((ngrams & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1)
+
+
+def may_link(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of sets, of ``sizes`` n-grams, whether their sketches leave a link possible."""
+    lengths = np.array([len(s) for s in sketches])
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        other = np.flatnonzero((lengths >= length) & (sizes * percent <= 100 * sizes[own].max()))
+        folded = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, length), axis=0) for i in other])
+        at = np.searchsorted(other, own)
+        differ = np.zeros((len(own), len(other)), np.int64)
+        for start in range(0, length, SKETCH_BYTES):
+            signs = 1 - 2 * np.unpackbits(folded[:, start : start + SKETCH_BYTES], axis=1).astype(np.float32)
+            differ += ((signs.shape[1] - signs[at] @ signs.T) / 2).astype(np.int64)
+        small, large = np.minimum(sizes[own][:, None], sizes[other]), np.maximum(sizes[own][:, None], sizes[other])
+        # Linked sets differ in so many n-grams at most.
+        found = ((100 + percent) * differ <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
+        near[np.ix_(own, other)] |= found
+        near[np.ix_(other, own)] |= found.T
+    return near
 
 
 def ngram_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's hash ``node`` and its ``probe`` for every row of ``docs``."""
+    """``doc_id``, ``n_shingles``, the set's hash ``node`` and its ``sketch`` for every row of ``docs``."""
 
     def run(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_hash, sets), pa.int64()),
-                 pa.array([probe(s).tobytes() for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "node", "probe"],
+                 pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "node", "sketch"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, node long, probe binary")
+        run, "doc_id long, n_shingles long, node long, sketch binary")
 
 
 def clusters(docs: DataFrame, order: GlobalOrder, words: int, percent: int) -> DataFrame:
@@ -181,11 +208,10 @@ def clusters(docs: DataFrame, order: GlobalOrder, words: int, percent: int) -> D
                     nodes.append(np.full(len(keys[-1]), node))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
-    keys = shared_copy(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, node long"))
-    # An n-gram may occur in very many sets: its smallest is aggregated before it is joined back.
-    roots = shared_copy(keys.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root < last").drop("last"))
-    edges = keys.hint("merge").join(roots, "key").where("node <> root").select("node", "root").distinct()
-    return shared_copy(edges).transform(lambda e: e.unionByName(e.select(F.col("root").alias("node"), "root").distinct()))
+    keys = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, node long")
+    root = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    edges = shared_copy(keys.select("node", root.alias("root")).where("node <> root").distinct())
+    return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
 
 
 def _tasks(members: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +231,7 @@ def _tasks(members: DataFrame, percent: int) -> DataFrame:
                       .otherwise(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("own"))))
     return (
         cut.join(sizes, ["root", "band"]).withColumn("own", own).withColumn("other", other)
-        .select("doc_id", "node", "n_shingles", "probe", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+        .select("doc_id", "node", "n_shingles", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
     )
 
 
@@ -215,52 +241,72 @@ def _packed(tasks: DataFrame) -> DataFrame:
     return tasks.withColumn("pack", F.pmod(F.xxhash64("task"), F.lit(packs)))
 
 
-def _possible(tasks: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``tasks`` whose probe doesn't rule out a link to every other set of the comparison."""
+def _possible(tasks: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Smaller comparisons, of the sets that ``tasks`` brings together and ``sketches`` leaves a way to link up.
+
+    Sets that meet in several places in the same company are compared once.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("task")
-        sizes, task = table.column("n_shingles").to_numpy(), table.column("task").to_numpy()
+        sizes, task, node = (table.column(c).to_numpy() for c in ("n_shingles", "task", "node"))
+        group = np.zeros(len(table), np.int64)
         keep = np.zeros(len(table), bool)
         for held in np.split(np.arange(len(table)), np.flatnonzero(np.diff(task)) + 1):
-            probes = overlaps([np.unique(np.frombuffer(p.as_py(), np.uint32)) for p in table.column("probe")[held[0] : held[-1] + 1]])
-            both, n = probes.diagonal()[:, None] + probes.diagonal(), sizes[held]
-            # Linked sets differ in so many n-grams at most, and so do parts of them.
-            near = ((100 + percent) * (both - 2 * probes) <= (100 - percent) * (n[:, None] + n)) & (100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n))
-            keep[held] = near.sum(axis=1) > 1
-        return table.select(["doc_id", "node", "n_shingles", "task"]).filter(pa.array(keep))
+            near = may_link([np.frombuffer(s.as_py(), np.uint8) for s in table.column("sketch")[held[0] : held[-1] + 1]], sizes[held], percent)
+            some = np.flatnonzero(near.sum(axis=1) > 1)
+            label = np.arange(len(some))
+            moved, to = spanning_edges(near[np.ix_(some, some)])
+            label[moved] = to
+            keep[held[some]] = True
+            for first in np.unique(label):
+                members = held[some[label == first]]
+                group[members] = set_hash(node[members].astype(np.uint64))
+        return table.select(["doc_id", "node", "n_shingles"]).append_column("task", pa.array(group)).filter(pa.array(keep))
 
-    return _packed(tasks).groupBy("pack").applyInArrow(run, "doc_id long, node long, n_shingles long, task long")
+    return _packed(tasks).join(sketches, "node").groupBy("pack").applyInArrow(run, "doc_id long, node long, n_shingles long, task long").distinct()
 
 
 def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly the sets that links of ``percent`` or more connect."""
     order = global_order(docs, words)
-    one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("probe").alias("probe"))
+    one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
     members = shared_copy(clusters(docs, order, words, percent).join(one_each, "node"))
-    tasks = shared_copy(_possible(shared_copy(_tasks(members, percent)), percent))
+    sketches = sets.groupBy("node").agg(F.first("sketch").alias("sketch"))
+    tasks = shared_copy(_possible(shared_copy(_tasks(members, percent)), sketches, percent))
     fragments = tasks.groupBy("task").agg(F.ceil(F.sum("n_shingles") / TASK_NGRAMS).cast("int").alias("fragments"))
     dealt = _packed(tasks).join(fragments, "task")
     shared = docs.sparkSession.sparkContext.broadcast(order)
+    part = "pack long, task long, node long, fragment int, text string, ngrams binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the sets of large comparisons; texts take less room than their n-grams, so the others go as they are."""
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("node", "task", "pack", "fragments")]
-            for node, task, pack, count, s in zip(*columns, shingle_sets(batch.column("text"), words), strict=True):
+            whole = batch.filter(pc.equal(batch.column("fragments"), 1))
+            yield pa.RecordBatch.from_arrays(
+                [*(whole.column(c) for c in ("pack", "task", "node")), pa.array(np.zeros(len(whole), np.int32)), whole.column("text"),
+                 pa.nulls(len(whole), pa.binary())], ["pack", "task", "node", "fragment", "text", "ngrams"])
+            large = batch.filter(pc.greater(batch.column("fragments"), 1))
+            columns = [large.column(c).to_pylist() for c in ("node", "task", "pack", "fragments")]
+            for node, task, pack, count, s in zip(*columns, shingle_sets(large.column("text"), words), strict=True):
                 if set_hash(s) == node:  # another text may have the same doc_id
                     parts = shared.value.fragments(s, count)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([pack] * count), pa.array([task] * count), pa.array([node] * count), pa.array(range(count), pa.int32()),
-                         pa.array([p.tobytes() for p in parts])], ["pack", "task", "node", "fragment", "ngrams"])
+                         pa.nulls(count, pa.string()), pa.array([p.tobytes() for p in parts])], ["pack", "task", "node", "fragment", "text", "ngrams"])
 
     def count(table: pa.Table) -> pa.Table:
-        rows = table.select(["task", "node", "ngrams", "pack"]).sort_by([("task", "ascending"), ("node", "ascending")])
+        rows = table.sort_by([("task", "ascending"), ("node", "ascending")]).combine_chunks()
         task, node = rows.column("task").to_numpy(), rows.column("node").to_numpy()
-        once = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (node[1:] != node[:-1])]))
         out = []
-        for held in np.split(once, np.flatnonzero(np.diff(task[once])) + 1):
-            found = overlaps([np.frombuffer(rows.column("ngrams")[int(i)].as_py(), np.uint64) for i in held])
-            out.append((rows.column("pack")[0].as_py(), int(task[held[0]]), node[held].tobytes(), found.tobytes()))
+        for held in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(task)) + 1):
+            some = rows.slice(held[0], len(held))
+            sets: dict[int, np.ndarray] = {}
+            for n, ngrams, s in zip(node[held].tolist(), some.column("ngrams"), shingle_sets(some.column("text").combine_chunks(), words), strict=True):
+                if n not in sets and (ngrams.is_valid or set_hash(s) == n):
+                    sets[n] = np.frombuffer(ngrams.as_py(), np.uint64) if ngrams.is_valid else s
+            found = overlaps(list(sets.values()))
+            out.append((rows.column("pack")[0].as_py(), int(task[held[0]]), np.array(list(sets), np.int64).tobytes(), found.tobytes()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
                         ["pack", "task", "nodes", "overlaps"])
 
@@ -283,7 +329,7 @@ def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFra
 
     # Members grow with the corpus: always a merge join, never a broadcast.
     texts = dealt.hint("merge").join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")), "doc_id")
-    parts = texts.select("text", "node", "task", "pack", "fragments").mapInArrow(cut, "pack long, task long, node long, fragment int, ngrams binary")
+    parts = texts.select("text", "node", "task", "pack", "fragments").mapInArrow(cut, part)
     counted = parts.groupBy("pack", "fragment").applyInArrow(count, "pack long, task long, nodes binary, overlaps binary")
     return counted.groupBy("pack").applyInArrow(link, "a long, b long")
 
