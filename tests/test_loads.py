@@ -92,3 +92,36 @@ def test_a_record_over_several_lines_lands_on_one(spark):
     records = spark.createDataFrame([(0, 7, b'{"c": 1.5,\r\n "symbol": "A\\nB"}')], "partition int, offset bigint, value binary")
     ingest.topic_batch(records, 0, root)
     assert [r.payload for r in ingest.read_landing(spark, root).collect()] == ['{"c": 1.5,   "symbol": "A\\nB"}']
+
+
+@pytest.mark.parametrize("batch_bytes,through_silver", [(1 << 30, False)])
+def test_the_task_that_writes_the_log_entry_does_no_counting(spark, monkeypatch, batch_bytes, through_silver):
+    write, write_table, context = ingest.replace_batch, ingest.write_table, spark.sparkContext
+
+    def then_log(df, root, name, *rest):
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stored = write(df, root, name, *rest)
+        if name == "archive":
+            context.setLocalProperty("spark.jobGroup.id", root)
+        return stored
+
+    def after_log(df, root, name):
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return write_table(df, root, name)
+
+    monkeypatch.setattr(ingest, "replace_batch", then_log)
+    monkeypatch.setattr(ingest, "write_table", after_log)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.load_waiting(_listing(spark, [1, 3, 4, 10]), root, through_silver, batch_bytes)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert _log(spark, root) == [(3, 2, 2, 2), (6, 1, 1, 1), (12, 1, 1, 1)]
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(root) for s in tracker.getJobInfo(j).stageIds}
+    assert 23 in [tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)]
