@@ -94,7 +94,7 @@ def test_a_record_over_several_lines_lands_on_one(spark):
     assert [r.payload for r in ingest.read_landing(spark, root).collect()] == ['{"c": 1.5,   "symbol": "A\\nB"}']
 
 
-@pytest.mark.parametrize("batch_bytes,through_silver", [(1 << 30, False), (1, False)])
+@pytest.mark.parametrize("batch_bytes,through_silver", [(1 << 30, False), (1, False), (1 << 30, True)])
 def test_the_task_that_writes_the_log_entry_does_no_counting(spark, monkeypatch, batch_bytes, through_silver):
     write, write_table, context = ingest.replace_batch, ingest.write_table, spark.sparkContext
 
