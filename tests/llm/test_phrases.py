@@ -56,3 +56,22 @@ def test_long_text_and_empty_table(spark):
     assert found == [("en", 1, "tick tock", 400_000, 400_000, 400_000, 800_000, 1_000_000),
                      ("en", 2, "tock tick", 399_999, 400_000, 400_000, 800_000, 999_995)]
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("proposed_words", [["tick", "tock"], ["tick"], []])
+def test_passes_count_only_what_was_not_proposed(spark, proposed_words):
+    texts = spark.createDataFrame([("en", "tick tock tick tock boom")], "lang string, text string")
+
+    def codes(text):
+        return {r.code for r in phrases.phrase_codes(spark.createDataFrame([("en", text)], "lang string, text string"), 3).collect()}
+
+    words = [c for word in proposed_words for c in codes(word)]
+    proposed = phrases.bitmap_of(spark.createDataFrame([(c,) for c in words], "code long"))
+    counted = {r.code for r in phrases.phrase_codes(texts, 3, proposed).collect()}
+    assert not counted & set(words)
+    assert counted >= codes("boom")
+    # If all of these are frequent, a second pass counts all the rest, whatever its length.
+    known = {*words, *counted}
+    later = {r.code for r in phrases.phrase_codes(texts, 3, phrases.bitmap_of(spark.createDataFrame([(c,) for c in known], "code long")), proposed).collect()}
+    assert not later & known
+    assert later | known == codes("tick tock tick tock boom")

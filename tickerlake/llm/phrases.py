@@ -1,14 +1,15 @@
 """Word collocations found by sampling and exact counting, after Toivonen.
 
-A sample of the texts proposes phrases. A pass over all texts counts these and
-their negative border exactly: the phrases that were not proposed although all
+A sample of the texts proposes phrases. A pass over all texts counts their
+negative border by short codes: the phrases that were not proposed although all
 their parts were. If one of the border turns out to be frequent, its extensions
-may be too, so it is added to the proposals and another pass counts what is new
-in the border, until no more such phrases turn up. The result is exact whatever
-the sample holds.
+may be too, so it is added to the proposals and a second pass counts what is new
+in the border, and the extensions of that. A last pass spells out and counts the
+proposals and what was found in the border. So no phrase is counted twice but
+the few found late, and the result is exact whatever the sample holds.
 
-Tasks look proposals up in a bitmap of fixed size. Two phrases that share a bit
-cause a few more to be counted and never lose one.
+Tasks look proposals up in a bitmap of fixed size. Phrases that share their bits
+cause a few more to be spelled out and never lose one.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 from tickerlake.llm.graph import shared_copy
 from tickerlake.llm.hashing import Chunk, chunks, mix, range_hashes
 
-#: One in so many distinct texts is in the sample, and a phrase is proposed from so many occurrences there.
+#: One in so many distinct texts is in the sample, and a phrase is proposed from so many occurrences there at least.
 SAMPLE_ONE_IN = 4
 SAMPLE_COUNT = 2
-#: A bitmap has some eight bits for each phrase, and at most two to this power: 16 MB.
+#: A bitmap has some eight bits for each phrase, and two to these powers at least and at most: half a MB and 16 MB.
+#: The least leaves room for what a poor sample misses.
+LEAST_BITS = 22
 MOST_BITS = 27
 #: Bytes of text that are read together, and phrases that a task counts before it hands them on.
 CHUNK_BYTES = 1 << 20
@@ -48,17 +51,22 @@ NAMES = ["lang", "words", "phrase", "n"]
 
 
 def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Whether the bit of each phrase code is set."""
-    at = codes >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    """Whether both bits of each phrase code are set."""
+
+    def bit(of: np.ndarray) -> np.ndarray:
+        at = of >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
+        return bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)
+
+    return bit(codes) & bit(codes << np.uint64(32)) & 1 == 1
 
 
 def bitmap_of(codes: DataFrame, bits: int | None = None) -> np.ndarray:
-    """Bitmap of two to the power of ``bits`` with the bits of all phrases in ``codes`` (column ``code``), put together on Spark."""
+    """Bitmap of two to the power of ``bits`` with two bits for each phrase in ``codes`` (column ``code``), put together on Spark."""
     if bits is None:
-        bits = min(MOST_BITS, max(15, (8 * codes.count()).bit_length()))
-    at = F.shiftrightunsigned("code", 64 - bits) + 1
-    parts = codes.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+        bits = min(MOST_BITS, max(LEAST_BITS, (8 * codes.count()).bit_length()))
+    at = F.shiftrightunsigned("half", 64 - bits) + 1
+    halves = codes.select(F.explode(F.array("code", F.shiftleft("code", 32))).alias("half"))
+    parts = halves.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros(1 << (bits - 3), np.uint8)
     for part, held in parts.collect():  # at most 16 MB in all
         out[(part - 1) * 4096 : part * 4096] = np.frombuffer(held, np.uint8)
@@ -86,10 +94,27 @@ class ChunkPhrases:
             self.whole.append((self.text[k:] == self.text[:n]) & (piece[k:] == piece[:n]))
 
     def countable(self, k: int, bitmap: np.ndarray) -> np.ndarray:
-        """Phrases of ``k + 1`` words whose two parts of ``k`` words are both marked."""
+        """Phrases of ``k + 1`` words whose two parts of ``k`` words are both marked; single words have no parts."""
+        if not k:
+            return self.whole[0]
         marked = _marked(bitmap, self.codes[k - 1])
         return self.whole[k] & marked[:-1] & marked[1:]
 
+    def border(self, now: np.ndarray, before: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """For each length, the phrases that aren't marked in ``now`` although their parts are.
+
+        With ``before``, what its border held already is left out, and parts
+        that are only being counted now will do, so nothing is left for later.
+        """
+        likely = np.ones(len(self.starts) + 1, bool)
+        for k, codes in enumerate(self.codes):
+            marked = _marked(now, codes)
+            new = self.whole[k] & likely[:-1] & likely[1:] & ~marked
+            if before is not None:
+                new &= ~self.countable(k, before)
+            yield new
+            likely = marked if before is None else marked | new
+
     def texts(self, k: int, first: np.ndarray) -> pa.Array:
         """The phrases of ``k + 1`` words that begin at the given words, in lower case, joined by spaces."""
         if not len(first):
@@ -118,9 +143,8 @@ def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[ChunkPhrases
 def phrase_codes(texts: DataFrame, longest: int, now: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
     """Codes of the phrases in ``texts`` and how often each occurs: ``code``, ``n``.
 
-    With the bitmap ``now`` only proposed phrases and their negative border are
-    counted: those whose parts are all marked. Those that ``before`` had let
-    through already are left out.
+    With the bitmap ``now`` only the negative border of the phrases marked there
+    is counted, without what the border of ``before`` held already.
     """
     sets = texts.sparkSession.sparkContext.broadcast((now, before))
 
@@ -134,16 +158,8 @@ def phrase_codes(texts: DataFrame, longest: int, now: np.ndarray | None = None,
         held: list[np.ndarray] = []
         for batch in batches:
             for found, _ in _phrases(batch, longest):
-                for k in range(longest):
-                    if k and now is not None:
-                        wanted = found.countable(k, now)
-                        if before is not None:
-                            wanted &= ~found.countable(k, before)
-                    elif before is None:
-                        wanted = found.whole[k]
-                    else:
-                        continue
-                    held.append(found.codes[k][wanted])
+                wanted = found.whole if now is None else found.border(now, before)
+                held += [codes[which] for codes, which in zip(found.codes, wanted, strict=True)]
                 if sum(map(len, held)) > HELD_CODES:
                     yield counted(held)
         yield counted(held)
@@ -203,25 +219,23 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sam
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in its language.
 
     Returns ``lang``, ``words``, ``phrase`` and ``n``, and a row with the empty
-    phrase for each language, whose ``n`` is the number of all words. Passes
-    count phrases by their codes; a last one spells out those found and counts
-    them by their text, so that equal codes of different phrases do no harm.
+    phrase for each language, whose ``n`` is the number of all words. The last
+    pass counts phrases by their text, so that equal codes of different phrases
+    do no harm.
     """
     texts = _by_language(docs)
-    sample = phrase_codes(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0), longest)
-    extended = F.col("code").bitwiseAND(int(LENGTH)) < longest
-    proposed, before = bitmap_of(shared_copy(sample.where((F.col("n") >= SAMPLE_COUNT) & extended).select("code"))), None
-    passes = []
-    while True:
-        passes.append(shared_copy(phrase_codes(texts, longest, proposed, before).where(F.col("n") >= min_count)))
-        missed = bitmap_of(border_failures(passes[-1], longest, proposed), (len(proposed) * 8).bit_length() - 1)
-        if not missed.any():
-            break
+    # The longest phrases have no extensions, so the sample needn't propose them.
+    sample = phrase_codes(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0), max(1, longest - 1))
+    likely = F.col("n") >= max(SAMPLE_COUNT, -(-min_count // sample_one_in))
+    proposed = bitmap_of(shared_copy(sample.where(likely).select("code")))
+    bits = (len(proposed) * 8).bit_length() - 1
+    frequent = shared_copy(phrase_codes(texts, longest, proposed).where(F.col("n") >= min_count))
+    missed = bitmap_of(border_failures(frequent, longest, proposed), bits)
+    if missed.any():
         before, proposed = proposed, proposed | missed
-    frequent = passes[0]
-    for more in passes[1:]:
-        frequent = frequent.unionByName(more)
-    return shared_copy(named_phrases(texts, longest, bitmap_of(frequent)).where((F.col("n") >= min_count) | (F.col("words") == 0)))
+        frequent = frequent.unionByName(shared_copy(phrase_codes(texts, longest, proposed, before).where(F.col("n") >= min_count)))
+    named = named_phrases(texts, longest, proposed | bitmap_of(frequent.select("code"), bits))
+    return shared_copy(named.where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
 def _inner_phrases(longest: int) -> Column:
