@@ -57,3 +57,31 @@ def test_nodes_cover_their_rows():
     for node, (a, b) in enumerate(tree.span):
         assert np.linalg.norm(points[tree.order[a:b]] - tree.centres[node], axis=1).max() <= tree.radius[node] + 1e-12
         assert all(a <= tree.span[c][0] and tree.span[c][1] <= b for c in tree.children[node])
+
+
+def test_each_table_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, i % 2, [float(i), 1.0]) for i in range(40)]
+    schema = "vec_id long, label int, point array<double>"
+    vectors = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    assert negatives.hard_negatives(vectors, vectors.where("vec_id < 5")).count() > 0
+    assert seen.value == 2 * len(rows)
+
+
+def test_search_keeps_the_smallest_rows_among_ties():
+    points = np.random.default_rng(2).normal(size=(2_000, 3))
+    tree, scores = negatives.CoverTree(points), np.floor(points @ [3.0, 0, 0])
+    leaves = np.array([node for node, children in enumerate(tree.children) if not children])
+    # The second window has room for two rows only, the third for none.
+    fits = np.stack([scores < 5, np.isin(np.arange(2_000), [7, 1_900]), scores > 1e9])
+    found, best = tree.search(leaves, np.full((3, len(leaves)), 1e9), 4, lambda windows, held: np.where(fits[windows][:, held], scores[held], -np.inf))
+    for window, which in enumerate(fits):
+        rows = [i for i in np.lexsort((np.arange(2_000), -scores)) if which[i]][:4]
+        assert found[window].tolist() == rows + [-1] * (4 - len(rows))
+        assert best[window, : len(rows)].tolist() == scores[rows].tolist()

Hard negatives: clean the vectors once and score an anchor once for all its windows

Symptom: op13_hard_negatives took 828 CPU seconds a GB, over half of it in Python.
Evidence: The search for negatives was the slowest stage; it computed the inner products of an anchor again for each of its positives and sorted leaves that could not better a result. The vectors were cleaned and shuffled twice, the anchors in every step that used them.
Fix: Windows of one anchor share its scores, leaves without a better row are left at once, and the cleaned tables are stored before they are used.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 215 -> 187 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4670 -> 3460 s, shuffle 3.53 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.87 GB, longest task 110 -> 105 s, peak JVM execution memory of a task 261 -> 261 MB; with hot keys, at 0.6 GB of input CPU 204 -> 178 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -113,7 +113,11 @@ class CoverTree:
             active, leaf = active[on], leaf[on]
             for at in np.unique(leaf):
                 windows, held = active[leaf == at], self.order[slice(*self.span[leaves[at]])]
-                value = np.concatenate([scores[windows], measure(windows, held)], axis=1)
+                value = measure(windows, held)
+                most = value.max(axis=1)
+                better = (most > -np.inf) & (most >= scores[windows, -1])
+                windows = windows[better]
+                value = np.concatenate([scores[windows], value[better]], axis=1)
                 least = np.partition(value, -k, axis=1)[:, -k, None]
                 window, column = np.nonzero((value >= least) & (value > -np.inf))
                 found, value = np.where(column < k, rows[windows[window], np.minimum(column, k - 1)], held[np.maximum(column - k, 0)]), value[window, column]
@@ -227,10 +231,11 @@ def _best(top: Top, placed: DataFrame, anchors: DataFrame, k: int, same_label: b
         low, high = low.to_numpy(), high.to_numpy()
 
         def measure(wanted: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            of = owner[wanted]
+            of, place = np.unique(owner[wanted], return_inverse=True)  # the windows of an anchor share its scores
             score = anchor_points[of] @ points[rows].T
             fits = ((labels[rows] == anchor_labels[of, None]) == same_label) & (ids[rows] != anchors[of, None])
-            return np.where(fits & (score >= low[wanted, None]) & (score <= high[wanted, None]), score, -np.inf)
+            score = np.where(fits, score, -np.inf)[place]
+            return np.where((score >= low[wanted, None]) & (score <= high[wanted, None]), score, -np.inf)
 
         window = row = np.zeros(0, int)
         score = np.zeros((0, k))
@@ -267,10 +272,10 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     counts. A positive with a negative score has no negatives. Other columns
     are ignored.
     """
-    rows, asked = _usable(vectors), _usable(anchors)
+    rows, asked = shared_copy(_usable(vectors)), shared_copy(_usable(anchors))
     width = max(rows.agg(F.max(F.size("point"))).first()[0] or 0, asked.agg(F.max(F.size("point"))).first()[0] or 0, 1)
     filled = F.concat("point", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("point"))).alias("point")
-    rows, asked = shared_copy(rows.select("vec_id", "label", filled)), asked.select("vec_id", "label", filled)
+    rows, asked = rows.select("vec_id", "label", filled), asked.select("vec_id", "label", filled)
     top = Top(rows)
     placed = shared_copy(top.placed(rows))
     for node, radius in placed.groupBy("node").agg(F.max("distance")).collect():  # one row for each top node
